@@ -39,6 +39,14 @@ class Context:
         self.tables = Tables(spark, tables_dir)
         self._as_of = as_date(as_of) if as_of is not None else None
 
+    def replaced(self, as_of=None, **tables: DataFrame) -> "Context":
+        """The same run with some tables replaced by newer versions."""
+        ctx = Context.__new__(Context)
+        ctx.spark = self.spark
+        ctx.tables = self.tables.replaced(**tables)
+        ctx._as_of = as_date(as_of) if as_of is not None else self._as_of
+        return ctx
+
     @property
     def as_of(self) -> dt.date:
         if self._as_of is None:

@@ -107,6 +107,11 @@ def ingest_return_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _landing(spark, tables_dir).return_lines
 
 
+def clean_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed return lines with a date, a SKU and a positive quantity."""
+    return cleaning.clean_returns(_landing(spark, tables_dir).return_lines)
+
+
 def orphan_sku_audit(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """SKUs of the new sales batch missing from the product master."""
     chain = _landing(spark, tables_dir, as_of)

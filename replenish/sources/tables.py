@@ -197,6 +197,14 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         return read_table(self.spark, name, table_path(self.root, name))
 
+    def replaced(self, **tables: DataFrame) -> "Tables":
+        """A copy in which the named tables are the given DataFrames (a new
+        version written by an earlier step, say)."""
+        copy = Tables(self.spark, self.root)
+        copy.__dict__.update({k: v for k, v in self.__dict__.items() if k not in ("spark", "root")})
+        copy.__dict__.update(tables)
+        return copy
+
     @cached_property
     def erp_documents(self) -> DataFrame:
         return self.read("erp_documents")
