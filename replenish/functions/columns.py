@@ -18,13 +18,26 @@ def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The characters Python's str.strip() treats as white space (str.isspace),
+# in code-point order: controls 9-13 and 28-31, space, next line, no-break
+# space, ogham space, the en quad to hair space range, line and paragraph
+# separators, narrow no-break space, medium mathematical space and the
+# ideographic space.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
+
 def trim_ws(c: ColumnOrName) -> Column:
     """Drop leading and trailing white space, Unicode spaces included.
 
-    Spark's ``trim`` only removes the ASCII space; ERP exports also carry tabs
-    and no-break spaces.
+    Spark's one-argument ``trim`` only removes the ASCII space; ERP exports
+    also carry tabs and no-break spaces. Trimming a fixed character set is a
+    plain scan of the string ends, much cheaper than a regular expression.
     """
-    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
+    return F.trim(_col(c), F.lit(WHITE_SPACE))
 
 
 def key(c: ColumnOrName) -> Column:

@@ -15,14 +15,33 @@ def _date(d) -> F.Column:
     return F.lit(d).cast("date")
 
 
-def sales_velocity(staged_sales: DataFrame) -> DataFrame:
-    """All-time velocity per SKU, quotes left out: selling days, units, first
-    and last sale and the daily average over the span from the first to the
-    last sale (so a single sale of 90 units gives 90 a day)."""
-    rows = staged_sales.filter(~F.coalesce(F.col("is_quote"), F.lit(False)))
-    out = rows.groupBy(key("sku").alias("sku")).agg(
-        F.count_distinct("date").alias("selling_days"),
-        F.sum("quantity").alias("total_units"),
+def daily_sales(sales: DataFrame) -> DataFrame:
+    """Per SKU key and day: all units sold (any type and sign) and the units
+    and line count of staged non-quote lines (date, SKU, positive quantity).
+
+    Every demand measure is a sum or a count over days, so the sales are read
+    and reduced once to SKU-days. The aggregation is partial on the map side,
+    so a best-selling SKU leaves each task as one row per day.
+    """
+    staged = (
+        F.col("date").isNotNull()
+        & F.col("sku").isNotNull()
+        & (F.col("quantity") > 0)
+        & ~F.coalesce(F.col("is_quote"), F.lit(False))
+    )
+    return sales.groupBy(key("sku").alias("sku"), F.col("date")).agg(
+        F.sum("quantity").alias("units"),
+        F.sum(F.when(staged, F.col("quantity"))).alias("staged_units"),
+        F.count_if(staged).alias("staged_lines"),
+    )
+
+
+def velocity_from_daily(daily: DataFrame) -> DataFrame:
+    """All-time velocity per SKU from the daily totals (staged, non-quote)."""
+    rows = daily.filter(F.col("staged_lines") > 0)
+    out = rows.groupBy("sku").agg(
+        F.count(F.lit(1)).alias("selling_days"),
+        F.sum("staged_units").alias("total_units"),
         F.min("date").alias("first_sale"),
         F.max("date").alias("last_sale"),
     )
@@ -32,6 +51,13 @@ def sales_velocity(staged_sales: DataFrame) -> DataFrame:
     )
 
 
+def sales_velocity(staged_sales: DataFrame) -> DataFrame:
+    """All-time velocity per SKU, quotes left out: selling days, units, first
+    and last sale and the daily average over the span from the first to the
+    last sale (so a single sale of 90 units gives 90 a day)."""
+    return velocity_from_daily(daily_sales(staged_sales))
+
+
 def window_sales(sales: DataFrame, as_of, days: int = DEMAND_WINDOW_DAYS) -> DataFrame:
     """Sales dated from ``as_of - days`` to ``as_of`` inclusive, any type and
     sign; later dates are ignored so past days replay."""
@@ -41,15 +67,17 @@ def window_sales(sales: DataFrame, as_of, days: int = DEMAND_WINDOW_DAYS) -> Dat
 
 
 def window_totals(sales: DataFrame, as_of, days: int = DEMAND_WINDOW_DAYS) -> DataFrame:
-    """Per SKU key: units and last sale date in the demand window.
+    """Per SKU key: units and last sale date in the demand window."""
+    return window_totals_from_daily(daily_sales(window_sales(sales, as_of, days)), as_of, days)
 
-    Summing before any join keeps a best-selling SKU to one row per task on
-    the map side; bundles and direct demand both start from this table.
-    """
+
+def window_totals_from_daily(daily: DataFrame, as_of, days: int = DEMAND_WINDOW_DAYS) -> DataFrame:
+    """Window totals from the daily table; bundles and direct demand both
+    start from this one row per SKU."""
     return (
-        window_sales(sales, as_of, days)
-        .groupBy(key("sku").alias("sku"))
-        .agg(F.sum("quantity").alias("units"), F.max("date").alias("last_sale"))
+        window_sales(daily, as_of, days)
+        .groupBy("sku")
+        .agg(F.sum("units").alias("units"), F.max("date").alias("last_sale"))
     )
 
 
@@ -99,15 +127,17 @@ def trailing_demand(
 def monthly_sales(sales: DataFrame, as_of, months: int = HISTORY_MONTHS) -> DataFrame:
     """Units per SKU, year and month from ``as_of - months`` to ``as_of``;
     direct sales only (bundles are not expanded), every type counts."""
+    return monthly_from_daily(daily_sales(sales), as_of, months)
+
+
+def monthly_from_daily(daily: DataFrame, as_of, months: int = HISTORY_MONTHS) -> DataFrame:
     start = F.add_months(_date(as_of), -months)
-    rows = sales.filter(
+    rows = daily.filter(
         F.col("sku").isNotNull() & (F.col("date") >= start) & (F.col("date") <= _date(as_of))
     )
     return rows.groupBy(
-        key("sku").alias("sku"),
-        F.year("date").alias("year"),
-        F.month("date").alias("month"),
-    ).agg(F.sum("quantity").alias("units"))
+        "sku", F.year("date").alias("year"), F.month("date").alias("month")
+    ).agg(F.sum("units").alias("units"))
 
 
 def monthly_baseline(monthly: DataFrame, as_of) -> DataFrame:
@@ -161,16 +191,20 @@ def horizon_factor(base: DataFrame, index: DataFrame, as_of) -> DataFrame:
 
 def prior_year_peak(sales: DataFrame, as_of) -> DataFrame:
     """Each SKU's best month of the previous calendar year (ties to the
-    earlier month). The year is written as a date range so the filter reaches
-    the Parquet scan."""
+    earlier month)."""
+    return peak_from_daily(daily_sales(sales), as_of)
+
+
+def peak_from_daily(daily: DataFrame, as_of) -> DataFrame:
+    """The year is written as a date range so the filter reaches the scan."""
     year = _as_date(as_of).year - 1
-    rows = sales.filter(
+    rows = daily.filter(
         F.col("sku").isNotNull()
         & (F.col("date") >= _date(dt.date(year, 1, 1)))
         & (F.col("date") <= _date(dt.date(year, 12, 31)))
     )
-    per_month = rows.groupBy(key("sku").alias("sku"), F.month("date").alias("month")).agg(
-        F.sum("quantity").alias("units")
+    per_month = rows.groupBy("sku", F.month("date").alias("month")).agg(
+        F.sum("units").alias("units")
     )
     best = per_month.groupBy("sku").agg(
         F.max(F.struct(F.col("units"), (-F.col("month")).alias("neg_month"))).alias("b")

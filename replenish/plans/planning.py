@@ -72,9 +72,14 @@ class PlanChain:
         return stock.stock_positive_totals(self.staged_stock)
 
     # demand --------------------------------------------------------------
+    @cached_property
+    def daily(self) -> DataFrame:
+        """Sales reduced once to SKU-days; every demand measure reads this."""
+        return demand.daily_sales(self.sales)
+
     @cached_property
     def window_totals(self) -> DataFrame:
-        return demand.window_totals(self.sales, self.as_of)
+        return demand.window_totals_from_daily(self.daily, self.as_of)
 
     @cached_property
     def bundle_demand(self) -> DataFrame:
@@ -86,11 +91,11 @@ class PlanChain:
 
     @cached_property
     def velocity(self) -> DataFrame:
-        return demand.sales_velocity(self.staged_sales)
+        return demand.velocity_from_daily(self.daily)
 
     @cached_property
     def monthly(self) -> DataFrame:
-        return demand.monthly_sales(self.sales, self.as_of)
+        return demand.monthly_from_daily(self.daily, self.as_of)
 
     @cached_property
     def baseline(self) -> DataFrame:
@@ -102,7 +107,7 @@ class PlanChain:
 
     @cached_property
     def peak(self) -> DataFrame:
-        return demand.prior_year_peak(self.sales, self.as_of)
+        return demand.peak_from_daily(self.daily, self.as_of)
 
     # planning ------------------------------------------------------------
     @cached_property

@@ -25,6 +25,12 @@ class ReceiptChain:
 
     The order state (orders, lines, ledger) and the purchase exports default
     to the stored tables; a replay passes the state a previous day left.
+
+    The run decides between branches on global facts (any rise, any new
+    invoice, any changed line) and then writes three tables, so the small
+    intermediate results it keeps coming back to (rises, new invoices, open
+    lines and their updates, at most one row per open line or rising SKU)
+    are cached instead of being recomputed from the scans each time.
     """
 
     def __init__(
@@ -64,7 +70,9 @@ class ReceiptChain:
 
     @cached_property
     def rises(self) -> DataFrame:
-        return R.net_stock_rises(self.delta, self.returns, self.as_of - dt.timedelta(days=1))
+        return R.net_stock_rises(
+            self.delta, self.returns, self.as_of - dt.timedelta(days=1)
+        ).persist()
 
     @cached_property
     def latest_export(self) -> DataFrame:
@@ -81,11 +89,11 @@ class ReceiptChain:
 
     @cached_property
     def new_invoices(self) -> DataFrame:
-        return R.unprocessed_invoices(self.invoices, self.ledger)
+        return R.unprocessed_invoices(self.invoices, self.ledger).persist()
 
     @cached_property
     def open_lines(self) -> DataFrame:
-        return R.open_order_lines(self.orders, self.lines)
+        return R.open_order_lines(self.orders, self.lines).persist()
 
     @cached_property
     def delivering_lines(self) -> DataFrame:
@@ -111,7 +119,7 @@ class ReceiptChain:
 
     @cached_property
     def applied(self) -> DataFrame:
-        return R.apply_receipts_each(self.matches)
+        return R.apply_receipts_each(self.matches).persist()
 
     @cached_property
     def applied_fifo(self) -> DataFrame:
@@ -119,7 +127,7 @@ class ReceiptChain:
 
     @cached_property
     def settled(self) -> DataFrame:
-        return R.settle_orders(self.lines, self.applied)
+        return R.settle_orders(self.lines, self.applied).persist()
 
     @cached_property
     def any_changed(self) -> bool:
