@@ -85,6 +85,35 @@ def test_matches_reference_sql(spark, tables_root, name, folder):
     )
 
 
+# The sf0.1 landing is the only one with credit notes: check the landing and
+# receipt jobs that depend on returns there as well.
+WITH_RETURNS = [
+    "ingest_return_documents",
+    "clean_returns",
+    "net_stock_rises",
+    "match_receipts",
+    "apply_receipts_each",
+    "apply_receipts_fifo",
+    "quality_gate_checks",
+    "classify_documents",
+    "sales_lines",
+    "ingest_sales_documents",
+    "orphan_sku_audit",
+    "document_headers",
+]
+
+
+@pytest.mark.parametrize("name", WITH_RETURNS)
+def test_matches_reference_sql_with_returns(spark, tables_root, name):
+    path = f"{tables_root}/sf0.1"
+    df = JOBS[name](spark, path)
+    columns = [c for c in df.columns if c != "computed_at"]
+    con = duckdb_over(path)
+    assert_same_rows(
+        spark_rows(df, columns), duck_rows(con, QUERIES[name], columns), f"{name} on sf0.1"
+    )
+
+
 def test_every_reference_query_is_checked():
     assert set(QUERIES) - set(JOBS) <= APPROXIMATE
 
