@@ -89,5 +89,9 @@ COLOUR_RED = "ROJO"
 COLOUR_YELLOW = "AMARILLO"
 COLOUR_GREEN = "VERDE"
 
+# Largest number of key rows a job broadcasts after counting them (about
+# 40 bytes a row, so some 40 MB); above it the join shuffles both sides.
+BROADCAST_MAX_ROWS = 1_000_000
+
 # Tolerance for threshold comparisons and rounding of doubles.
 TOLERANCE = 1e-9

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from replenish.config import (
+    BROADCAST_MAX_ROWS,
     QUOTE_TYPE,
     RETURN_PREFIX,
     SALE_PREFIXES,
@@ -351,11 +352,14 @@ def new_documents(batch: DataFrame, stored: DataFrame, keys=("account", "documen
     """Batch rows whose document is not stored yet.
 
     The stored table is the large side, so it is never shuffled whole: only
-    its key columns are scanned, semi-joined to the batch's distinct keys
-    (which the planner broadcasts when their size allows), and just the
-    matching keys meet the batch in the anti join.
+    its key columns are scanned and semi-joined to the batch's distinct keys.
+    Those keys are counted first and broadcast when they fit
+    ``BROADCAST_MAX_ROWS``; a larger batch falls back to a shuffled join.
+    Only the stored keys that match meet the batch in the anti join.
     """
     keys = list(keys)
-    batch_keys = batch.select(*keys).distinct()
-    present = stored.select(*keys).join(batch_keys, keys, "left_semi")
+    batch_keys = batch.select(*keys).distinct().persist()
+    small = batch_keys.count() <= BROADCAST_MAX_ROWS
+    probe = F.broadcast(batch_keys) if small else batch_keys
+    present = stored.select(*keys).join(probe, keys, "left_semi")
     return batch.join(present, keys, "left_anti")

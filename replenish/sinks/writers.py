@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
+from replenish.operators.cleaning import new_documents
 from replenish.sources.tables import SCHEMAS
 
 STATE_MARKER = "_state_complete"
@@ -26,7 +27,8 @@ def read_if_exists(spark: SparkSession, path: str, name: str | None = None) -> D
 
 
 def append_facts(batch: DataFrame, path: str, keys: list[str], partition_by: list[str] | None = None) -> int:
-    """Append the rows of ``batch`` whose ``keys`` are not stored at ``path``.
+    """Append the rows of ``batch`` whose ``keys`` are not stored at ``path``
+    (the stored side is probed by key, never shuffled whole).
 
     Rerunning a batch, or a batch overlapping an earlier one, adds nothing
     twice. An empty batch writes nothing (no empty files, no new folder).
@@ -36,8 +38,7 @@ def append_facts(batch: DataFrame, path: str, keys: list[str], partition_by: lis
     stored = read_if_exists(spark, path)
     fresh = batch
     if stored is not None:
-        present = stored.select(*keys).join(batch.select(*keys).distinct(), keys, "left_semi")
-        fresh = batch.join(present, keys, "left_anti")
+        fresh = new_documents(batch, stored, keys)
     fresh = fresh.persist()
     try:
         n = fresh.count()
