@@ -210,15 +210,17 @@ def classify_stock_status(projected: DataFrame) -> DataFrame:
     return projected.withColumn("status", status).withColumn("priority", priority.cast("int"))
 
 
-def supplier_sales_rank(planned: DataFrame) -> DataFrame:
+def supplier_sales_rank(planned: DataFrame, within: list[str] | None = None) -> DataFrame:
     """Position within the supplier by 90-day units (descending), then SKU.
 
     A catch-all supplier such as ``SIN PROVEEDOR`` can hold a large share of
     the catalogue, so the numbering does not use a single-task window.
+    ``within`` names the grouping columns (the supplier by default; a replay
+    adds the day).
     """
     ranked = sequence_number(
         planned,
-        ["supplier"],
+        within or ["supplier"],
         [F.col("units_90d").desc_nulls_last(), F.col("sku").asc_nulls_first()],
         "sales_rank",
     )

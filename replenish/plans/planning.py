@@ -29,10 +29,11 @@ class PlanChain:
     snapshot); by default they are the ``as_of`` snapshot of ``stock_levels``.
     """
 
-    def __init__(self, ctx: Context, today: DataFrame | None = None):
+    def __init__(self, ctx: Context, today: DataFrame | None = None, daily: DataFrame | None = None):
         self.ctx = ctx
         self.t = ctx.tables
         self._today = today
+        self._daily = daily
 
     @property
     def as_of(self):
@@ -75,6 +76,8 @@ class PlanChain:
     @cached_property
     def daily(self) -> DataFrame:
         """Sales reduced once to SKU-days; every demand measure reads this."""
+        if self._daily is not None:
+            return self._daily
         return demand.daily_sales(self.sales)
 
     @cached_property
@@ -343,25 +346,23 @@ def purchase_plan_week_replay(spark: SparkSession, tables_dir: str) -> DataFrame
     """The purchase plan of every stored stock day, as it was on that day.
 
     Each day's plan uses that snapshot as its stock and moves every window to
-    that day; sales after it are ignored. The days are the distinct snapshot
-    dates (one value per stored day comes back to the driver).
+    that day; sales after it are ignored. The sales are reduced to SKU-days
+    once (cached) for all days, the days' plans are stacked, and the supplier
+    ranks of all days are numbered in one pass. The days are the distinct
+    snapshot dates (one value per stored day comes back to the driver).
     """
     ctx = Context(spark, tables_dir)
     days = [
         r["snapshot_date"]
         for r in ctx.tables.stock_levels.select("snapshot_date").distinct().orderBy("snapshot_date").collect()
     ]
-    out = None
+    daily = demand.daily_sales(ctx.tables.raw_sales).persist()
+    stacked = None
     for day in days:
-        chain = PlanChain(Context(spark, tables_dir, day))
-        plan = chain.plan.select(
-            F.lit(day).cast("date").alias("as_of"),
-            "sku",
-            "stock",
-            "projected_rate",
-            "units_to_order",
-            "status",
-            "priority",
-        )
-        out = plan if out is None else out.unionByName(plan)
-    return out
+        chain = PlanChain(ctx.replaced(as_of=day), daily=daily)
+        rows = chain.classified.withColumn("as_of", F.lit(day).cast("date"))
+        stacked = rows if stacked is None else stacked.unionByName(rows)
+    ranked = planning.supplier_sales_rank(stacked, ["as_of", "supplier"])
+    return ranked.select(
+        "as_of", "sku", "stock", "projected_rate", "units_to_order", "status", "priority"
+    )

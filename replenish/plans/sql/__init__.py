@@ -338,6 +338,45 @@ applied AS (
   FROM matches)"""
 
 
+SETTLE_CTES = f"""
+touched AS (SELECT DISTINCT order_id FROM applied WHERE changed),
+updates AS (
+  SELECT order_id, sku AS sku_key, ordered, received AS received_before, max(new_received) AS new_received
+  FROM applied GROUP BY ALL),
+touched_lines AS (
+  SELECT l.order_id, l.sku, l.product_name, l.ordered, l.net_cost,
+         coalesce(u.new_received, CAST(coalesce(l.received, 0) AS BIGINT)) AS received
+  FROM order_lines l
+  LEFT JOIN updates u ON u.order_id = l.order_id AND u.sku_key = {_key('l.sku')}
+       AND u.ordered = l.ordered AND u.received_before = CAST(coalesce(l.received, 0) AS BIGINT)
+  WHERE l.order_id IN (SELECT order_id FROM touched)),
+order_states AS (
+  SELECT order_id,
+         CASE WHEN sum(ordered) > 0 AND 20 * sum(received) >= 19 * sum(ordered) THEN 'Recibido'
+              ELSE 'En camino' END AS state
+  FROM touched_lines GROUP BY order_id),
+settled AS (
+  SELECT t.order_id, t.sku, t.product_name, t.ordered,
+         CASE WHEN s.state = 'Recibido' THEN t.ordered ELSE t.received END AS received, t.net_cost, s.state
+  FROM touched_lines t JOIN order_states s USING (order_id)),
+ledger_rows AS (
+  SELECT i.invoice_number, i.supplier, p.as_of AS processed_on, (SELECT file_id FROM newest_file) AS file_id,
+         coalesce(substr((
+           SELECT string_agg(DISTINCT o.order_id, ', ' ORDER BY o.order_id)
+           FROM purchase_orders o
+           WHERE o.order_id IN (SELECT order_id FROM touched)
+             AND {_key('o.supplier')} = {_key('i.supplier')}), 1, 200), '') AS orders
+  FROM new_invoices i, params p
+  WHERE EXISTS (SELECT 1 FROM applied WHERE changed)),
+lines_after AS (
+  SELECT order_id, sku, ordered, received FROM order_lines
+  WHERE order_id NOT IN (SELECT order_id FROM order_states)
+  UNION ALL SELECT order_id, sku, ordered, received FROM settled),
+orders_after AS (
+  SELECT o.order_id, coalesce(s.state, o.state) AS state
+  FROM purchase_orders o LEFT JOIN order_states s USING (order_id))"""
+
+
 def _with(*ctes: str) -> str:
     return "WITH " + ",".join(ctes)
 
@@ -351,7 +390,7 @@ PLAN_COLUMNS = (
 
 LANDING = _with(LANDING_CTES)
 STOCK_PAGES = _with(STOCK_PAGE_CTES)
-RECEIPTS = _with(PARAMS, LANDING_CTES, ORDER_CTES, INVOICE_CTES, RISE_CTES)
+RECEIPTS = _with(PARAMS, LANDING_CTES, ORDER_CTES, INVOICE_CTES, RISE_CTES, SETTLE_CTES)
 
 QUERIES: dict[str, str] = {
     # planning chain
@@ -500,6 +539,12 @@ SELECT order_id, sku, ordered, received,
                      PARTITION BY sku ORDER BY ordered_on, order_id, ordered, received
                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0), 0))) AS BIGINT) AS new_received
 FROM matches""",
+    "settle_orders": RECEIPTS + "\nSELECT order_id, sku, ordered, received, state FROM settled",
+    "record_invoices": RECEIPTS + "\nSELECT * FROM ledger_rows",
+    "detect_receipts": RECEIPTS
+    + """
+SELECT l.order_id, l.sku, l.ordered, l.received, o.state
+FROM lines_after l LEFT JOIN orders_after o USING (order_id)""",
     "quality_gate_checks": _with(PARAMS, LANDING_CTES)
     + """,
 stg_sales AS (SELECT * FROM raw_sales WHERE date IS NOT NULL AND sku IS NOT NULL AND quantity > 0),

@@ -65,6 +65,9 @@ JOBS = {
     "apply_receipts_each": receipts.apply_receipts_each,
     "apply_receipts_fifo": receipts.apply_receipts_fifo,
     "quality_gate_checks": planning.quality_gate_checks,
+    "settle_orders": receipts.settle_orders,
+    "record_invoices": receipts.record_invoices,
+    "detect_receipts": receipts.detect_receipts,
 }
 
 # Estimates are compared by their own tolerance, not row for row.
@@ -100,6 +103,9 @@ WITH_RETURNS = [
     "ingest_sales_documents",
     "orphan_sku_audit",
     "document_headers",
+    "settle_orders",
+    "record_invoices",
+    "detect_receipts",
 ]
 
 
