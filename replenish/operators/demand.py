@@ -66,18 +66,45 @@ def window_sales(sales: DataFrame, as_of, days: int = DEMAND_WINDOW_DAYS) -> Dat
     )
 
 
+def business_days(as_of) -> list[dt.date]:
+    """One business day or several, as a sorted list of dates."""
+    if isinstance(as_of, (list, tuple, set)):
+        return sorted({_as_date(d) for d in as_of})
+    return [_as_date(as_of)]
+
+
+def _tag_days(df: DataFrame, days, touches) -> DataFrame:
+    """Give each row one copy per business day it counts for, in ``as_of``.
+
+    ``touches(date, day)`` says whether a row dated ``date`` counts for
+    ``day``. The days are a short literal list (the business days asked
+    for), so this is an ``explode`` of an expression, not a join; with one
+    day it is a plain filter.
+    """
+    arr = F.array(*[_date(d) for d in days])
+    hits = F.filter(arr, lambda day: touches(F.col("date"), day))
+    return df.select("*", F.explode(hits).alias("as_of"))
+
+
 def window_totals(sales: DataFrame, as_of, days: int = DEMAND_WINDOW_DAYS) -> DataFrame:
     """Per SKU key: units and last sale date in the demand window."""
-    return window_totals_from_daily(daily_sales(window_sales(sales, as_of, days)), as_of, days)
+    return window_totals_from_daily(daily_sales(sales), business_days(as_of), days)
 
 
 def window_totals_from_daily(daily: DataFrame, as_of, days: int = DEMAND_WINDOW_DAYS) -> DataFrame:
-    """Window totals from the daily table; bundles and direct demand both
-    start from this one row per SKU."""
-    return (
-        window_sales(daily, as_of, days)
-        .groupBy("sku")
-        .agg(F.sum("units").alias("units"), F.max("date").alias("last_sale"))
+    """Per business day and SKU: units and last sale in the window. Bundles
+    and direct demand both start from this one row per day and SKU.
+
+    The outer bounds of all windows are written as literals first, so they
+    reach the Parquet scan below the daily aggregation.
+    """
+    ds = business_days(as_of)
+    rows = daily.filter(
+        (F.col("date") >= F.date_sub(_date(ds[0]), days)) & (F.col("date") <= _date(ds[-1]))
+    )
+    tagged = _tag_days(rows, ds, lambda date, d: (date >= F.date_sub(d, days)) & (date <= d))
+    return tagged.groupBy("as_of", "sku").agg(
+        F.sum("units").alias("units"), F.max("date").alias("last_sale")
     )
 
 
@@ -93,10 +120,10 @@ def bundle_demand(totals: DataFrame, bundle_parts: DataFrame) -> DataFrame:
         key("component_sku").alias("component_sku"),
         F.col("units"),
     )
-    sold = totals.select("sku", F.col("units").alias("sold"))
+    sold = totals.select("as_of", "sku", F.col("units").alias("sold"))
     return (
         sold.join(parts, "sku", "inner")
-        .groupBy("component_sku")
+        .groupBy("as_of", "component_sku")
         .agg(F.sum(F.col("units") * F.col("sold")).alias("bundle_units"))
     )
 
@@ -106,8 +133,9 @@ def trailing_demand(
 ) -> DataFrame:
     """Per SKU sold in the window: direct, bundle-derived and total units,
     daily rate and last sale. A SKU sold only inside bundles gets no row."""
-    b = bundles.select(F.col("component_sku").alias("sku"), "bundle_units")
-    out = totals.join(b, "sku", "left").select(
+    b = bundles.select("as_of", F.col("component_sku").alias("sku"), "bundle_units")
+    out = totals.join(b, ["as_of", "sku"], "left").select(
+        "as_of",
         "sku",
         F.col("units").alias("direct_units_90d"),
         F.coalesce(F.col("bundle_units"), F.lit(0.0)).alias("bundle_units_90d"),
@@ -115,6 +143,7 @@ def trailing_demand(
     )
     units = F.col("direct_units_90d") + F.col("bundle_units_90d")
     return out.select(
+        "as_of",
         "sku",
         "direct_units_90d",
         "bundle_units_90d",
@@ -127,26 +156,30 @@ def trailing_demand(
 def monthly_sales(sales: DataFrame, as_of, months: int = HISTORY_MONTHS) -> DataFrame:
     """Units per SKU, year and month from ``as_of - months`` to ``as_of``;
     direct sales only (bundles are not expanded), every type counts."""
-    return monthly_from_daily(daily_sales(sales), as_of, months)
+    return monthly_from_daily(daily_sales(sales), business_days(as_of), months)
 
 
 def monthly_from_daily(daily: DataFrame, as_of, months: int = HISTORY_MONTHS) -> DataFrame:
-    start = F.add_months(_date(as_of), -months)
+    ds = business_days(as_of)
     rows = daily.filter(
-        F.col("sku").isNotNull() & (F.col("date") >= start) & (F.col("date") <= _date(as_of))
+        F.col("sku").isNotNull()
+        & (F.col("date") >= F.add_months(_date(ds[0]), -months))
+        & (F.col("date") <= _date(ds[-1]))
+    )
+    tagged = _tag_days(
+        rows, ds, lambda date, d: (date >= F.add_months(d, -months)) & (date <= d)
     )
-    return rows.groupBy(
-        "sku", F.year("date").alias("year"), F.month("date").alias("month")
+    return tagged.groupBy(
+        "as_of", "sku", F.year("date").alias("year"), F.month("date").alias("month")
     ).agg(F.sum("units").alias("units"))
 
 
-def monthly_baseline(monthly: DataFrame, as_of) -> DataFrame:
-    """Mean monthly units since 1 January of last year, over months that had
-    sales; only positive means are kept."""
-    year = _as_date(as_of).year
+def monthly_baseline(monthly: DataFrame) -> DataFrame:
+    """Mean monthly units since 1 January of the year before the business
+    day, over months that had sales; only positive means are kept."""
     return (
-        monthly.filter(F.col("year") >= year - 1)
-        .groupBy("sku")
+        monthly.filter(F.col("year") >= F.year("as_of") - 1)
+        .groupBy("as_of", "sku")
         .agg(F.avg("units").alias("baseline"))
         .filter(F.col("baseline") > 0)
     )
@@ -155,25 +188,26 @@ def monthly_baseline(monthly: DataFrame, as_of) -> DataFrame:
 def seasonal_index(monthly: DataFrame, baseline: DataFrame) -> DataFrame:
     """Per SKU and calendar month: the latest year's units in that month over
     the SKU's baseline (the unfinished current month counts as it is)."""
-    latest = monthly.groupBy("sku", "month").agg(
+    latest = monthly.groupBy("as_of", "sku", "month").agg(
         F.max_by("units", "year").alias("units")
     )
-    return latest.join(baseline, "sku", "inner").select(
-        "sku", "month", F.try_divide(F.col("units"), F.col("baseline")).alias("index")
+    return latest.join(baseline, ["as_of", "sku"], "inner").select(
+        "as_of", "sku", "month", F.try_divide(F.col("units"), F.col("baseline")).alias("index")
     )
 
 
-def horizon_factor(base: DataFrame, index: DataFrame, as_of) -> DataFrame:
+def horizon_factor(base: DataFrame, index: DataFrame) -> DataFrame:
     """Mean seasonal index over the calendar months that the replenishment
-    horizon (lead time plus safety days from ``as_of``) touches, at most 12;
-    a month without an index counts as 1."""
-    month_start = F.trunc(_date(as_of), "month")
+    horizon (lead time plus safety days from the business day) touches, at
+    most 12; a month without an index counts as 1."""
+    month_start = F.trunc(F.col("as_of"), "month")
     horizon_end = F.date_add(
-        _date(as_of), (F.col("lead_time_days") + F.col("safety_days")).cast("int")
+        F.col("as_of"), (F.col("lead_time_days") + F.col("safety_days")).cast("int")
     )
     rows = base.filter(
         F.col("lead_time_days").isNotNull() & F.col("safety_days").isNotNull()
     ).select(
+        "as_of",
         "sku",
         "lead_time_days",
         "safety_days",
@@ -183,8 +217,8 @@ def horizon_factor(base: DataFrame, index: DataFrame, as_of) -> DataFrame:
         F.col("start") <= horizon_end
     )
     months = months.withColumn("month", F.month("start"))
-    joined = months.join(index, ["sku", "month"], "left")
-    return joined.groupBy("sku", "lead_time_days", "safety_days").agg(
+    joined = months.join(index, ["as_of", "sku", "month"], "left")
+    return joined.groupBy("as_of", "sku", "lead_time_days", "safety_days").agg(
         F.avg(F.coalesce(F.col("index"), F.lit(1.0))).alias("seasonal_factor")
     )
 
@@ -192,24 +226,27 @@ def horizon_factor(base: DataFrame, index: DataFrame, as_of) -> DataFrame:
 def prior_year_peak(sales: DataFrame, as_of) -> DataFrame:
     """Each SKU's best month of the previous calendar year (ties to the
     earlier month)."""
-    return peak_from_daily(daily_sales(sales), as_of)
+    return peak_from_daily(daily_sales(sales), business_days(as_of))
 
 
 def peak_from_daily(daily: DataFrame, as_of) -> DataFrame:
-    """The year is written as a date range so the filter reaches the scan."""
-    year = _as_date(as_of).year - 1
+    """The years are written as a date range so the filter reaches the scan."""
+    ds = business_days(as_of)
+    first, last = ds[0].year - 1, ds[-1].year - 1
     rows = daily.filter(
         F.col("sku").isNotNull()
-        & (F.col("date") >= _date(dt.date(year, 1, 1)))
-        & (F.col("date") <= _date(dt.date(year, 12, 31)))
+        & (F.col("date") >= _date(dt.date(first, 1, 1)))
+        & (F.col("date") <= _date(dt.date(last, 12, 31)))
     )
-    per_month = rows.groupBy("sku", F.month("date").alias("month")).agg(
+    tagged = _tag_days(rows, ds, lambda date, d: F.year(date) == F.year(d) - 1)
+    per_month = tagged.groupBy("as_of", "sku", F.month("date").alias("month")).agg(
         F.sum("units").alias("units")
     )
-    best = per_month.groupBy("sku").agg(
+    best = per_month.groupBy("as_of", "sku").agg(
         F.max(F.struct(F.col("units"), (-F.col("month")).alias("neg_month"))).alias("b")
     )
     return best.select(
+        "as_of",
         "sku",
         (-F.col("b.neg_month")).cast("int").alias("peak_month"),
         F.col("b.units").alias("peak_units"),

@@ -93,14 +93,21 @@ def planning_base(
     product_sources: DataFrame,
     supplier_terms: DataFrame,
     breakdown: DataFrame,
+    days,
 ) -> DataFrame:
-    """One row per active product (state ``Activo``, kind ``Producto``,
-    exact) with supplier, stock, 90-day demand, lead time, safety days and
-    cost. Missing stock, demand and cost become 0; lead time, safety days and
-    the warehouse list stay null."""
+    """One row per business day and active product (state ``Activo``, kind
+    ``Producto``, exact) with supplier, stock, 90-day demand, lead time,
+    safety days and cost. Missing stock, demand and cost become 0; lead
+    time, safety days and the warehouse list stay null.
+
+    ``demand`` is keyed by (``as_of``, ``sku``) and ``breakdown`` by
+    (``snapshot_date``, ``sku``); ``days`` lists the business days.
+    """
+    day_list = F.array(*[F.lit(d).cast("date") for d in days])
     active = products.filter(
         (F.col("state") == F.lit(C.ACTIVE_STATE)) & (F.col("kind") == F.lit(C.PRODUCT_KIND))
     ).select(
+        F.explode(day_list).alias("as_of"),
         F.when(is_blank("supplier"), F.lit(C.NO_SUPPLIER))
         .otherwise(trim_ws("supplier"))
         .alias("supplier"),
@@ -112,13 +119,15 @@ def planning_base(
     terms = supplier_terms_by_product(product_sources, supplier_terms).select(
         "sku", "lead_time_days", "safety_days"
     )
+    stock = breakdown.withColumnRenamed("snapshot_date", "as_of")
     joined = (
-        active.join(demand, "sku", "left")
+        active.join(demand, ["as_of", "sku"], "left")
         .join(terms, "sku", "left")
-        .join(breakdown, "sku", "left")
+        .join(stock, ["as_of", "sku"], "left")
     )
     zero = F.lit(0.0)
     return joined.select(
+        "as_of",
         "supplier",
         "sku",
         "product_name",
@@ -143,7 +152,7 @@ def project_replenishment(base: DataFrame, factor: DataFrame) -> DataFrame:
     Units are 0 without a lead time and null when only the safety days are
     missing; days of stock are null without demand and negative when stock is.
     """
-    f = factor.select("sku", "seasonal_factor")
+    f = factor.select("as_of", "sku", "seasonal_factor")
     p = F.col("daily_rate") * F.col("seasonal_factor")
     lead, safety = F.col("lead_time_days"), F.col("safety_days")
     need = round_half_away(F.col("projected_rate") * (lead + safety) - F.col("stock"))
@@ -155,7 +164,7 @@ def project_replenishment(base: DataFrame, factor: DataFrame) -> DataFrame:
     )
     days = F.when(F.col("projected_rate") != 0, round_to_long(F.col("stock") / F.col("projected_rate")))
     return (
-        base.join(f, "sku", "left")
+        base.join(f, ["as_of", "sku"], "left")
         .withColumn("seasonal_factor", F.coalesce(F.col("seasonal_factor"), F.lit(1.0)))
         .withColumn("projected_rate", p)
         .withColumn("units_to_order", units)
@@ -210,17 +219,16 @@ def classify_stock_status(projected: DataFrame) -> DataFrame:
     return projected.withColumn("status", status).withColumn("priority", priority.cast("int"))
 
 
-def supplier_sales_rank(planned: DataFrame, within: list[str] | None = None) -> DataFrame:
-    """Position within the supplier by 90-day units (descending), then SKU.
+def supplier_sales_rank(planned: DataFrame) -> DataFrame:
+    """Position within the supplier (and business day) by 90-day units,
+    descending, then SKU.
 
     A catch-all supplier such as ``SIN PROVEEDOR`` can hold a large share of
     the catalogue, so the numbering does not use a single-task window.
-    ``within`` names the grouping columns (the supplier by default; a replay
-    adds the day).
     """
     ranked = sequence_number(
         planned,
-        within or ["supplier"],
+        ["as_of", "supplier"],
         [F.col("units_90d").desc_nulls_last(), F.col("sku").asc_nulls_first()],
         "sales_rank",
     )
@@ -229,14 +237,15 @@ def supplier_sales_rank(planned: DataFrame, within: list[str] | None = None) ->
 
 def purchase_plan(ranked: DataFrame, peak: DataFrame) -> DataFrame:
     """The purchase plan: planning base, projection, status and rank, with
-    last year's peak month and the cost net of VAT; 23 columns."""
+    last year's peak month and the cost net of VAT; the 23 plan columns
+    after the business day ``as_of``."""
     return (
-        ranked.join(peak, "sku", "left")
+        ranked.join(peak, ["as_of", "sku"], "left")
         .withColumn("peak_units", F.coalesce(F.col("peak_units"), F.lit(0.0)))
         .withColumn("seasonal_factor", round_half_away("seasonal_factor", 2))
         .withColumn("net_cost", round_half_away(F.col("cost") / F.lit(C.VAT_DIVISOR), 2))
         .withColumn("computed_at", F.current_timestamp())
-        .select(*PLAN_COLUMNS)
+        .select("as_of", *PLAN_COLUMNS)
     )
 
 

@@ -50,14 +50,19 @@ def stock_consolidated(today: DataFrame) -> DataFrame:
 def stock_breakdown(today: DataFrame) -> DataFrame:
     """Per SKU, the day's available total (negatives included) and a
     ``warehouse:units`` list sorted by warehouse, then units."""
+    return stock_breakdown_by_day(today).drop("snapshot_date")
+
+
+def stock_breakdown_by_day(levels: DataFrame) -> DataFrame:
+    """``stock_breakdown`` for every snapshot day of ``levels`` at once."""
     units = round_to_long("available")
     entry = F.when(
         F.col("available").isNotNull(),
         F.concat(F.col("warehouse"), F.lit(":"), units.cast("string")),
     )
     return (
-        today.filter(F.col("sku").isNotNull())
-        .groupBy(key("sku").alias("sku"))
+        levels.filter(F.col("sku").isNotNull())
+        .groupBy("snapshot_date", key("sku").alias("sku"))
         .agg(
             F.sum("available").alias("stock"),
             _sorted_list(entry, F.struct("warehouse", units.alias("u"))).alias("warehouse_detail"),

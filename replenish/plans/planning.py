@@ -23,31 +23,42 @@ from replenish.sinks import publish_mart
 
 
 class PlanChain:
-    """Every step from the stored tables to the two marts for one ``as_of``.
+    """Every step from the stored tables to the two marts.
 
-    ``today`` overrides the day's stock rows (used when replaying a past
-    snapshot); by default they are the ``as_of`` snapshot of ``stock_levels``.
+    The steps are keyed by the business day ``as_of``. By default there is
+    one day (``ctx.as_of``); ``days`` asks for several at once, each with the
+    stock of its own snapshot and every window moved to it, in one plan.
+    ``daily`` lets several chains share one cached SKU-day table.
     """
 
-    def __init__(self, ctx: Context, today: DataFrame | None = None, daily: DataFrame | None = None):
+    def __init__(self, ctx: Context, days=None, daily: DataFrame | None = None):
         self.ctx = ctx
         self.t = ctx.tables
-        self._today = today
+        self._days = days
         self._daily = daily
 
     @property
     def as_of(self):
         return self.ctx.as_of
 
+    @cached_property
+    def days(self) -> list:
+        return demand.business_days(self._days if self._days is not None else self.as_of)
+
     @cached_property
     def sales(self) -> DataFrame:
-        """Stored sales; every window cuts them at ``as_of`` itself."""
+        """Stored sales; every window cuts them at its business day itself."""
         return self.t.raw_sales
 
+    @cached_property
+    def stock_days(self) -> DataFrame:
+        """Stock rows of the business days' snapshots."""
+        return self.t.stock_levels.filter(
+            F.col("snapshot_date").isin(*[F.lit(d).cast("date") for d in self.days])
+        )
+
     @cached_property
     def today(self) -> DataFrame:
-        if self._today is not None:
-            return self._today
         return cleaning.stock_on(self.t.stock_levels, self.as_of)
 
     # staging -------------------------------------------------------------
@@ -62,7 +73,7 @@ class PlanChain:
     # stock roll-ups ------------------------------------------------------
     @cached_property
     def breakdown(self) -> DataFrame:
-        return stock.stock_breakdown(self.today)
+        return stock.stock_breakdown_by_day(self.stock_days)
 
     @cached_property
     def consolidated(self) -> DataFrame:
@@ -82,7 +93,7 @@ class PlanChain:
 
     @cached_property
     def window_totals(self) -> DataFrame:
-        return demand.window_totals_from_daily(self.daily, self.as_of)
+        return demand.window_totals_from_daily(self.daily, self.days)
 
     @cached_property
     def bundle_demand(self) -> DataFrame:
@@ -98,11 +109,11 @@ class PlanChain:
 
     @cached_property
     def monthly(self) -> DataFrame:
-        return demand.monthly_from_daily(self.daily, self.as_of)
+        return demand.monthly_from_daily(self.daily, self.days)
 
     @cached_property
     def baseline(self) -> DataFrame:
-        return demand.monthly_baseline(self.monthly, self.as_of)
+        return demand.monthly_baseline(self.monthly)
 
     @cached_property
     def seasonal_index(self) -> DataFrame:
@@ -110,7 +121,7 @@ class PlanChain:
 
     @cached_property
     def peak(self) -> DataFrame:
-        return demand.peak_from_daily(self.daily, self.as_of)
+        return demand.peak_from_daily(self.daily, self.days)
 
     # planning ------------------------------------------------------------
     @cached_property
@@ -121,11 +132,12 @@ class PlanChain:
             self.t.product_sources,
             self.t.supplier_terms,
             self.breakdown,
+            self.days,
         )
 
     @cached_property
     def factor(self) -> DataFrame:
-        return demand.horizon_factor(self.base, self.seasonal_index, self.as_of)
+        return demand.horizon_factor(self.base, self.seasonal_index)
 
     @cached_property
     def projected(self) -> DataFrame:
@@ -140,9 +152,14 @@ class PlanChain:
         return planning.supplier_sales_rank(self.classified)
 
     @cached_property
-    def plan(self) -> DataFrame:
+    def dated_plan(self) -> DataFrame:
+        """The plan of every business day, with ``as_of``."""
         return planning.purchase_plan(self.ranked, self.peak)
 
+    @cached_property
+    def plan(self) -> DataFrame:
+        return self.dated_plan.drop("as_of")
+
     @cached_property
     def traffic_light(self) -> DataFrame:
         return planning.stock_traffic_light(
@@ -196,7 +213,7 @@ def stock_consolidated(spark: SparkSession, tables_dir: str, as_of=None) -> Data
 
 def stock_breakdown(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """The day's available stock per SKU with its warehouse list."""
-    return _chain(spark, tables_dir, as_of).breakdown
+    return _chain(spark, tables_dir, as_of).breakdown.drop("snapshot_date")
 
 
 def stock_positive_totals(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
@@ -214,37 +231,37 @@ def sales_velocity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bundle_demand(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Component units from the last 90 days of bundle sales."""
-    return _chain(spark, tables_dir, as_of).bundle_demand
+    return _chain(spark, tables_dir, as_of).bundle_demand.drop("as_of")
 
 
 def trailing_demand(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Per SKU sold in the last 90 days: direct, bundle and total units."""
-    return _chain(spark, tables_dir, as_of).trailing_demand
+    return _chain(spark, tables_dir, as_of).trailing_demand.drop("as_of")
 
 
 def monthly_sales(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Units per SKU and calendar month over the last 24 months."""
-    return _chain(spark, tables_dir, as_of).monthly
+    return _chain(spark, tables_dir, as_of).monthly.drop("as_of")
 
 
 def monthly_baseline(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Mean monthly units since 1 January of last year."""
-    return _chain(spark, tables_dir, as_of).baseline
+    return _chain(spark, tables_dir, as_of).baseline.drop("as_of")
 
 
 def seasonal_index(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Seasonal index per SKU and calendar month."""
-    return _chain(spark, tables_dir, as_of).seasonal_index
+    return _chain(spark, tables_dir, as_of).seasonal_index.drop("as_of")
 
 
 def horizon_factor(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Mean seasonal index over each product's replenishment horizon."""
-    return _chain(spark, tables_dir, as_of).factor
+    return _chain(spark, tables_dir, as_of).factor.drop("as_of")
 
 
 def prior_year_peak(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Each SKU's best month of the previous calendar year."""
-    return _chain(spark, tables_dir, as_of).peak
+    return _chain(spark, tables_dir, as_of).peak.drop("as_of")
 
 
 # planning --------------------------------------------------------------------
@@ -252,7 +269,7 @@ def prior_year_peak(spark: SparkSession, tables_dir: str, as_of=None) -> DataFra
 
 def planning_base(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """One row per active product with supplier, stock, demand and terms."""
-    return _chain(spark, tables_dir, as_of).base
+    return _chain(spark, tables_dir, as_of).base.drop("as_of")
 
 
 def project_replenishment(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
@@ -346,23 +363,17 @@ def purchase_plan_week_replay(spark: SparkSession, tables_dir: str) -> DataFrame
     """The purchase plan of every stored stock day, as it was on that day.
 
     Each day's plan uses that snapshot as its stock and moves every window to
-    that day; sales after it are ignored. The sales are reduced to SKU-days
-    once (cached) for all days, the days' plans are stacked, and the supplier
-    ranks of all days are numbered in one pass. The days are the distinct
+    that day; sales after it are ignored. All days are one plan: each sales
+    day is counted for the business days whose windows it falls in, and
+    ranks are numbered per day and supplier. The days are the distinct
     snapshot dates (one value per stored day comes back to the driver).
     """
     ctx = Context(spark, tables_dir)
     days = [
         r["snapshot_date"]
-        for r in ctx.tables.stock_levels.select("snapshot_date").distinct().orderBy("snapshot_date").collect()
+        for r in ctx.tables.stock_levels.select("snapshot_date").distinct().collect()
     ]
-    daily = demand.daily_sales(ctx.tables.raw_sales).persist()
-    stacked = None
-    for day in days:
-        chain = PlanChain(ctx.replaced(as_of=day), daily=daily)
-        rows = chain.classified.withColumn("as_of", F.lit(day).cast("date"))
-        stacked = rows if stacked is None else stacked.unionByName(rows)
-    ranked = planning.supplier_sales_rank(stacked, ["as_of", "supplier"])
-    return ranked.select(
+    plan = PlanChain(ctx, days=days).dated_plan
+    return plan.select(
         "as_of", "sku", "stock", "projected_rate", "units_to_order", "status", "priority"
     )

@@ -104,9 +104,12 @@ def test_case_variants_make_one_plan_row(spark):
 
 
 def test_long_lead_time_averages_twelve_months(spark):
-    base = spark.createDataFrame([("A", 400, 0)], "sku string, lead_time_days bigint, safety_days bigint")
-    index = spark.createDataFrame([("A", m, float(m)) for m in range(1, 13)], "sku string, month int, index double")
-    got = horizon_factor(base, index, d("2026-03-15")).collect()[0]["seasonal_factor"]
+    day = d("2026-03-15")
+    base = spark.createDataFrame([(day, "A", 400, 0)], "as_of date, sku string, lead_time_days bigint, safety_days bigint")
+    index = spark.createDataFrame(
+        [(day, "A", m, float(m)) for m in range(1, 13)], "as_of date, sku string, month int, index double"
+    )
+    got = horizon_factor(base, index).collect()[0]["seasonal_factor"]
     assert got == sum(range(1, 13)) / 12
 
 
