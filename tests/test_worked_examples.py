@@ -191,3 +191,16 @@ def test_receipts_fifo(spark):
     chain = receipts_example(spark)
     got = {r["order_id"]: r["new_received"] for r in chain.applied_fifo.collect()}
     assert got == {"PO1": 20, "PO2": 8}
+
+
+def test_replay_days_equal_single_day_plans(spark):
+    ctx = example(spark)
+    days = [d("2026-03-14"), d("2026-03-15")]
+    extra = table(spark, "stock_levels", [stock("A", 1, day="2026-03-14"), stock("C", 90, day="2026-03-14")])
+    ctx = ctx.replaced(stock_levels=ctx.tables.stock_levels.unionByName(extra))
+    cols = ["sku", "stock", "projected_rate", "units_to_order", "status", "priority", "sales_rank", "peak_units"]
+    both = PlanChain(ctx, days=days).dated_plan
+    for day in days:
+        single = {tuple(r) for r in PlanChain(ctx.replaced(as_of=day)).plan.select(*cols).collect()}
+        replayed = {tuple(r) for r in both.filter(both.as_of == day).select(*cols).collect()}
+        assert single == replayed, day
