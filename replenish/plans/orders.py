@@ -12,7 +12,7 @@ from replenish.operators import orders as O
 from replenish.operators import reports
 from replenish.plans.context import Context
 from replenish.plans.planning import PlanChain
-from replenish.runtime import new_run_dir
+from replenish.runtime import ensure_checkpoint_dir, new_run_dir
 from replenish.sinks import write_state
 
 
@@ -46,16 +46,22 @@ def create_purchase_orders(
     requests: DataFrame,
     as_of=None,
     out_dir: str | None = None,
+    plan: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Turn requested quantities of the purchase plan into new orders.
 
     Writes the orders and lines with the accepted orders appended, plus the
     rejected ids, as a new state; returns ``(created, rejected)`` read back.
+    ``plan`` may pass a plan already built for the same day. The plan
+    columns the orders need are checkpointed first: the four tables are
+    then computed from that written copy, not from the plan's whole lineage.
     """
     ctx = Context(spark, tables_dir, as_of)
-    plan = PlanChain(ctx).plan
+    ensure_checkpoint_dir(spark)
+    plan = plan if plan is not None else PlanChain(ctx).plan
+    needed = plan.select("sku", "supplier", "product_name", "net_cost", "lead_time_days").checkpoint()
     created, rejected, orders, lines = O.create_orders(
-        ctx.tables.purchase_orders, ctx.tables.order_lines, requests, plan, ctx.as_of
+        ctx.tables.purchase_orders, ctx.tables.order_lines, requests, needed, ctx.as_of
     )
     state = write_state(
         {
