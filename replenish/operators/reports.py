@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from replenish import config as C
-from replenish.functions import key, round_half_away, sequence_number
+from replenish.functions import key, round_half_away, sequence_number, supplier_id_key
 from replenish.operators.planning import PLAN_COLUMNS
 
 
@@ -189,3 +189,79 @@ def colliding_order_ids(purchase_orders: DataFrame, order_lines: DataFrame) -> D
         "suppliers",
         F.coalesce(F.col("lines"), F.lit(0)).cast("bigint").alias("lines"),
     )
+
+
+def overdue_open_orders(purchase_orders: DataFrame, order_lines: DataFrame, as_of) -> DataFrame:
+    """Open orders whose expected arrival is before the business day, with
+    the days they are late, their line count and the units still pending
+    (ordered minus received per line, never below 0, missing received as 0).
+
+    Lines are summed per order id before the join, so an id held by several
+    headers does not multiply them.
+    """
+    day = F.lit(as_of).cast("date")
+    headers = (
+        purchase_orders.filter(
+            F.col("state").isin(*C.OPEN_ORDER_STATES) & (F.col("expected_on") < day)
+        )
+        .select("order_id", "supplier", "ordered_on", "expected_on", "state")
+        .distinct()
+    )
+    pending = F.greatest(F.col("ordered") - F.coalesce(F.col("received"), F.lit(0)), F.lit(0))
+    per_order = order_lines.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("line_count"), F.sum(pending).alias("units_pending")
+    )
+    return headers.join(per_order, "order_id", "left").select(
+        "order_id",
+        "supplier",
+        "ordered_on",
+        "expected_on",
+        "state",
+        F.datediff(day, F.col("expected_on")).cast("int").alias("days_overdue"),
+        F.coalesce(F.col("line_count"), F.lit(0)).cast("bigint").alias("line_count"),
+        F.coalesce(F.col("units_pending"), F.lit(0)).cast("bigint").alias("units_pending"),
+    )
+
+
+# A lead time above this many days is treated as a data error.
+MAX_PLAUSIBLE_LEAD_DAYS = 365
+
+
+def supplier_terms_audit(base: DataFrame, product_sources: DataFrame, supplier_terms: DataFrame) -> DataFrame:
+    """Suppliers whose terms keep products out of a sound plan: a missing or
+    zero lead time, one above a year, or missing safety days; with the
+    number of active products planned with them.
+
+    Products reach a supplier through their sources (ids compared before the
+    first dot), as in the planning base.
+    """
+    lead, safety = F.col("lead_time_days"), F.col("safety_days")
+    issues = F.array_compact(
+        F.array(
+            F.when(lead.isNull(), F.lit("missing_lead_time")),
+            F.when(lead == 0, F.lit("zero_lead_time")),
+            F.when(lead > MAX_PLAUSIBLE_LEAD_DAYS, F.lit("lead_time_over_a_year")),
+            F.when(safety.isNull(), F.lit("missing_safety_days")),
+        )
+    )
+    flagged = supplier_terms.select(
+        "supplier_id",
+        "supplier_name",
+        "lead_time_days",
+        "safety_days",
+        supplier_id_key("supplier_id").alias("supplier_key"),
+        issues.alias("issues"),
+    ).filter(F.size("issues") > 0)
+    planned = base.select("sku").distinct().join(
+        product_sources.select(key("sku").alias("sku"), supplier_id_key("supplier_id").alias("supplier_key")),
+        "sku",
+    )
+    counts = planned.groupBy("supplier_key").agg(F.count_distinct("sku").alias("active_products"))
+    return flagged.join(counts, "supplier_key", "left").select(
+        "supplier_id",
+        "supplier_name",
+        "lead_time_days",
+        "safety_days",
+        F.array_join("issues", ", ").alias("issues"),
+        F.coalesce(F.col("active_products"), F.lit(0)).cast("bigint").alias("active_products"),
+    )

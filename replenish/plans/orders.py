@@ -40,6 +40,12 @@ def colliding_order_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.colliding_order_ids(t.purchase_orders, t.order_lines)
 
 
+def overdue_open_orders(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Open orders past their expected arrival, with the units still pending."""
+    ctx = Context(spark, tables_dir, as_of)
+    return reports.overdue_open_orders(ctx.tables.purchase_orders, ctx.tables.order_lines, ctx.as_of)
+
+
 def create_purchase_orders(
     spark: SparkSession,
     tables_dir: str,

@@ -352,6 +352,12 @@ def purchase_catalog_export(
     return reports.purchase_catalog_json(purchase_plan(spark, tables_dir, as_of), supplier)
 
 
+def supplier_terms_audit(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Suppliers whose missing or implausible terms hold back planning."""
+    chain = _chain(spark, tables_dir, as_of)
+    return reports.supplier_terms_audit(chain.base, chain.t.product_sources, chain.t.supplier_terms)
+
+
 def catalog_with_on_order(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Plan rows with the units already on order beside the suggestion."""
     ctx = Context(spark, tables_dir, as_of)

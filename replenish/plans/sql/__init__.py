@@ -441,6 +441,24 @@ SELECT p.supplier, p.sku, p.status, p.units_to_order, coalesce(o.units_on_order,
 FROM plan p LEFT JOIN on_order o ON o.sku = p.sku"""
     ),
     # orders
+    "supplier_terms_audit": _chain(
+        """
+, flagged AS (
+  SELECT supplier_id, supplier_name, lead_time_days, safety_days, split_part(supplier_id, '.', 1) AS supplier_key,
+         array_to_string(list_filter([
+           CASE WHEN lead_time_days IS NULL THEN 'missing_lead_time' END,
+           CASE WHEN lead_time_days = 0 THEN 'zero_lead_time' END,
+           CASE WHEN lead_time_days > 365 THEN 'lead_time_over_a_year' END,
+           CASE WHEN safety_days IS NULL THEN 'missing_safety_days' END], lambda x: x IS NOT NULL), ', ') AS issues
+  FROM supplier_terms),
+planned AS (
+  SELECT split_part(ps.supplier_id, '.', 1) AS supplier_key, count(DISTINCT b.sku) AS active_products
+  FROM (SELECT DISTINCT sku FROM base) b JOIN product_sources ps ON upper(trim(ps.sku)) = b.sku
+  GROUP BY 1)
+SELECT f.supplier_id, f.supplier_name, f.lead_time_days, f.safety_days, f.issues,
+       coalesce(p.active_products, 0) AS active_products
+FROM flagged f LEFT JOIN planned p USING (supplier_key) WHERE f.issues <> ''"""
+    ),
     "order_summary": f"""
 WITH h AS (SELECT DISTINCT order_id, supplier, ordered_on, expected_on, state, total_units FROM purchase_orders),
 l AS (SELECT order_id, count(sku) AS line_count, sum(ordered) AS units_ordered, sum(received) AS units_received
@@ -455,6 +473,16 @@ GROUP BY 1""",
     "pending_order_lines": f"""
 SELECT order_id, sku, product_name, ordered, received, ordered - received AS pending
 FROM order_lines WHERE order_id IN (SELECT order_id FROM purchase_orders WHERE state IN {OPEN})""",
+    "overdue_open_orders": f"""
+WITH {PARAMS},
+h AS (SELECT DISTINCT order_id, supplier, ordered_on, expected_on, state FROM purchase_orders, params
+      WHERE state IN {OPEN} AND expected_on < as_of),
+l AS (SELECT order_id, count(*) AS line_count, sum(greatest(ordered - coalesce(received, 0), 0)) AS units_pending
+      FROM order_lines GROUP BY order_id)
+SELECT h.order_id, h.supplier, h.ordered_on, h.expected_on, h.state,
+       CAST(date_diff('day', h.expected_on, p.as_of) AS INTEGER) AS days_overdue,
+       coalesce(l.line_count, 0) AS line_count, CAST(coalesce(l.units_pending, 0) AS BIGINT) AS units_pending
+FROM h LEFT JOIN l USING (order_id), params p""",
     "colliding_order_ids": """
 WITH h AS (SELECT order_id, count(*) AS headers, count(DISTINCT supplier) AS suppliers
            FROM purchase_orders GROUP BY order_id HAVING count(*) > 1)

@@ -38,6 +38,8 @@ JOBS = {
     "on_order_units": orders.on_order_units,
     "pending_order_lines": orders.pending_order_lines,
     "colliding_order_ids": orders.colliding_order_ids,
+    "overdue_open_orders": orders.overdue_open_orders,
+    "supplier_terms_audit": planning.supplier_terms_audit,
     "deduplicate_sales_history": lambda s, d: history.deduplicate_sales_history(s, d),
     "orphan_skus_all_history": history.orphan_skus_all_history,
     "stock_rise_history": receipts.stock_rise_history,
