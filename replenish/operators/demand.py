@@ -81,6 +81,9 @@ def _tag_days(df: DataFrame, days, touches) -> DataFrame:
     for), so this is an ``explode`` of an expression, not a join; with one
     day it is a plain filter.
     """
+    if len(days) == 1:
+        day = _date(days[0])
+        return df.filter(touches(F.col("date"), day)).withColumn("as_of", day)
     arr = F.array(*[_date(d) for d in days])
     hits = F.filter(arr, lambda day: touches(F.col("date"), day))
     return df.select("*", F.explode(hits).alias("as_of"))

@@ -103,11 +103,12 @@ def planning_base(
     ``demand`` is keyed by (``as_of``, ``sku``) and ``breakdown`` by
     (``snapshot_date``, ``sku``); ``days`` lists the business days.
     """
-    day_list = F.array(*[F.lit(d).cast("date") for d in days])
+    day_list = [F.lit(d).cast("date") for d in days]
+    as_of = day_list[0] if len(day_list) == 1 else F.explode(F.array(*day_list))
     active = products.filter(
         (F.col("state") == F.lit(C.ACTIVE_STATE)) & (F.col("kind") == F.lit(C.PRODUCT_KIND))
     ).select(
-        F.explode(day_list).alias("as_of"),
+        as_of.alias("as_of"),
         F.when(is_blank("supplier"), F.lit(C.NO_SUPPLIER))
         .otherwise(trim_ws("supplier"))
         .alias("supplier"),
