@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from replenish.config import WAREHOUSES
 from replenish.functions import leading_iso_date
+from replenish.sources.tables import SCHEMAS
 
 
 def first_listed_entries(erp_documents: DataFrame) -> DataFrame:
@@ -130,3 +131,56 @@ def latest_purchase_export(purchase_exports: DataFrame) -> DataFrame:
         "invoice_number",
         "supplier_name",
     )
+
+
+# Envelope fields every landed row carries; a line without them is unreadable.
+LANDED_KEYS = {
+    "erp_documents": ("account", "page", "position"),
+    "stock_pages": ("account", "warehouse_id", "page", "synced_at"),
+}
+
+
+def read_landed_json(spark, name: str, path: str):
+    """Read landed newline-delimited JSON of ``erp_documents`` or
+    ``stock_pages`` with the table's fixed schema, every leaf as text.
+
+    A fixed schema means no inference pass over the files and quoted and
+    bare numbers both arrive as text. A malformed line does not fail the
+    load: it reads as nulls and is dropped for lacking its envelope fields.
+    """
+    rows = spark.read.schema(SCHEMAS[name]).option("mode", "PERMISSIVE").json(path)
+    keep = None
+    for c in LANDED_KEYS[name]:
+        cond = F.col(c).isNotNull()
+        keep = cond if keep is None else keep & cond
+    return rows.filter(keep)
+
+
+EXPORT_COLUMNS = [
+    ("row_number", "bigint"),
+    ("warehouse", "string"),
+    ("category", "string"),
+    ("doc_type", "string"),
+    ("invoice_number", "string"),
+    ("supplier_name", "string"),
+    ("issued_on", "string"),
+    ("amount", "string"),
+]
+
+
+def read_purchase_export_files(spark, folder: str):
+    """Rows of the purchase spreadsheets exported as CSV files to ``folder``,
+    tagged with their file: ``file_id`` and ``file_name`` are the file's
+    name, ``file_created`` its modification time. Every field stays text
+    except the row number, so the result has the ``purchase_exports``
+    columns and feeds ``latest_purchase_export`` directly.
+    """
+    schema = ", ".join(f"{n} {t}" for n, t in EXPORT_COLUMNS)
+    rows = spark.read.schema(schema).option("header", "true").csv(folder)
+    name = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1)
+    return rows.select(
+        name.alias("file_id"),
+        name.alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("file_created"),
+        *[n for n, _ in EXPORT_COLUMNS],
+    )

@@ -86,3 +86,25 @@ def test_stock_rise_stream_equals_history(spark, tables_root, scratch):
     got = stock_rises_stream(spark, src, f"{scratch}/state", max_files_per_trigger=1)
     expected = receipts.stock_rise_history(spark, folder)
     assert_same_rows(spark_rows(got, expected.columns), spark_rows(expected, expected.columns), "rise stream")
+
+
+def test_rerun_batch_after_restart_is_idempotent(spark, tables_root, scratch):
+    from replenish.plans.context import Context
+    from replenish.sources.tables import Tables
+    from replenish.streaming.sales_ingest import SalesIngest
+    from replenish.streaming.stock_rises import StockRises
+
+    folder = f"{tables_root}/sf0.01"
+    t = Tables(spark, folder)
+    ingest = SalesIngest(Context(spark, folder), f"{scratch}/sales")
+    ingest.handle(t.erp_documents, 0)
+    once = spark_rows(ingest.loaded(), ["account", "document_id", "sku", "quantity"])
+    # The same batch again, as after a stop before its commit was recorded.
+    ingest.handle(t.erp_documents, 0)
+    assert_same_rows(spark_rows(ingest.loaded(), ["account", "document_id", "sku", "quantity"]), once, "rerun")
+
+    rises = StockRises(f"{scratch}/rises")
+    rises.handle(t.stock_levels, 0)
+    first = spark_rows(rises.emitted(spark), ["snapshot_date", "sku", "gross_rise"])
+    rises.handle(t.stock_levels, 0)
+    assert_same_rows(spark_rows(rises.emitted(spark), ["snapshot_date", "sku", "gross_rise"]), first, "rerun")
