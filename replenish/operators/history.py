@@ -18,12 +18,27 @@ def deduplicate_sales_history(sales: DataFrame) -> DataFrame:
 
 def orphan_skus_all_history(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Every SKU of the stored history that the product master lacks (exact
-    text), with units sold (truncated), line count and first and last sale."""
+    text), with units sold (truncated), line count and first and last sale.
+
+    The history is summed per SKU first (map-side partial aggregation, so a
+    best seller leaves each task as one row), and only those per-SKU rows
+    meet the product master in the anti join.
+    """
+    per_sku = (
+        sales.filter(F.col("sku").isNotNull())
+        .groupBy("sku")
+        .agg(
+            F.sum("quantity").alias("units"),
+            F.count(F.lit(1)).alias("lines"),
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+        )
+    )
     known = products.select("sku").distinct()
-    rows = sales.filter(F.col("sku").isNotNull()).join(known, "sku", "left_anti")
-    return rows.groupBy("sku").agg(
-        truncate_to_long(F.sum("quantity")).alias("units_sold"),
-        F.count(F.lit(1)).alias("lines"),
-        F.min("date").alias("first_date"),
-        F.max("date").alias("last_date"),
+    return per_sku.join(known, "sku", "left_anti").select(
+        "sku",
+        truncate_to_long("units").alias("units_sold"),
+        "lines",
+        "first_date",
+        "last_date",
     )
