@@ -4,6 +4,7 @@ updated orders, lines and invoice ledger, written together as a new state."""
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -226,7 +227,15 @@ def record_invoices(spark: SparkSession, tables_dir: str, as_of=None) -> DataFra
 
 
 def run_detection(chain: ReceiptChain, run_dir: str) -> dict[str, DataFrame]:
-    """Write the new orders, lines and ledger together under ``run_dir``."""
+    """Write the new orders, lines and ledger together under ``run_dir``.
+
+    The three global facts the run branches on (any rise, any new invoice,
+    the newest export's file id) are independent one-row jobs, so they are
+    submitted together first.
+    """
+    facts = (lambda: chain.any_rise, lambda: chain.any_invoice, lambda: chain.file_id)
+    with ThreadPoolExecutor(max_workers=len(facts)) as pool:
+        list(pool.map(lambda fact: fact(), facts))
     return write_state(chain.new_state(), run_dir)
 
 

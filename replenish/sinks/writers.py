@@ -8,6 +8,8 @@ appended, snapshots replace only their own date partition, and mutable state
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
@@ -96,8 +98,16 @@ def write_state(tables: dict[str, DataFrame], run_dir: str) -> dict[str, DataFra
     """
     spark = next(iter(tables.values())).sparkSession
     out = {}
-    for name, df in tables.items():
+
+    def write(item):
+        name, df = item
         df.write.mode("errorifexists").parquet(f"{run_dir}/{name}")
+
+    # The tables are independent jobs; submitting them together lets the
+    # scheduler run them side by side. Any failure surfaces here, before the
+    # marker is written.
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        list(pool.map(write, tables.items()))
     spark.createDataFrame([(len(tables),)], "tables int").coalesce(1).write.mode(
         "errorifexists"
     ).json(f"{run_dir}/{STATE_MARKER}")
