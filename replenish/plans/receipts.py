@@ -145,6 +145,12 @@ class ReceiptChain:
             any_changed=self.any_changed,
         )
 
+    def release(self) -> None:
+        """Drop the cached intermediate results once the new state is written."""
+        for name in ("rises", "new_invoices", "open_lines", "applied", "settled"):
+            if name in self.__dict__:
+                self.__dict__[name].unpersist()
+
     def new_state(self) -> dict[str, DataFrame]:
         orders, lines = R.apply_settlement(self.orders, self.lines, self.settled)
         ledger = self.ledger.select(*self.ledger_rows.columns).unionByName(self.ledger_rows)
@@ -236,7 +242,9 @@ def run_detection(chain: ReceiptChain, run_dir: str) -> dict[str, DataFrame]:
     facts = (lambda: chain.any_rise, lambda: chain.any_invoice, lambda: chain.file_id)
     with ThreadPoolExecutor(max_workers=len(facts)) as pool:
         list(pool.map(lambda fact: fact(), facts))
-    return write_state(chain.new_state(), run_dir)
+    state = write_state(chain.new_state(), run_dir)
+    chain.release()
+    return state
 
 
 def detect_receipts(
