@@ -146,6 +146,23 @@ def planning_base(
     )
 
 
+def planned_terms(products: DataFrame, product_sources: DataFrame, supplier_terms: DataFrame, days) -> DataFrame:
+    """Per business day and active product: its lead time and safety days.
+
+    The horizon factor needs only these, so it reads this narrow table
+    rather than the whole planning base with its demand and stock joins.
+    """
+    day_list = [F.lit(d).cast("date") for d in days]
+    as_of = day_list[0] if len(day_list) == 1 else F.explode(F.array(*day_list))
+    active = products.filter(
+        (F.col("state") == F.lit(C.ACTIVE_STATE)) & (F.col("kind") == F.lit(C.PRODUCT_KIND))
+    ).select(as_of.alias("as_of"), key("sku").alias("sku"))
+    terms = supplier_terms_by_product(product_sources, supplier_terms).select(
+        "sku", "lead_time_days", "safety_days"
+    )
+    return active.join(terms, "sku", "left")
+
+
 def project_replenishment(base: DataFrame, factor: DataFrame) -> DataFrame:
     """Projected daily demand (rate x seasonal factor), units to order for
     the lead time plus safety days, and days of stock left.

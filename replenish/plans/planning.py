@@ -137,7 +137,10 @@ class PlanChain:
 
     @cached_property
     def factor(self) -> DataFrame:
-        return demand.horizon_factor(self.base, self.seasonal_index)
+        terms = planning.planned_terms(
+            self.t.products, self.t.product_sources, self.t.supplier_terms, self.days
+        )
+        return demand.horizon_factor(terms, self.seasonal_index)
 
     @cached_property
     def projected(self) -> DataFrame:
