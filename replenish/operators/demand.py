@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from replenish.config import DEMAND_WINDOW_DAYS, HISTORY_MONTHS, HORIZON_MONTHS
@@ -51,6 +51,52 @@ def velocity_from_daily(daily: DataFrame) -> DataFrame:
     )
 
 
+def velocity_by_day(daily: DataFrame, marks: DataFrame) -> DataFrame:
+    """Rows of ``marks`` (keyed by ``as_of`` and ``sku``, other columns kept)
+    with the velocity over the staged non-quote sales dated up to ``as_of``.
+
+    Each mark is placed among its SKU's selling days, after the sales of its
+    own date, and takes the running totals at that point. Every SKU-day is
+    read once however many days are asked for, the marks keep their own
+    columns so nothing is joined back, and a SKU's window holds at most one
+    row per calendar day plus its marks, whatever the sales volume of that
+    SKU. A mark with no sale by then has no first or last sale, no units and
+    no daily demand.
+    """
+    sold = daily.filter(F.col("staged_lines") > 0).select(
+        "sku",
+        "date",
+        F.col("staged_units").alias("units"),
+        F.lit(0).alias("mark"),
+    )
+    asked = marks.select(
+        "*",
+        F.col("as_of").alias("date"),
+        F.lit(None).cast("double").alias("units"),
+        F.lit(1).alias("mark"),
+    )
+    w = (
+        Window.partitionBy("sku")
+        .orderBy("date", "mark")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    sale_date = F.when(F.col("mark") == 0, F.col("date"))
+    running = asked.unionByName(sold, allowMissingColumns=True).select(
+        *marks.columns,
+        "mark",
+        F.count(sale_date).over(w).alias("selling_days"),
+        F.sum("units").over(w).alias("total_units"),
+        F.min(sale_date).over(w).alias("first_sale"),
+        F.max(sale_date).over(w).alias("last_sale"),
+    )
+    span = F.datediff("last_sale", "first_sale") + 1
+    return (
+        running.filter(F.col("mark") == 1)
+        .drop("mark")
+        .withColumn("daily_demand", round_half_away(F.col("total_units") / span, 2))
+    )
+
+
 def sales_velocity(staged_sales: DataFrame) -> DataFrame:
     """All-time velocity per SKU, quotes left out: selling days, units, first
     and last sale and the daily average over the span from the first to the

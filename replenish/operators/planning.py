@@ -269,16 +269,24 @@ def purchase_plan(ranked: DataFrame, peak: DataFrame) -> DataFrame:
 
 def stock_traffic_light(
     totals: DataFrame,
-    velocity: DataFrame,
+    velocity: DataFrame | None,
     product_sources: DataFrame,
     supplier_terms: DataFrame,
+    by: tuple[str, ...] = (),
 ) -> DataFrame:
     """Per SKU with positive stock: all-time demand, days of stock, reorder
     point, suggested quantity and a colour. Lead time defaults to 30 days and
-    safety to 15; the product master is not consulted."""
+    safety to 15; the product master is not consulted.
+
+    ``by`` names extra key columns (such as the business day ``as_of``);
+    they lead the output. ``velocity`` is None when ``totals`` already carry
+    the velocity columns."""
     terms = supplier_terms_by_product(product_sources, supplier_terms)
-    v = velocity.select("sku", "daily_demand", "total_units", "selling_days", "last_sale")
-    rows = totals.join(v, "sku", "left").join(terms, "sku", "left")
+    rows = totals
+    if velocity is not None:
+        v = velocity.select(*by, "sku", "daily_demand", "total_units", "selling_days", "last_sale")
+        rows = rows.join(v, [*by, "sku"], "left")
+    rows = rows.join(terms, "sku", "left")
     d = F.coalesce(F.col("daily_demand"), F.lit(0.0))
     lead = F.coalesce(F.col("lead_time_days"), F.lit(C.DEFAULT_LEAD_TIME_DAYS))
     safety = F.coalesce(F.col("safety_days"), F.lit(C.DEFAULT_SAFETY_DAYS))
@@ -290,6 +298,7 @@ def stock_traffic_light(
         .otherwise(F.lit(C.COLOUR_GREEN))
     )
     return rows.select(
+        *by,
         "sku",
         "stock",
         d.alias("daily_demand"),

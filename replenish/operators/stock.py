@@ -81,6 +81,18 @@ def stock_positive_totals(staged_stock: DataFrame) -> DataFrame:
     )
 
 
+def positive_totals_by_day(stock_levels: DataFrame) -> DataFrame:
+    """Per stored snapshot day (``as_of``) and SKU: the positive-stock
+    totals of that day, as ``stock_positive_totals`` gives for one day."""
+    staged = stock_levels.filter(F.col("sku").isNotNull() & (F.col("available") > 0))
+    return staged.groupBy(F.col("snapshot_date").alias("as_of"), key("sku").alias("sku")).agg(
+        F.sum("available").alias("stock"),
+        F.sum("on_hand").alias("on_hand"),
+        F.sum("reserved").alias("reserved"),
+        F.max("synced_at").alias("last_sync"),
+    )
+
+
 def previous_snapshot_day(stock_levels: DataFrame, day):
     """The latest snapshot date before ``day`` (missing days are skipped), or
     None. One aggregated value comes back to the driver."""

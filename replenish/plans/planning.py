@@ -386,3 +386,28 @@ def purchase_plan_week_replay(spark: SparkSession, tables_dir: str) -> DataFrame
     return plan.select(
         "as_of", "sku", "stock", "projected_rate", "units_to_order", "status", "priority"
     )
+
+
+def stock_traffic_light_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stock traffic light of every stored stock day, as it was on that
+    day: that day's positive stock, and velocity over the sales dated up to
+    it (later sales are ignored), with ``as_of`` leading each row.
+
+    Positive totals are one aggregation keyed by day and SKU; they are
+    placed among the SKU-day sales totals and take velocity from a running
+    window per SKU, so nothing is joined back and the cost grows with the
+    stored days and SKUs, not with a copy of the sales per day.
+    """
+    return traffic_light_history(Context(spark, tables_dir))
+
+
+def traffic_light_history(ctx: Context) -> DataFrame:
+    """``stock_traffic_light_history`` over the tables of a run."""
+    t = ctx.tables
+    totals = stock.positive_totals_by_day(t.stock_levels)
+    # only staged lines count for velocity, so the rest is dropped at the scan
+    daily = demand.daily_sales(cleaning.clean_sales(t.raw_sales))
+    with_velocity = demand.velocity_by_day(daily, totals)
+    return planning.stock_traffic_light(
+        with_velocity, None, t.product_sources, t.supplier_terms, by=("as_of",)
+    )

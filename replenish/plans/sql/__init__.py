@@ -162,9 +162,17 @@ plan AS (
          r.lead_time_days, r.safety_days, r.days_of_stock, r.units_to_order, r.warehouse_detail,
          {_r('r.cost / 1.21', 2)} AS net_cost, coalesce(pk.peak_units, 0) AS peak_units, pk.peak_month,
          r.sales_rank, r.status, r.priority
-  FROM ranked r LEFT JOIN peak pk ON pk.sku = r.sku),
-traffic_light AS (
-  SELECT s.sku, s.stock, coalesce(v.daily_demand, 0) AS daily_demand,
+  FROM ranked r LEFT JOIN peak pk ON pk.sku = r.sku)"""
+
+
+def _traffic_light(name: str, totals: str, velocity: str, day: str = "") -> str:
+    """Traffic-light CTE over a positive-totals and a velocity step; ``day``
+    names a key column both steps share (it leads the output)."""
+    lead = f"s.{day}, " if day else ""
+    on_day = f" AND v.{day} = s.{day}" if day else ""
+    return f"""
+{name} AS (
+  SELECT {lead}s.sku, s.stock, coalesce(v.daily_demand, 0) AS daily_demand,
          coalesce(v.total_units, 0) AS total_units, coalesce(v.selling_days, 0) AS selling_days,
          CASE WHEN coalesce(v.daily_demand, 0) = 0 THEN 999 ELSE {_ri('s.stock / v.daily_demand')} END
            AS days_of_stock,
@@ -178,9 +186,30 @@ traffic_light AS (
               WHEN s.stock <= coalesce(v.daily_demand, 0) * (coalesce(t.lead_time_days, 30) + coalesce(t.safety_days, 15)) + 1e-9 THEN 'AMARILLO'
               ELSE 'VERDE' END AS colour,
          t.supplier_id, t.planning_state, t.supplier_name, s.last_sync, v.last_sale
-  FROM positive_totals s LEFT JOIN velocity v ON v.sku = s.sku LEFT JOIN terms t ON t.sku = s.sku)"""
+  FROM {totals} s LEFT JOIN {velocity} v ON v.sku = s.sku{on_day} LEFT JOIN terms t ON t.sku = s.sku)"""
+
 
-CHAIN = f"WITH {PARAMS},{STOCK_CTES},{DEMAND_CTES},{PLAN_CTES}"
+# Every stored stock day as a business day: that day's positive stock and
+# velocity over the staged non-quote sales dated up to it.
+HISTORY_LIGHT_CTES = f"""
+stock_days AS (SELECT DISTINCT snapshot_date AS as_of FROM stock_levels),
+totals_by_day AS (
+  SELECT snapshot_date AS as_of, {_key('sku')} AS sku, sum(available) AS stock, sum(on_hand) AS on_hand,
+         sum(reserved) AS reserved, max(synced_at) AS last_sync
+  FROM stock_levels WHERE sku IS NOT NULL AND available > 0 GROUP BY 1, 2),
+velocity_by_day AS (
+  SELECT d.as_of, {_key('s.sku')} AS sku, count(DISTINCT s.date) AS selling_days,
+         sum(s.quantity) AS total_units, min(s.date) AS first_sale, max(s.date) AS last_sale,
+         {_r('sum(s.quantity) / (date_diff(\'day\', min(s.date), max(s.date)) + 1)', 2)} AS daily_demand
+  FROM stock_days d JOIN staged_sales s ON s.date <= d.as_of
+  WHERE s.is_quote IS NOT TRUE GROUP BY 1, 2)"""
+
+CHAIN = (
+    f"WITH {PARAMS},{STOCK_CTES},{DEMAND_CTES},{PLAN_CTES},"
+    + _traffic_light("traffic_light", "positive_totals", "velocity")
+    + f",{HISTORY_LIGHT_CTES},"
+    + _traffic_light("traffic_light_by_day", "totals_by_day", "velocity_by_day", "as_of")
+)
 
 
 def _chain(select: str) -> str:
@@ -396,6 +425,7 @@ QUERIES: dict[str, str] = {
     # planning chain
     "build_purchase_plan": _chain(f"SELECT {PLAN_COLUMNS} FROM plan"),
     "build_stock_traffic_light": _chain("SELECT * FROM traffic_light"),
+    "stock_traffic_light_history": _chain("SELECT * FROM traffic_light_by_day"),
     "clean_sales": _chain("SELECT * FROM staged_sales"),
     "clean_stock": _chain("SELECT * FROM staged_stock"),
     "stock_consolidated": _chain("SELECT * FROM consolidated"),

@@ -12,6 +12,7 @@ from tests.compare import assert_same_rows, duck_rows, duckdb_over, spark_rows
 JOBS = {
     "build_purchase_plan": planning.purchase_plan,
     "build_stock_traffic_light": lambda s, d: planning.PlanChain(planning.Context(s, d)).traffic_light,
+    "stock_traffic_light_history": planning.stock_traffic_light_history,
     "clean_sales": planning.clean_sales,
     "clean_stock": planning.clean_stock,
     "stock_consolidated": planning.stock_consolidated,

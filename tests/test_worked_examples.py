@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import pytest
 
-from replenish.plans.planning import PlanChain
+from replenish.plans.planning import PlanChain, traffic_light_history
 from replenish.plans.receipts import ReceiptChain
 from tests.builders import context, d, table, ts
 
@@ -204,3 +204,61 @@ def test_replay_days_equal_single_day_plans(spark):
         single = {tuple(r) for r in PlanChain(ctx.replaced(as_of=day)).plan.select(*cols).collect()}
         replayed = {tuple(r) for r in both.filter(both.as_of == day).select(*cols).collect()}
         assert single == replayed, day
+
+
+def test_traffic_light_history(spark):
+    """Each stored day sees its own stock and only the sales dated up to it.
+
+    Day 14 holds A twice (once under a padded lower-case SKU) and B; day 15
+    holds A, B, D, a negative C and a row without SKU. A's sale on the 15th
+    and every quote or later sale are invisible to day 14.
+    """
+    ctx = context(
+        spark,
+        d("2026-03-15"),
+        raw_sales=[
+            sale("A", 10, "2026-03-01"),
+            sale("A", 100, "2026-03-10", quote=True),
+            sale("D", 2, "2026-03-14"),
+            sale("A", 20, "2026-03-15"),
+            sale("B", 5, "2026-03-15"),
+            sale("A", 50, "2026-03-20"),
+        ],
+        stock_levels=[
+            stock("A", 10, "W1", day="2026-03-14"),
+            stock(" a ", 5, "W2", day="2026-03-14", wid=102),
+            stock("B", 4, day="2026-03-14"),
+            stock("A", 50, day="2026-03-15"),
+            stock("B", 4, day="2026-03-15"),
+            stock("C", -3, day="2026-03-15"),
+            stock("D", 1000, day="2026-03-15"),
+            stock(None, 9, day="2026-03-15"),
+        ],
+        product_sources=[
+            {"sku": "A", "supplier_id": "1", "planning_state": "Activo"},
+            {"sku": "D", "supplier_id": "1", "planning_state": "Activo"},
+        ],
+        supplier_terms=[
+            {"supplier_id": "1", "supplier_name": "Acme", "lead_time_days": 20, "safety_days": 10},
+        ],
+    )
+    rows = {
+        (str(r["as_of"]), r["sku"]): (
+            r["stock"],
+            r["daily_demand"],
+            r["selling_days"],
+            r["days_of_stock"],
+            r["reorder_point"],
+            r["suggested_units"],
+            r["colour"],
+            None if r["last_sale"] is None else str(r["last_sale"]),
+        )
+        for r in traffic_light_history(ctx).collect()
+    }
+    assert rows == {
+        ("2026-03-14", "A"): (15.0, 10.0, 1, 2, 300, 585, "ROJO", "2026-03-01"),
+        ("2026-03-14", "B"): (4.0, 0.0, 0, 999, 0, 0, "SIN_MOVIMIENTO", None),
+        ("2026-03-15", "A"): (50.0, 2.0, 2, 25, 60, 70, "AMARILLO", "2026-03-15"),
+        ("2026-03-15", "B"): (4.0, 5.0, 1, 1, 225, 371, "ROJO", "2026-03-15"),
+        ("2026-03-15", "D"): (1000.0, 2.0, 1, 500, 60, 0, "VERDE", "2026-03-14"),
+    }
