@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from replenish.operators import cleaning, demand, stock
 from replenish.plans import landing, planning, receipts
 from replenish.sinks import append_facts
 from tests.compare import assert_same_rows, spark_rows
@@ -56,3 +57,29 @@ def test_repeated_load_changes_nothing(spark, tables_root, scratch):
     first = append_facts(batch, target, ["account", "document_id"])
     assert first == batch.count()
     assert append_facts(batch, target, ["account", "document_id"]) == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_running_velocity_equals_velocity_of_sales_cut_at_each_day(spark, tables_root, folder):
+    """For every stored stock day, the running-window velocity equals the
+    plain velocity over the sales dated up to that day (brute force: one
+    aggregation per day), on that day's SKUs with positive stock."""
+    path = f"{tables_root}/{folder}"
+    raw = spark.read.parquet(f"{path}/raw_sales.parquet")
+    levels = spark.read.parquet(f"{path}/stock_levels.parquet")
+    totals = stock.positive_totals_by_day(levels)
+    staged = cleaning.clean_sales(raw)
+    running = demand.velocity_by_day(demand.daily_sales(staged), totals)
+    cols = ["sku", "selling_days", "total_units", "first_sale", "last_sale", "daily_demand"]
+    days = sorted(r["as_of"] for r in totals.select("as_of").distinct().collect())
+    assert len(days) > 1
+    for day in days:
+        marks = totals.filter(F.col("as_of") == F.lit(day)).select("sku")
+        cut = staged.filter(F.col("date") <= F.lit(day))
+        plain = demand.velocity_from_daily(demand.daily_sales(cut))
+        # a SKU with no sale yet counts 0 selling days; the rest stays null
+        expected = marks.join(plain, "sku", "left").withColumn(
+            "selling_days", F.coalesce("selling_days", F.lit(0))
+        )
+        got = running.filter(F.col("as_of") == F.lit(day))
+        assert_same_rows(spark_rows(got, cols), spark_rows(expected, cols), f"{folder} {day}")
