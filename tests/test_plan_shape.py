@@ -16,6 +16,7 @@ FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "Broadcas
 JOBS = {
     "purchase_plan": planning.purchase_plan,
     "traffic_light": lambda s, d: planning.PlanChain(planning.Context(s, d)).traffic_light,
+    "stock_traffic_light_history": planning.stock_traffic_light_history,
     "ingest_sales_documents": landing.ingest_sales_documents,
     "ingest_stock_snapshot": landing.ingest_stock_snapshot,
     "match_receipts": receipts.match_receipts,
@@ -58,3 +59,16 @@ def test_snapshot_filter_reaches_the_scan(spark, tables_root):
 def test_stored_sales_are_not_shuffled_for_new_documents(spark, tables_root):
     text = _plan(landing.ingest_sales_documents(spark, f"{tables_root}/sf0.001"))
     assert "BroadcastHashJoin" in text
+
+
+def test_traffic_light_history_scans_each_table_once_and_joins_nothing_back(spark, tables_root):
+    """Velocity comes from a running window over stock and sales totals, so
+    the stock and sales tables are read once each with their filters pushed,
+    and the only joins are with the supplier terms."""
+    text = _plan(planning.stock_traffic_light_history(spark, f"{tables_root}/sf0.001"))
+    scans = [block.split("ReadSchema")[0] for block in text.split("Scan parquet")[1:]]
+    assert sum("stock_levels.parquet" in b for b in scans) == 1
+    assert sum("raw_sales.parquet" in b for b in scans) == 1
+    assert "GreaterThan(available,0.0)" in text and "GreaterThan(quantity,0.0)" in text
+    assert text.count("Window (") == 1
+    assert text.count("Join LeftOuter") == 2
