@@ -83,3 +83,18 @@ def test_running_velocity_equals_velocity_of_sales_cut_at_each_day(spark, tables
         )
         got = running.filter(F.col("as_of") == F.lit(day))
         assert_same_rows(spark_rows(got, cols), spark_rows(expected, cols), f"{folder} {day}")
+
+
+def test_traffic_light_history_does_not_depend_on_partitioning(spark, tables_root):
+    path = f"{tables_root}/odd"
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("3", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            light = planning.stock_traffic_light_history(spark, path)
+            cols = [c for c in light.columns if c != "computed_at"]
+            results.append(spark_rows(light, cols))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert_same_rows(results[0], results[1], "traffic light history")
