@@ -139,12 +139,13 @@ def near_duplicates(
     docs: DataFrame, *, shingle_words: int = 5, percent: int = 80
 ) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, n_shingles, component_id,
-    kept, text_hash.
+    kept, text_hash, component.
 
     Two documents are linked if their sets of distinct shingles have at least
     ``percent`` % of their union in common; ``component_id`` is the smallest doc_id
     reachable over links, itself included, and ``kept`` marks its row. text_hash is
-    ``xxhash64(text)``, which tells apart rows that share a doc_id.
+    ``xxhash64(text)``, which tells apart rows that share a doc_id, and component numbers
+    the components; it is null for texts without shingles.
 
     Null or blank texts have no shingles, are linked with nothing and keep their own
     doc_id. Repeated rows are linked like any equal texts and stay in the result. A
@@ -196,9 +197,12 @@ def near_duplicates(
         .groupBy("component")
         .agg(F.min("doc_id").alias("lowest"))
     )
-    named = components.join(lowest, "component").select("node", "lowest")
+    named = components.join(lowest, "component").select("node", "component", "lowest")
     by_set = nodes.join(named, "node", "left").select(
-        "high", "low", F.coalesce("lowest", "doc_id").alias("component_id")
+        "high",
+        "low",
+        F.coalesce("lowest", "doc_id").alias("component_id"),
+        F.coalesce("component", "node").alias("component"),
     )
     own = F.col("doc_id")
     found = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(own)
@@ -208,6 +212,7 @@ def near_duplicates(
         found.alias("component_id"),
         own.eqNullSafe(found).alias("kept"),
         "text_hash",
+        F.when(F.col("n_shingles") > 0, F.col("component")).alias("component"),
     )
 
 
@@ -275,4 +280,5 @@ def _unlinked_pairs(shared: DataFrame, components: DataFrame, percent: int) -> D
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Components of all documents over links of 80 % common four-word shingles."""
     docs = read_table(spark, tables_dir, "documents")
-    return near_duplicates(docs, shingle_words=4, percent=80)
+    found = near_duplicates(docs, shingle_words=4, percent=80)
+    return found.select("doc_id", "n_shingles", "component_id", "kept")
