@@ -173,16 +173,8 @@ def near_duplicates(
         "distinct-sets",
     )
     members = nodes.select("node", "n", F.explode("bands").alias("band"))
-    pivots = (
-        members.groupBy("band")
-        .agg(
-            F.min("node").alias("pivot"),
-            F.min_by("n", "node").alias("pivot_n"),
-            F.count("*").alias("size"),
-        )
-        .filter("size > 1")
-    )
-    shared = stored(members.join(pivots, "band"), "shared-bands")
+    sizes = members.groupBy("band").agg(F.count("*").alias("size")).filter("size > 1")
+    shared = _with_pivots(stored(members.join(sizes, "band"), "shared-bands"))
     near_sizes = _near_sizes("n", "pivot_n", percent)
     star = shared.filter((F.col("node") != F.col("pivot")) & near_sizes)
     star = star.select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
@@ -216,6 +208,21 @@ def near_duplicates(
     )
 
 
+def _with_pivots(shared: DataFrame) -> DataFrame:
+    """Each band's members with its pivot: the one that shares most bands with others.
+
+    Copies of one text are more like that text than like each other, and so the text
+    itself links them all where another copy would not.
+    """
+    met = shared.groupBy("node").agg(F.sum("size").alias("met"))
+    rank = F.struct(F.col("met"), -F.col("node"))
+    weighed = shared.join(met, "node")
+    pivots = weighed.groupBy("band").agg(
+        F.max_by("node", rank).alias("pivot"), F.max_by("n", rank).alias("pivot_n")
+    )
+    return stored(shared.join(pivots, "band"), "band-pivots")
+
+
 def _near_sizes(a: str, b: str, percent: int) -> Column:
     """Sets of more different sizes can't reach the similarity."""
     return F.least(a, b) * 100 >= F.greatest(a, b) * percent
