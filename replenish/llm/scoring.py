@@ -59,6 +59,8 @@ class Scorer:
     chance: np.ndarray
 
     def __call__(self, inputs: np.ndarray) -> np.ndarray:
+        if not len(self.weights):
+            return np.full(len(inputs), self.chance[0])
         return np.interp(self.expand(inputs) @ self.weights, self.at, self.chance)
 
 
@@ -121,7 +123,7 @@ def fit_scorer(rows: DataFrame, expand: Expand, *, ridge: float) -> Scorer:
     """
     sums = _sums(rows, expand)
     if not sums:
-        return Scorer(expand, np.zeros(1), np.zeros(1), np.full(1, 0.5))
+        return Scorer(expand, np.zeros(0), np.zeros(1), np.full(1, 0.5))
     whole = sum(sums.values())
     weights = _solve(whole, ridge)
     other = {half: _solve(whole - own, ridge) if len(sums) > 1 else weights for half, own in sums.items()}
@@ -154,7 +156,6 @@ def score_rows(rows: DataFrame, scorer: Scorer, keys: list[str]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             score = scorer(matrix(batch["inputs"])) if len(batch) else np.zeros(0)
-            score = np.broadcast_to(score, len(batch)).astype(float)
             yield pa.RecordBatch.from_arrays(
                 [*(batch[k] for k in keys), score], names=[*keys, "score"]
             )
