@@ -81,8 +81,11 @@ def at_most(a: ColumnOrName, b: ColumnOrName) -> Column:
 
 
 def read_number(c: ColumnOrName) -> Column:
-    """Parse a landed text as a double; unreadable text becomes null."""
-    return trim_ws(_col(c)).try_cast("double")
+    """Parse a landed text as a double. Only plain decimals such as ``12``,
+    ``-2.50`` or ``.5`` are numbers; any other text becomes null."""
+    text = trim_ws(_col(c))
+    plain = text.rlike(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$")
+    return F.when(plain, text.try_cast("double"))
 
 
 def leading_iso_date(c: ColumnOrName) -> Column:

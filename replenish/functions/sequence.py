@@ -6,10 +6,9 @@ all of it. These helpers compute the same result in three balanced steps:
 
 1. Range-partition the rows by ``(g, o)``, so each task holds one contiguous
    slice of the global order and a hot group is spread over many tasks. The
-   slices are cached from that one shuffle, so every later step sees the
-   same split; a lost cache block is rebuilt through the same shuffle and
-   lands in the same slice. The input is cached while the range bounds are
-   sampled, so it is computed once.
+   slices are written once, so every later step sees the same split, also
+   after an executor is lost. The input is written before the range bounds
+   are sampled, so it is computed once.
 2. Inside each slice, a window over ``(g, slice)`` gives the local running sum.
 3. The per ``(g, slice)`` totals (at most one row per group and slice) give
    each slice the sum of the slices before it; a join adds that offset back.
@@ -22,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from replenish.runtime import stored
+
 _VALUE = "__seq_value"
 _SLICE = "__seq_slice"
 _LOCAL = "__seq_local"
@@ -49,16 +50,11 @@ def running_sum(
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     group = list(partition_by)
     range_keys = [F.col(c).asc_nulls_first() for c in group] + list(order_by)
-    source = df.withColumn(_VALUE, value).persist()
-    try:
-        sliced = (
-            source.repartitionByRange(n, *range_keys)
-            .withColumn(_SLICE, F.spark_partition_id())
-            .persist()
-        )
-        sliced.count()
-    finally:
-        source.unpersist()
+    source = stored(df.withColumn(_VALUE, value), "sequence-input")
+    sliced = stored(
+        source.repartitionByRange(n, *range_keys).withColumn(_SLICE, F.spark_partition_id()),
+        "sequence-slices",
+    )
     local_w = (
         Window.partitionBy(*group, _SLICE)
         .orderBy(*order_by)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from replenish.config import (
@@ -16,6 +16,7 @@ from replenish.config import (
 from replenish.functions import key, read_number, trim_ws, truncate_to_long, utc_date
 
 SALE, RETURN, IGNORED = "sale", "return", "ignored"
+DOCUMENT_KEY = ("account", "document_id")
 
 SALES_COLUMNS = [
     "date",
@@ -74,8 +75,11 @@ def _items(headers: DataFrame, details: DataFrame, doc_class: str) -> DataFrame:
         F.col("origin").alias("detail_origin"),
         "items",
     )
-    return h.join(d, ["account", "document_id"], "inner").select(
-        "*", F.posexplode("items").alias("item_position", "item")
+    return h.join(d, _same_keys(h, d, DOCUMENT_KEY), "inner").select(
+        *(h[c] for c in h.columns),
+        "detail_doc_type",
+        "detail_origin",
+        F.posexplode("items").alias("item_position", "item"),
     )
 
 
@@ -165,10 +169,9 @@ def landing_rejects(headers: DataFrame, details: DataFrame) -> DataFrame:
     docs = headers.select(
         "account", "document_id", "date", document_class().alias("doc_class")
     ).filter(F.col("doc_class").isin(SALE, RETURN))
-    with_body = docs.join(
-        details.select("account", "document_id", "items"),
-        ["account", "document_id"],
-        "left",
+    bodies = details.select("account", "document_id", "items")
+    with_body = docs.join(bodies, _same_keys(docs, bodies, DOCUMENT_KEY), "left").select(
+        *(docs[c] for c in docs.columns), "items"
     )
     doc_level = with_body.select(
         "account",
@@ -348,7 +351,7 @@ def orphan_skus(batch: DataFrame, products: DataFrame, as_of) -> DataFrame:
     )
 
 
-def new_documents(batch: DataFrame, stored: DataFrame, keys=("account", "document_id")) -> DataFrame:
+def new_documents(batch: DataFrame, stored: DataFrame, keys=DOCUMENT_KEY) -> DataFrame:
     """Batch rows whose document is not stored yet.
 
     The stored table is the large side, so it is never shuffled whole: only
@@ -358,8 +361,14 @@ def new_documents(batch: DataFrame, stored: DataFrame, keys=("account", "documen
     Only the stored keys that match meet the batch in the anti join.
     """
     keys = list(keys)
-    batch_keys = batch.select(*keys).distinct().persist()
-    small = batch_keys.count() <= BROADCAST_MAX_ROWS
+    batch_keys = batch.select(*keys).distinct()
+    small = batch_keys.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS
     probe = F.broadcast(batch_keys) if small else batch_keys
-    present = stored.select(*keys).join(probe, keys, "left_semi")
-    return batch.join(present, keys, "left_anti")
+    known = stored.select(*keys)
+    present = known.join(probe, _same_keys(known, probe, keys), "left_semi")
+    return batch.join(present, _same_keys(batch, present, keys), "left_anti")
+
+
+def _same_keys(one: DataFrame, other: DataFrame, keys) -> list[Column]:
+    """Equal keys; a missing key is a value like any other."""
+    return [one[k].eqNullSafe(other[k]) for k in keys]

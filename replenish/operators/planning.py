@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from replenish import config as C
@@ -69,8 +69,8 @@ def supplier_terms_by_product(product_sources: DataFrame, supplier_terms: DataFr
     with the supplier's name, lead time and safety days.
 
     Supplier ids match on the text before the first dot (``'12.0'`` is
-    ``'12'``). The terms table has one row per supplier and is small, so the
-    planner broadcasts it.
+    ``'12'``; where both have terms, the shorter id's count). The terms table
+    has one row per supplier and is small, so the planner broadcasts it.
     """
     sources = product_sources.select(
         key("sku").alias("sku"),
@@ -78,15 +78,21 @@ def supplier_terms_by_product(product_sources: DataFrame, supplier_terms: DataFr
         "planning_state",
         supplier_id_key("supplier_id").alias("supplier_key"),
     )
-    terms = supplier_terms.select(
-        supplier_id_key("supplier_id").alias("supplier_key"),
-        "supplier_name",
-        "lead_time_days",
-        "safety_days",
+    fields = ("supplier_name", "lead_time_days", "safety_days")
+    terms = (
+        supplier_terms.groupBy(supplier_id_key("supplier_id").alias("supplier_key"))
+        .agg(F.min_by(F.struct(*fields), F.struct("supplier_id", *fields)).alias("first"))
+        .select("supplier_key", *(f"first.{c}" for c in fields))
     )
     return sources.join(terms, "supplier_key", "left").drop("supplier_key")
 
 
+def planned_supplier() -> Column:
+    """The supplier a product is planned with."""
+    blank = F.when(is_blank("supplier"), F.lit(C.NO_SUPPLIER))
+    return blank.otherwise(trim_ws("supplier"))
+
+
 def planning_base(
     products: DataFrame,
     demand: DataFrame,
@@ -109,9 +115,7 @@ def planning_base(
         (F.col("state") == F.lit(C.ACTIVE_STATE)) & (F.col("kind") == F.lit(C.PRODUCT_KIND))
     ).select(
         as_of.alias("as_of"),
-        F.when(is_blank("supplier"), F.lit(C.NO_SUPPLIER))
-        .otherwise(trim_ws("supplier"))
-        .alias("supplier"),
+        planned_supplier().alias("supplier"),
         key("sku").alias("sku"),
         "product_name",
         "category",
@@ -147,7 +151,7 @@ def planning_base(
 
 
 def planned_terms(products: DataFrame, product_sources: DataFrame, supplier_terms: DataFrame, days) -> DataFrame:
-    """Per business day and active product: its lead time and safety days.
+    """Per business day and active product: supplier, lead time, safety days.
 
     The horizon factor needs only these, so it reads this narrow table
     rather than the whole planning base with its demand and stock joins.
@@ -156,7 +160,7 @@ def planned_terms(products: DataFrame, product_sources: DataFrame, supplier_term
     as_of = day_list[0] if len(day_list) == 1 else F.explode(F.array(*day_list))
     active = products.filter(
         (F.col("state") == F.lit(C.ACTIVE_STATE)) & (F.col("kind") == F.lit(C.PRODUCT_KIND))
-    ).select(as_of.alias("as_of"), key("sku").alias("sku"))
+    ).select(as_of.alias("as_of"), planned_supplier().alias("supplier"), key("sku").alias("sku"))
     terms = supplier_terms_by_product(product_sources, supplier_terms).select(
         "sku", "lead_time_days", "safety_days"
     )

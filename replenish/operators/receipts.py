@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from replenish import config as C
+from replenish.config import TOLERANCE
 from replenish.functions import key, running_sum, trim_ws, truncate_to_long
 from replenish.operators.reports import open_order_ids
 
@@ -23,7 +24,7 @@ def net_stock_rises(delta: DataFrame, returns: DataFrame, returns_day) -> DataFr
         "returned", F.coalesce(F.col("returned"), F.lit(0.0))
     )
     return out.withColumn("net_rise", F.col("gross_rise") - F.col("returned")).filter(
-        F.col("net_rise") > 0
+        F.col("net_rise") > TOLERANCE
     )
 
 
@@ -106,7 +107,7 @@ def match_receipts(
     if any_invoice:
         lines = delivering_supplier_lines(open_lines, invoices)
         oldest = lines.groupBy("sku").agg(
-            F.min_by("ordered", F.struct("ordered_on", "order_id")).alias("units")
+            F.min_by("ordered", F.struct("ordered_on", "order_id", "ordered")).alias("units")
         )
         return lines.join(oldest, "sku", "inner").select(
             *cols, F.col("units").cast("double").alias("units")

@@ -58,9 +58,9 @@ def purchase_catalog_json(plan: DataFrame, supplier: str | None = C.ALL_SUPPLIER
     return numbered.select("position", "supplier", "sku", payload.alias("json"))
 
 
-def supplier_sku_counts(plan: DataFrame) -> DataFrame:
-    """Plan rows per supplier, for the supplier picker."""
-    return plan.groupBy("supplier").agg(F.count(F.lit(1)).alias("skus"))
+def supplier_sku_counts(active: DataFrame) -> DataFrame:
+    """Planned products per supplier, for the supplier picker."""
+    return active.groupBy("supplier").agg(F.count(F.lit(1)).alias("skus"))
 
 
 def supplier_order_proposals(plan: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from replenish.config import LIST_SEPARATOR
+from replenish.config import LIST_SEPARATOR, TOLERANCE
 from replenish.functions import key, round_to_long
 
 
@@ -106,7 +106,8 @@ def previous_snapshot_day(stock_levels: DataFrame, day):
 
 def stock_delta(stock_levels: DataFrame, today, yesterday) -> DataFrame:
     """Per SKU, available today minus yesterday summed over all warehouses
-    (a move between warehouses nets out); only rises.
+    (a move between warehouses nets out); only rises, and no differences
+    that the summing of fractions alone makes.
 
     Both days are read in one scan and summed per side in a single
     aggregation, so no join is needed and each side counts once.
@@ -120,7 +121,7 @@ def stock_delta(stock_levels: DataFrame, today, yesterday) -> DataFrame:
         F.coalesce(F.sum(F.when(~is_today, F.col("available"))), F.lit(0.0)).alias("stock_yesterday"),
     )
     return out.withColumn("gross_rise", F.col("stock_today") - F.col("stock_yesterday")).filter(
-        F.col("gross_rise") > 0
+        F.col("gross_rise") > TOLERANCE
     )
 
 
@@ -172,7 +173,7 @@ def stock_rise_history(stock_levels: DataFrame, pairs: DataFrame | None = None)
         F.coalesce(F.sum("p"), F.lit(0.0)).alias("stock_previous"),
     )
     return out.withColumn("gross_rise", F.col("stock_today") - F.col("stock_previous")).filter(
-        F.col("gross_rise") > 0
+        F.col("gross_rise") > TOLERANCE
     )
 
 

@@ -338,7 +338,10 @@ def supplier_order_proposals(spark: SparkSession, tables_dir: str, as_of=None) -
 
 def supplier_sku_counts(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Plan rows per supplier."""
-    return reports.supplier_sku_counts(purchase_plan(spark, tables_dir, as_of))
+    chain = _chain(spark, tables_dir, as_of)
+    return reports.supplier_sku_counts(
+        planning.planned_terms(chain.t.products, chain.t.product_sources, chain.t.supplier_terms, chain.days)
+    )
 
 
 def purchase_catalog(

@@ -31,7 +31,8 @@ class ReceiptChain:
     invoice, any changed line) and then writes three tables, so the small
     intermediate results it keeps coming back to (rises, new invoices, open
     lines and their updates, at most one row per open line or rising SKU)
-    are cached instead of being recomputed from the scans each time.
+    are cached while ``caching`` is on, which only a run that writes its
+    results and then calls ``release`` switches on.
     """
 
     def __init__(
@@ -50,6 +51,13 @@ class ReceiptChain:
         self.ledger = invoice_ledger if invoice_ledger is not None else t.invoice_ledger
         self.exports = purchase_exports if purchase_exports is not None else t.purchase_exports
         self._returns = returns
+        self.caching = False
+        self._cached: list[DataFrame] = []
+
+    def _kept(self, df: DataFrame) -> DataFrame:
+        if self.caching:
+            self._cached.append(df.persist())
+        return df
 
     @property
     def as_of(self) -> dt.date:
@@ -71,9 +79,9 @@ class ReceiptChain:
 
     @cached_property
     def rises(self) -> DataFrame:
-        return R.net_stock_rises(
-            self.delta, self.returns, self.as_of - dt.timedelta(days=1)
-        ).persist()
+        return self._kept(
+            R.net_stock_rises(self.delta, self.returns, self.as_of - dt.timedelta(days=1))
+        )
 
     @cached_property
     def latest_export(self) -> DataFrame:
@@ -90,11 +98,11 @@ class ReceiptChain:
 
     @cached_property
     def new_invoices(self) -> DataFrame:
-        return R.unprocessed_invoices(self.invoices, self.ledger).persist()
+        return self._kept(R.unprocessed_invoices(self.invoices, self.ledger))
 
     @cached_property
     def open_lines(self) -> DataFrame:
-        return R.open_order_lines(self.orders, self.lines).persist()
+        return self._kept(R.open_order_lines(self.orders, self.lines))
 
     @cached_property
     def delivering_lines(self) -> DataFrame:
@@ -120,7 +128,7 @@ class ReceiptChain:
 
     @cached_property
     def applied(self) -> DataFrame:
-        return R.apply_receipts_each(self.matches).persist()
+        return self._kept(R.apply_receipts_each(self.matches))
 
     @cached_property
     def applied_fifo(self) -> DataFrame:
@@ -128,7 +136,7 @@ class ReceiptChain:
 
     @cached_property
     def settled(self) -> DataFrame:
-        return R.settle_orders(self.lines, self.applied).persist()
+        return self._kept(R.settle_orders(self.lines, self.applied))
 
     @cached_property
     def any_changed(self) -> bool:
@@ -146,10 +154,9 @@ class ReceiptChain:
         )
 
     def release(self) -> None:
-        """Drop the cached intermediate results once the new state is written."""
-        for name in ("rises", "new_invoices", "open_lines", "applied", "settled"):
-            if name in self.__dict__:
-                self.__dict__[name].unpersist()
+        """Drop the cached intermediate results."""
+        while self._cached:
+            self._cached.pop().unpersist()
 
     def new_state(self) -> dict[str, DataFrame]:
         orders, lines = R.apply_settlement(self.orders, self.lines, self.settled)
@@ -240,11 +247,13 @@ def run_detection(chain: ReceiptChain, run_dir: str) -> dict[str, DataFrame]:
     submitted together first.
     """
     facts = (lambda: chain.any_rise, lambda: chain.any_invoice, lambda: chain.file_id)
-    with ThreadPoolExecutor(max_workers=len(facts)) as pool:
-        list(pool.map(lambda fact: fact(), facts))
-    state = write_state(chain.new_state(), run_dir)
-    chain.release()
-    return state
+    chain.caching = True
+    try:
+        with ThreadPoolExecutor(max_workers=len(facts)) as pool:
+            list(pool.map(lambda fact: fact(), facts))
+        return write_state(chain.new_state(), run_dir)
+    finally:
+        chain.release()
 
 
 def detect_receipts(
@@ -307,4 +316,8 @@ def receipt_replay_week(spark: SparkSession, tables_dir: str, out_dir: str | Non
             F.lit(day).cast("date").alias("as_of"), "*"
         )
         out = rows if out is None else out.unionByName(rows)
+    if out is None:  # a single stored day has no day before it
+        out = lines_with_state(base.tables.purchase_orders, base.tables.order_lines).select(
+            F.lit(None).cast("date").alias("as_of"), "*"
+        ).limit(0)
     return out

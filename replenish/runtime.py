@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class MissingCheckpointDir(RuntimeError):
@@ -51,3 +51,15 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, never-used folder for one run of ``job``."""
     return f"{work_root(spark)}/runs/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a fresh folder and read it back.
+
+    Later steps see the same rows however often they come back to them, a lost
+    executor costs only its own tasks, and the next call computes anew, unlike
+    with a cached plan, which Spark would go on using after the tables changed.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -24,7 +24,9 @@ def read_if_exists(spark: SparkSession, path: str, name: str | None = None) -> D
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
     try:
         return reader.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
