@@ -29,7 +29,7 @@ SPLIT_PATTERN = (
 )
 
 #: Encodings that a Python worker remembers; when full, it starts anew.
-REMEMBERED = 600_000
+REMEMBERED = 300_000
 
 #: One query contracts so many pairs of a part at most; longer parts take several.
 STEPS = 64
@@ -97,7 +97,7 @@ class Codec:
         import duckdb
         import regex
 
-        self.database = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self.database = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
         self.ranks = {token: rank for rank, token in enumerate(tokens)}
         merges = [
             (self.ranks[token[:i]], self.ranks[token[i:]], rank)
