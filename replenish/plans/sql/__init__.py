@@ -267,8 +267,8 @@ sale_lines AS (
          ELSE coalesce(h.origin, '') END AS origin,
     trim(i.item.code) AS sku, coalesce(i.item.name, '') AS product_name,
     coalesce(TRY_CAST(trim(i.item.quantity) AS DOUBLE), 0) AS quantity, CAST(i.pos AS BIGINT) AS item_position
-  FROM headers h JOIN classified_docs c USING (account, document_id)
-  JOIN items i USING (account, document_id)
+  FROM headers h JOIN classified_docs c ON c.account = h.account AND c.document_id IS NOT DISTINCT FROM h.document_id
+  JOIN items i ON i.account = h.account AND i.document_id IS NOT DISTINCT FROM h.document_id
   WHERE c.doc_class = 'sale'),
 sales_lines AS (
   SELECT date, account, document_id, number, doc_type, coalesce(upper(doc_type) = 'COT', false) AS is_quote,
@@ -280,12 +280,12 @@ deduped_lines AS (
     FROM sales_lines) WHERE rn = 1),
 sales_batch AS (
   SELECT * FROM deduped_lines d
-  WHERE NOT EXISTS (SELECT 1 FROM raw_sales r WHERE r.account = d.account AND r.document_id = d.document_id)),
+  WHERE NOT EXISTS (SELECT 1 FROM raw_sales r WHERE r.account = d.account AND r.document_id IS NOT DISTINCT FROM d.document_id)),
 return_lines AS (
   SELECT h.date, h.account, h.document_id, {_key('h.doc_type')} AS doc_type, trim(i.item.code) AS sku,
          abs(coalesce(TRY_CAST(trim(i.item.quantity) AS DOUBLE), 0)) AS quantity
-  FROM headers h JOIN classified_docs c USING (account, document_id)
-  JOIN items i USING (account, document_id)
+  FROM headers h JOIN classified_docs c ON c.account = h.account AND c.document_id IS NOT DISTINCT FROM h.document_id
+  JOIN items i ON i.account = h.account AND i.document_id IS NOT DISTINCT FROM h.document_id
   WHERE c.doc_class = 'return' AND trim(i.item.code) <> ''
     AND coalesce(TRY_CAST(trim(i.item.quantity) AS DOUBLE), 0) <> 0)"""
 
