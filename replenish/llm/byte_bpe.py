@@ -173,9 +173,11 @@ def _codec(tokens: tuple[bytes, ...]) -> Codec:
     return Codec(list(tokens))
 
 
-def encode(docs: DataFrame, ranks_file: str) -> DataFrame:
+def encode(docs: DataFrame, ranks_file: str, *, round_trip: bool = False) -> DataFrame:
     """(doc_id, ids) of every row of ``docs`` (doc_id, text), without special tokens.
 
+    With ``round_trip`` the ids are decoded again at once, into a column ``decoded``.
+
     A null or empty text has no ids. Repeated rows and null doc_ids are kept, other
     columns are ignored, and an empty table gives an empty result. The time for a run
     of characters without any split grows with the square of its length.
@@ -185,18 +187,20 @@ def encode(docs: DataFrame, ranks_file: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(tokens)
         for batch in batches:
-            for first, end in text_slices(batch["text"], 4 << 20):
+            for first, end in text_slices(batch["text"]):
                 part = batch.slice(first, end - first)
                 ids = codec.encode([t or "" for t in part["text"].to_pylist()])
                 bounds = np.cumsum([0, *map(len, ids)]).astype(np.int32)
                 values = np.concatenate(ids).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.ListArray.from_arrays(bounds, values)],
-                    names=["doc_id", "ids"],
-                )
+                columns = {"doc_id": part["doc_id"], "ids": pa.ListArray.from_arrays(bounds, values)}
+                if round_trip:
+                    decoded = codec.decode(values, np.diff(bounds))
+                    columns["decoded"] = pa.array(decoded, pa.binary())
+                yield pa.RecordBatch.from_pydict(columns)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, ids array<int>")
+    added = ", decoded binary" if round_trip else ""
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, ids array<int>{added}")
 
 
 def decode(encoded: DataFrame, ranks_file: str) -> DataFrame:
@@ -210,7 +214,7 @@ def decode(encoded: DataFrame, ranks_file: str) -> DataFrame:
         codec = _codec(tokens)
         for batch in batches:
             sizes = np.asarray(batch["ids"].value_lengths().fill_null(0), np.int64)
-            held = np.cumsum(sizes) // 1_000_000
+            held = np.cumsum(sizes) // 300_000
             edges = np.flatnonzero(np.diff(held, prepend=-1, append=-1))
             for first, end in zip(edges[:-1], edges[1:], strict=True):
                 part = batch.slice(first, end - first)
@@ -235,7 +239,7 @@ def encoded_documents(
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     ranks = os.path.join(folder, "byte_bpe_multi_50k.tiktoken")
     docs = read_table(spark, tables_dir, "documents")
-    return decode(encode(docs, ranks), ranks).select(
+    return encode(docs, ranks, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),

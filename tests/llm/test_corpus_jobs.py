@@ -129,6 +129,8 @@ def test_byte_bpe_equals_the_tokenizer_library(odd, none):
     found = byte_bpe.decode(byte_bpe.encode(odd, path), path).collect()
     expected = sorted((i or 0, library.encode_ordinary(t or ""), (t or "").encode()) for i, t in ODD)
     assert sorted((r["doc_id"] or 0, r["ids"], bytes(r["decoded"])) for r in found) == expected
+    at_once = byte_bpe.encode(odd, path, round_trip=True).collect()
+    assert sorted((r["doc_id"] or 0, r["ids"], bytes(r["decoded"])) for r in at_once) == expected
     assert byte_bpe.encode(none, path).count() == 0
 
 
