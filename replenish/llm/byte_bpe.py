@@ -29,7 +29,7 @@ SPLIT_PATTERN = (
 )
 
 #: Encodings that a Python worker remembers; when full, it starts anew.
-REMEMBERED = 300_000
+REMEMBERED = 900_000
 
 #: One query contracts so many pairs of a part at most; longer parts take several.
 STEPS = 64
@@ -187,7 +187,7 @@ def encode(docs: DataFrame, ranks_file: str, *, round_trip: bool = False) -> Dat
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(tokens)
         for batch in batches:
-            for first, end in text_slices(batch["text"]):
+            for first, end in text_slices(batch["text"], 2 << 20):
                 part = batch.slice(first, end - first)
                 ids = codec.encode([t or "" for t in part["text"].to_pylist()])
                 bounds = np.cumsum([0, *map(len, ids)]).astype(np.int32)
