@@ -15,7 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replenish.llm.scoring import fit_scorer, held_out, score_rows, with_folds
@@ -133,14 +133,12 @@ class Lexicon:
 
 def _counted_words(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """(word, toxic, clean): in how many different texts of a bounded sample."""
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"))
-    sample = (
-        with_folds(labels, "toxic")
-        .select("doc_id", (F.col("label") >= 0.5).alias("toxic"))
-        .withColumn("place", F.row_number().over(order))
-        .filter(F.col("place") <= LEXICON_DOCUMENTS)
-        .drop("place")
+    marked = with_folds(labels, "toxic").select("doc_id", (F.col("label") >= 0.5).alias("toxic"))
+    toxic, clean = (
+        marked.filter(kind).orderBy(F.xxhash64("doc_id")).limit(LEXICON_DOCUMENTS)
+        for kind in (F.col("toxic"), ~F.col("toxic"))
     )
+    sample = toxic.union(clean)
     # at most LEXICON_DOCUMENTS rows of each kind
     texts = docs.join(F.broadcast(sample), "doc_id").select("text", "toxic")
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))
