@@ -96,9 +96,9 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     Repeated rows have the same follower. Only ids and hashes are sorted: by ranges,
     whose first entries then close the gaps between them.
     """
-    texts = docs.select(
-        "doc_id", F.coalesce("text", F.lit("")).alias("text")
-    ).withColumn("hash", F.xxhash64("text"))
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn(
+        "hash", F.xxhash64("text")
+    )
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = stored(
         texts.select("doc_id", "hash")
@@ -122,21 +122,23 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     follows = (
         keys.withColumn("next", F.lead("key").over(within))
         .join(firsts, "slice")
-        .select("key", F.coalesce("next", "after").alias("next"))
         .select(
-            F.col("key.doc_id").alias("own_id"),
-            F.col("key.hash").alias("own_hash"),
-            F.col("next.doc_id").alias("next_id"),
-            F.col("next.hash").alias("next_hash"),
+            _written(F.col("key")).alias("own"),
+            _written(F.coalesce("next", "after")).alias("following"),
         )
     )
-    other = texts.select(
-        F.col("doc_id").alias("other_id"), F.col("hash").alias("other_hash"), F.col("text").alias("next_text")
-    ).dropDuplicates(["other_id", "other_hash"])
-    own = F.col("doc_id").eqNullSafe(F.col("own_id")) & (F.col("hash") == F.col("own_hash"))
-    after = F.col("next_id").eqNullSafe(F.col("other_id")) & (F.col("next_hash") == F.col("other_hash"))
-    followed = follows.join(other, after).select("own_id", "own_hash", "next_text")
-    return texts.join(followed, own).select("doc_id", "text", "next_text")
+    # both sides of the pairs read the texts from one exchange
+    dealt = texts.select(_written(F.struct("doc_id", "hash")).alias("own"), "doc_id", "text")
+    dealt = dealt.repartition(parts, "own")
+    other = dealt.dropDuplicates(["own"]).select(
+        F.col("own").alias("following"), F.col("text").alias("next_text")
+    )
+    return dealt.join(follows, "own").join(other, "following").select("doc_id", "text", "next_text")
+
+
+def _written(key: Column) -> Column:
+    """An id and a hash as one text; a null id is a value like any other."""
+    return F.concat_ws(":", F.coalesce(key["doc_id"].cast("string"), F.lit("null")), key["hash"])
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
