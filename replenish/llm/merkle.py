@@ -123,12 +123,13 @@ def with_next_text(docs: DataFrame) -> DataFrame:
         keys.withColumn("next", F.lead("key").over(within))
         .join(firsts, "slice")
         .select(
+            F.col("key.doc_id").alias("doc_id"),
             _written(F.col("key")).alias("own"),
             _written(F.coalesce("next", "after")).alias("following"),
         )
     )
     # both sides of the pairs read the texts from one exchange
-    dealt = texts.select(_written(F.struct("doc_id", "hash")).alias("own"), "doc_id", "text")
+    dealt = texts.select(_written(F.struct("doc_id", "hash")).alias("own"), "text")
     dealt = dealt.repartition(parts, "own")
     other = dealt.dropDuplicates(["own"]).select(
         F.col("own").alias("following"), F.col("text").alias("next_text")
