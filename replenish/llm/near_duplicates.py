@@ -10,6 +10,11 @@ no later place can lower one, so long documents need only a few places per shing
 Documents with equal shingle sets are joined first. Of the others, those that share
 a band of their signatures are candidates; a link counts only if the full shingle
 sets confirm it. The linked documents form components.
+
+Each member of a band is compared with the band's pivot first. That links most copies,
+and it also orders the members' shingles: those that the pivot lacks come first. Two
+members that are similar enough have one of their first shingles in common, so the
+members of a large family that all differ in their own ways never meet in pairs.
 """
 
 from __future__ import annotations
@@ -18,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replenish.llm.components import connected_components
@@ -114,27 +119,65 @@ def _set_writer(width: int):
     return write
 
 
+def _set_pairs(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Of each pair: the set of b, the set of a, and which of a's shingles b has."""
+    last, one = None, None
+    for i in range(len(batch)):
+        raw = batch["shingles_b"][i].as_buffer()
+        if last is None or not raw.equals(last):
+            last, one = raw, np.frombuffer(raw, np.uint64)
+        other = np.frombuffer(batch["shingles_a"][i].as_buffer(), np.uint64)
+        at = np.searchsorted(one, other)
+        yield one, other, one[np.minimum(at, len(one) - 1)] == other
+
+
+def _similar(one: np.ndarray, other: np.ndarray, shared: np.ndarray, percent: int) -> bool:
+    common = np.count_nonzero(shared)
+    return 100 * common >= percent * (len(one) + len(other) - common)
+
+
 def _confirmer(percent: int):
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = np.zeros(len(batch), bool)
-            last, one = None, None
-            for i in range(len(batch)):
-                raw = batch["shingles_b"][i].as_buffer()
-                if last is None or not raw.equals(last):
-                    last, one = raw, np.frombuffer(raw, np.uint64)
-                other = np.frombuffer(batch["shingles_a"][i].as_buffer(), np.uint64)
-                at = np.searchsorted(one, other)
-                common = np.count_nonzero(one[np.minimum(at, len(one) - 1)] == other)
-                keep[i] = 100 * common >= percent * (len(one) + len(other) - common)
+            keep = pa.array([_similar(*sets, percent) for sets in _set_pairs(batch)], pa.bool_())
             yield pa.RecordBatch.from_arrays(
-                [batch["a"].filter(pa.array(keep)), batch["b"].filter(pa.array(keep))],
-                names=["a", "b"],
+                [batch["a"].filter(keep), batch["b"].filter(keep)], names=["a", "b"]
             )
 
     return confirm
 
 
+def _pivot_comparer(percent: int):
+    """Is a linked with its pivot b, and which are a's first shingles: in the order
+    of those that the pivot lacks and then the others, as many as may come before the
+    first common one of a similar set, and that one."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            linked, sizes, firsts = [], [], []
+            for one, other, shared in _set_pairs(batch):
+                linked.append(_similar(one, other, shared, percent))
+                sizes.append(len(other))
+                most = len(other) - -(-percent * len(other) // 100) + 1
+                own = other[~shared][:most]
+                firsts.append(np.concatenate([own, other[shared][: most - len(own)]]))
+            bounds = np.zeros(len(batch) + 1, np.int32)
+            np.cumsum([len(f) for f in firsts], out=bounds[1:])
+            values = np.concatenate(firsts) if firsts else np.zeros(0, np.uint64)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch["a"],
+                    batch["b"],
+                    pa.array(linked, pa.bool_()),
+                    pa.array(sizes, pa.int64()),
+                    pa.ListArray.from_arrays(bounds, values.view(np.int64)),
+                ],
+                names=["a", "b", "linked", "n", "firsts"],
+            )
+
+    return compare
+
+
 def near_duplicates(
     docs: DataFrame, *, shingle_words: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -172,17 +215,22 @@ def near_duplicates(
         .withColumn("node", F.monotonically_increasing_id()),
         "distinct-sets",
     )
-    members = nodes.select("node", "n", F.explode("bands").alias("band"))
+    members = nodes.select("node", F.explode("bands").alias("band"))
     sizes = members.groupBy("band").agg(F.count("*").alias("size")).filter("size > 1")
     shared = _with_pivots(stored(members.join(sizes, "band"), "shared-bands"))
-    near_sizes = _near_sizes("n", "pivot_n", percent)
-    star = shared.filter((F.col("node") != F.col("pivot")) & near_sizes)
-    star = star.select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
+    star = shared.filter("node != pivot").selectExpr("node a", "pivot b").distinct()
     sets = _candidate_sets(texts, nodes, shared, shingle_words)
-    links = stored(_confirmed(star, sets, percent), "links")
-    rest = _unlinked_pairs(shared, connected_components(links), percent)
-    links = links.union(_confirmed(rest, sets, percent))
-    components = connected_components(links)
+    compared = stored(
+        _with_sets(star, sets).mapInArrow(
+            _pivot_comparer(percent),
+            "a long, b long, linked boolean, n long, firsts array<long>",
+        ),
+        "pivot-links",
+    )
+    links = compared.filter("linked").select("a", "b")
+    rest = _unlinked_pairs(compared, connected_components(links), percent)
+    confirmed = _with_sets(rest, sets).mapInArrow(_confirmer(percent), "a long, b long")
+    components = connected_components(links.union(confirmed))
 
     lowest = (
         components.join(nodes.select("node", "doc_id"), "node")
@@ -217,17 +265,10 @@ def _with_pivots(shared: DataFrame) -> DataFrame:
     met = shared.groupBy("node").agg(F.sum("size").alias("met"))
     rank = F.struct(F.col("met"), -F.col("node"))
     weighed = shared.join(met, "node")
-    pivots = weighed.groupBy("band").agg(
-        F.max_by("node", rank).alias("pivot"), F.max_by("n", rank).alias("pivot_n")
-    )
+    pivots = weighed.groupBy("band").agg(F.max_by("node", rank).alias("pivot"))
     return stored(shared.join(pivots, "band"), "band-pivots")
 
 
-def _near_sizes(a: str, b: str, percent: int) -> Column:
-    """Sets of more different sizes can't reach the similarity."""
-    return F.least(a, b) * 100 >= F.greatest(a, b) * percent
-
-
 def _candidate_sets(
     texts: DataFrame, nodes: DataFrame, shared: DataFrame, width: int
 ) -> DataFrame:
@@ -244,42 +285,42 @@ def _candidate_sets(
     )
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough."""
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) with the full sets of both."""
     one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("shingles_a"))
     other = sets.select(F.col("node").alias("b"), F.col("shingles").alias("shingles_b"))
-    return (
-        pairs.join(one, "a")
-        .join(other, "b")
-        .select("a", "b", "shingles_a", "shingles_b")
-        .mapInArrow(_confirmer(percent), "a long, b long")
-    )
+    found = pairs.join(one, "a").join(other, "b")
+    return found.select("a", "b", "shingles_a", "shingles_b")
 
 
-def _unlinked_pairs(shared: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share a band but are not yet in one component.
+def _unlinked_pairs(compared: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """Pairs with a common pivot that may be similar but are not yet in one component.
 
-    Members in the component of their band's pivot need no test among themselves,
-    so a large group of copies gives a few pairs and not all of its pairs.
+    Members in their pivot's component need no test among themselves. Of the others,
+    two can only be similar if they have one of their first shingles in common, with
+    enough shingles after it in both sets.
     """
-    of = shared.join(components, "node", "left").withColumn(
-        "component", F.coalesce("component", "node")
-    )
-    roots = components.select(
-        F.col("node").alias("pivot"), F.col("component").alias("pivot_component")
+    names = components.select(F.col("node").alias("b"), F.col("component").alias("of_pivot"))
+    members = (
+        compared.join(components.withColumnRenamed("node", "a"), "a", "left")
+        .join(names, "b", "left")
+        .withColumn("component", F.coalesce("component", "a"))
+        .withColumn("away", F.col("component") != F.coalesce("of_pivot", "b"))
     )
-    of = of.join(roots, "pivot", "left").withColumn(
-        "away", F.col("component") != F.coalesce("pivot_component", "pivot")
+    members = stored(members.select("a", "b", "n", "firsts", "component", "away"), "members")
+    open_pivots = members.filter("away").select("b").distinct()
+    firsts = members.join(open_pivots, "b").select(
+        "a", "b", "n", "component", "away", F.posexplode("firsts").alias("place", "shingle")
     )
-    of = stored(of.select("band", "node", "n", "component", "away", "pivot"), "band-members")
-    one, other = of.filter("away").alias("one"), of.alias("other")
-    distinct_sides = ~F.col("other.away") | (F.col("one.node") > F.col("other.node"))
+    firsts = firsts.withColumn("rest", F.col("n") - F.col("place")).drop("place")
+    one, other = firsts.filter("away").alias("one"), firsts.alias("other")
+    most_common = F.least("one.rest", "other.rest")
     return (
-        one.join(other, "band")
+        one.join(other, ["b", "shingle"])
         .filter(F.col("one.component") != F.col("other.component"))
-        .filter(distinct_sides & (F.col("other.node") != F.col("other.pivot")))
-        .filter(_near_sizes("one.n", "other.n", percent))
-        .select(F.col("one.node").alias("a"), F.col("other.node").alias("b"))
+        .filter(~F.col("other.away") | (F.col("one.a") > F.col("other.a")))
+        .filter(most_common * (100 + percent) >= (F.col("one.n") + F.col("other.n")) * percent)
+        .select(F.col("one.a").alias("a"), F.col("other.a").alias("b"))
         .distinct()
     )
 

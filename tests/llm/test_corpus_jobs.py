@@ -39,11 +39,12 @@ def none(odd):
 def test_near_duplicates_equal_brute_force(spark):
     draw = random.Random(3)
     texts = []
-    for _ in range(25):
-        base = [f"w{draw.randrange(400)}" for _ in range(draw.randrange(3, 90))]
-        for _ in range(draw.randrange(1, 6)):
-            copy = base.copy()
-            for _ in range(draw.randrange(4)):
+    families = [(draw.randrange(3, 90), draw.randrange(1, 6), 4) for _ in range(25)]
+    for words, copies, edits in [*families, (120, 60, 8)]:
+        base = [f"w{draw.randrange(400)}" for _ in range(words)]
+        for _ in range(copies):
+            copy = base[draw.randrange(1 + words // 20) :]
+            for _ in range(draw.randrange(edits)):
                 copy[draw.randrange(len(copy))] = f"v{draw.randrange(400)}"
             texts.append(" ".join(copy))
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
