@@ -92,6 +92,14 @@ SCHEMAS: dict[str, T.StructType] = {
         ("sku", S),
         ("quantity", D),
     ),
+    "returns": _schema(
+        ("date", DT),
+        ("account", S),
+        ("document_id", L),
+        ("doc_type", S),
+        ("sku", S),
+        ("quantity", D),
+    ),
     "stock_levels": _schema(
         ("snapshot_date", DT),
         ("synced_at", TS),
@@ -221,6 +229,10 @@ class Tables:
     def raw_sales(self) -> DataFrame:
         return self.read("raw_sales")
 
+    @cached_property
+    def returns(self) -> DataFrame:
+        return self.read("returns")
+
     @cached_property
     def stock_levels(self) -> DataFrame:
         return self.read("stock_levels")
