@@ -9,6 +9,7 @@ quotation, which repeats it. A ridge regression weighs the matches of a text.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -24,6 +25,9 @@ from replenish.llm.tables import read_table, stored
 #: The lexicon is learned from so many labelled documents of each kind at most.
 LEXICON_DOCUMENTS = 8_000
 LEXICON_TERMS = 4_000
+#: A term is in so many different toxic texts at least, a stem in twice as many.
+LEAST_TEXTS = 5
+STEM_LENGTHS = range(4, 8)
 #: Documents with this score or a higher one are rejected.
 THRESHOLD = 0.5
 #: Words that a Python worker remembers; when full, it starts anew.
@@ -131,8 +135,12 @@ class Lexicon:
         return None if found and word in self.clean else found
 
 
-def _counted_words(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(word, toxic, clean): in how many different texts of a bounded sample."""
+def _counted_terms(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(word, toxic, clean): in how many different texts of a bounded sample.
+
+    Beginnings of longer words count too, written with a star. Every text has the empty
+    word, which so counts the texts.
+    """
     marked = with_folds(labels, "toxic").select("doc_id", (F.col("label") >= 0.5).alias("toxic"))
     toxic, clean = (
         marked.filter(kind).orderBy(F.xxhash64("doc_id")).limit(LEXICON_DOCUMENTS)
@@ -143,41 +151,60 @@ def _counted_words(docs: DataFrame, labels: DataFrame) -> DataFrame:
     texts = docs.join(F.broadcast(sample), "doc_id").select("text", "toxic")
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))
     # near copies share their first words and count once
-    texts = texts.withColumn("start", F.xxhash64(F.slice(words, 1, 12)))
+    texts = texts.select("toxic", words.alias("words")).withColumn("start", F.xxhash64(F.slice("words", 1, 12)))
+    beginnings = (
+        F.expr(f"transform(filter(words, w -> length(w) > {n}), w -> concat(left(w, {n}), '*'))") for n in STEM_LENGTHS
+    )
+    terms = F.concat("words", F.array(F.lit("")), *beginnings)
     return (
-        texts.select("start", "toxic", F.explode(words).alias("word"))
-        .filter("word != ''")
+        texts.select("start", "toxic", F.explode(terms).alias("word"))
+        .distinct()
         .groupBy("word")
-        .agg(
-            F.approx_count_distinct(F.when(F.col("toxic"), F.col("start"))).alias("toxic"),
-            F.count(F.when(~F.col("toxic"), True)).alias("clean"),
-        )
+        .agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"))
     )
 
 
+def _beyond_chance(words: DataFrame, tested: int) -> list[str]:
+    """The most surprising words, of which chance explains a tenth at most (Benjamini
+    and Hochberg's procedure over all ``tested`` words)."""
+    found = words.orderBy(F.desc("surprise"), "word").limit(LEXICON_TERMS).select("word", "surprise").collect()
+    passing = [i for i, row in enumerate(found, 1) if tested * math.exp(-row["surprise"]) <= 0.1 * i]
+    return [row["word"] for row in found[: max(passing, default=0)]]
+
+
 def learn_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
     """Terms and stems of toxic texts, from labels that are not held out."""
-    words = stored(_counted_words(docs, labels), "counted-words")
-    kinds = with_folds(labels, "toxic").agg(
-        F.count(F.when(F.col("label") >= 0.5, True)), F.count(F.when(F.col("label") < 0.5, True))
-    )
-    toxic, clean = (min(n, LEXICON_DOCUMENTS) for n in kinds.first())
-    # ten times as frequent in toxic texts, and in more of them than chance explains
-    telling = F.col("toxic") * clean >= (F.col("clean") + 1) * (10 * toxic)
-    strongest = F.col("toxic") - F.col("clean")
-    enough = F.col("toxic") >= max(5, toxic // 100)
-    found = words.filter(telling & enough).orderBy(strongest.desc(), "word")
-    terms = [row["word"] for row in found.limit(LEXICON_TERMS).collect()]
-    prefixes = (
-        words.withColumn("length", F.explode(F.array(*map(F.lit, range(4, 8)))))
+    counted = stored(_counted_terms(docs, labels), "counted-terms")
+    in_texts = F.col("toxic") + F.col("clean")
+    every, is_stem = F.col("word") == "", F.col("word").endswith("*")
+    toxic, clean, tested, tested_stems = counted.agg(
+        F.max(F.when(every, F.col("toxic"))),
+        F.max(F.when(every, F.col("clean"))),
+        F.count_if(~is_stem & (in_texts >= LEAST_TEXTS)),
+        F.count_if(is_stem & (in_texts >= 2 * LEAST_TEXTS)),
+    ).first()
+    if not toxic or not clean:
+        return Lexicon((), ())
+    # Chernoff's bound on the chance that a word which toxic and clean texts use alike is
+    # in so many toxic ones, as a negative logarithm
+    surprise = F.col("toxic") * F.log(F.col("toxic") / in_texts * ((toxic + clean) / toxic)) + F.when(
+        F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / in_texts * ((toxic + clean) / clean))
+    ).otherwise(0.0)
+    # ten times as frequent in toxic texts
+    frequent = F.col("toxic") * clean >= F.col("clean") * (10 * toxic)
+    telling = counted.filter(~every & frequent & (F.col("toxic") >= LEAST_TEXTS)).withColumn("surprise", surprise)
+    words = counted.filter(~is_stem & ~every)
+    terms = _beyond_chance(telling.filter(~is_stem), tested)
+    forms = (
+        words.withColumn("length", F.explode(F.array(*map(F.lit, STEM_LENGTHS))))
         .filter(F.length("word") > F.col("length"))
-        .groupBy(F.expr("left(word, length)").alias("word"))
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.count("*").alias("forms"))
-        .filter(telling & (F.col("forms") >= 5) & (F.col("toxic") >= max(10, toxic // 30)))
+        .groupBy(F.expr("concat(left(word, length), '*')").alias("word"))
+        .agg(F.count("*").alias("forms"))
+        .filter("forms >= 5")
     )
+    prefixes = telling.filter(is_stem & (F.col("toxic") >= 2 * LEAST_TEXTS)).join(forms, "word")
     stems: list[str] = []
-    found = prefixes.orderBy(strongest.desc(), "word").limit(LEXICON_TERMS).collect()
-    for stem in sorted((row["word"] for row in found), key=len):
+    for stem in sorted((word[:-1] for word in _beyond_chance(prefixes, tested_stems)), key=len):
         if not stem.startswith(tuple(stems)):
             stems.append(stem)
     lexicon = Lexicon(tuple(terms), tuple(stems))

@@ -223,6 +223,23 @@ def test_misspelled_terms_and_stems():
     assert [lexicon.match(w) for w in words] == [0, 1, 1, None, None, 0, None, toxicity.STEM, None]
 
 
+@pytest.mark.parametrize(("different", "copies"), [(0, 1_500), (2_500, 0)])
+def test_rare_toxic_terms_are_learned(spark, different, copies):
+    """Neither copies of one toxic text nor many other toxic texts hide a term."""
+    draw = random.Random(4)
+
+    def text(word):  # invented insults among invented words
+        return " ".join([*(f"w{draw.randrange(900)}" for _ in range(15)), word])
+
+    toxic = [text("grumblehead") for _ in range(18)] + [text("snorkface") for _ in range(different)]
+    toxic += [text("snorkface")] * copies
+    texts = toxic + [text("calm") for _ in range(max(1_000, different))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < len(toxic))) for i in range(len(texts))], "doc_id long, toxic int")
+    lexicon = toxicity.learn_lexicon(docs, labels)
+    assert [lexicon.match(word) for word in ("grumblehead", "calm", "w7")] == [0, None, None]
+
+
 def test_scores_separate_held_out_texts(spark, odd, none):
     draw = random.Random(9)
     rows, labels = [], []
