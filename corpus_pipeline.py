@@ -33,9 +33,9 @@ def _match(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Without the documents whose toxicity reaches the threshold."""
+    """Without the toxic documents; all stay if the labels tell none from another."""
     scores = toxicity.score_toxicity(docs, read_table(spark, tables_dir, "labels"))
-    rejected = scores.filter(F.col("score") >= toxicity.THRESHOLD).select(*_KEYS)
+    rejected = scores.filter("toxic").select(*_KEYS)
     return _match(docs, rejected, "left_anti").select(*docs.columns)
 
 

@@ -28,7 +28,7 @@ LEXICON_TERMS = 4_000
 #: A term is in so many different toxic texts at least, a stem in twice as many.
 LEAST_TEXTS = 5
 STEM_LENGTHS = range(4, 8)
-#: Documents with this score or a higher one are rejected.
+#: Documents with this score or a higher one are toxic.
 THRESHOLD = 0.5
 #: Words that a Python worker remembers; when full, it starts anew.
 REMEMBERED = 1_000_000
@@ -284,12 +284,14 @@ def _reader(terms: tuple[tuple[str, ...], ...]) -> Reader:
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(doc_id, text_hash, score) of every row of ``docs`` (doc_id, text).
+    """(doc_id, text_hash, score, toxic) of every row of ``docs`` (doc_id, text).
 
     The score is the chance that ``labels`` (doc_id, toxic) would mark the text 1.
     Null and empty texts have no matches and get the score of such texts, equal texts
     equal scores. Repeated rows and null ids are kept; other columns are ignored. An
     empty table gives an empty result, and without usable labels every score is 0.5.
+    Texts whose score reaches the threshold are toxic, unless the labels tell no text
+    from another, so that all would be.
     """
     lexicon = learn_lexicon(docs, labels)
     ends = [[], []]
@@ -320,7 +322,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     )
     rows = matches.join(with_folds(labels, "toxic"), "doc_id")
     scorer = fit_scorer(rows, _with_constant, ridge=0.1)
-    return score_rows(matches, scorer, ["doc_id", "text_hash"])
+    telling = bool(scorer.chance.min() < THRESHOLD)
+    scores = score_rows(matches, scorer, ["doc_id", "text_hash"])
+    return scores.withColumn("toxic", F.lit(telling) & (F.col("score") >= THRESHOLD))
 
 
 def _with_constant(inputs: np.ndarray) -> np.ndarray:
@@ -335,5 +339,5 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id",
         held_out().alias("held_out"),
         "score",
-        (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
+        F.col("toxic").cast("int").alias("predicted"),
     )

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from replenish.llm import byte_bpe, merkle, page_text, personal_data, preference_chat, toxicity
 from replenish.llm.components import connected_components
 from replenish.llm.near_duplicates import near_duplicates
@@ -259,3 +260,9 @@ def test_scores_separate_held_out_texts(spark, odd, none):
         assert {r["score"] for r in score(odd, known.limit(0)).collect()} == {0.5}
         assert score(odd, known).count() == len(ODD)
         assert score(none, known).count() == 0
+
+
+@pytest.mark.parametrize("labels", [[], [(4, None)], [(99, 1)], [(4, 1), (7, 1), (8, 1)]])
+def test_all_documents_stay_when_labels_teach_nothing(spark, odd, scratch, labels):
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    assert corpus_pipeline.drop_toxic(spark, odd, scratch).count() == len(ODD)
