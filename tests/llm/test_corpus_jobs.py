@@ -194,6 +194,24 @@ def test_personal_data_is_found_and_masked(spark, odd, none):
     assert personal_data.find_personal_data(none).count() == 0
 
 
+def test_personal_data_in_other_forms_is_masked(spark):
+    # made-up addresses and numbers
+    texts = {
+        "Write to ann (at) example (dot) com today.": "Write to [email] today.",
+        "bob.ray[at]mail.example.org": "[email]",
+        "Call (212) 555-0199 now, or phone 030 5550 1234.": "Call [phone] now, or phone [phone].",
+        "The server 192 . 0 . 2 . 17 is down.": "The server [ip] is down.",
+        "Card 4111.1111.1111.1111, not 4111.1111.1111.1112.": "Card [card], not 4111.1111.1111.1112.",
+    }
+    same = ["Look @ this. And that.", "On 2024-01-05 12:30", "No. 4111 1111 1111 1112", "1. 2. 3. 4", "id 123456789012"]
+    texts |= {text: text for text in same}
+    plain = [f"Mail x{i}@example.com or +1 212 555 {1000 + i}; no. 4111 1111 1111 {1112 + 10 * i}." for i in range(300)]
+    for others in ([], plain):
+        docs = spark.createDataFrame([(text,) for text in [*texts, *others]], "text string")
+        found = {r["text"]: r["masked_text"] for r in personal_data.find_personal_data(docs).collect()}
+        assert {text: found[text] for text in texts} == texts
+
+
 def test_strict_patterns_equal_plain_searches():
     draw = random.Random(1)
     email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
