@@ -147,6 +147,20 @@ def test_page_text_of_articles_and_of_frames(spark):
     assert page_text.main_text(pages.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("parts", ["3", "8"])
+def test_pages_of_small_hosts_lose_their_frames(spark, parts):
+    urls = [f"http://{host}.example/p{i}" for host in "abcdef" for i in range(2)] + [None] * 3
+    rows = [(i, url, f"<p>Menu {(url or '')[:8]}<div>own {i}</div><p>Bottom") for i, url in enumerate(urls)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", parts)
+    try:
+        found = {r["page_id"]: r["text"] for r in page_text.main_text(pages).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found == {i: f"own {i}" for i in range(len(urls))}
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     assert page_text.shared_lines(list("axbyc"), list("abzc")) == {0, 2, 4}
     assert page_text.shared_lines(list("abc"), []) == set()
