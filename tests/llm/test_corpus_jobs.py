@@ -256,7 +256,7 @@ def test_misspelled_terms_and_stems():
     assert [lexicon.match(w) for w in words] == [0, 1, 1, None, None, 0, None, toxicity.STEM, None]
 
 
-@pytest.mark.parametrize(("different", "copies"), [(0, 1_500), (2_500, 0)])
+@pytest.mark.parametrize(("different", "copies"), [(0, 4_000), (2_500, 0)])
 def test_rare_toxic_terms_are_learned(spark, different, copies):
     """Neither copies of one toxic text nor many other toxic texts hide a term."""
     draw = random.Random(4)
