@@ -235,14 +235,13 @@ def search(index: DataFrame, items: DataFrame, *, k: int = 20) -> DataFrame:
         .groupBy("block")
         .agg(F.collect_list("own").alias("queries"))
     )
-    if total <= BROADCAST_TERMS:
-        packed = F.broadcast(packed.withColumn("part", F.lit(0)))
-        dealt = index.withColumn("part", F.lit(0))
-    else:
-        # every part of the index meets all queries; no slice moves more than once
-        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        packed = packed.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-        dealt = index.withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(parts)).cast("int"))
+    # queries of a known size go to every task; else each part of the index meets them all,
+    # and no slice moves more than once
+    few = total <= BROADCAST_TERMS
+    parts = 1 if few else int(spark.conf.get("spark.sql.shuffle.partitions"))
+    packed = packed.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    dealt = index.withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(parts)).cast("int"))
+    packed = F.broadcast(packed) if few else packed
     found = dealt.join(packed, "part").drop("part", "n_docs", "n_terms")
     found = found.mapInArrow(_searcher(k, n_docs, n_terms), "query long, doc_id long, score long")
     order = Window.partitionBy("query").orderBy(F.desc("score"), "doc_id")
