@@ -7,10 +7,11 @@ that number; similar light sets share one. A heavy set scans the inverted lists
 rarest shingles: so many that a similar set must be in one of the lists. The boundary
 between the two is the size at which both together write and read the fewest entries.
 
-Sets that meet in a list are not compared in pairs. All members of a list are compared
-with one of them, its pivot, which links most copies. Those that stay apart then meet in
-new lists, over the shingles that the pivot lacks, and so on until no list holds members
-of more than one component. Every link counts only if the full sets confirm it.
+Most lists are short. Their members are compared in pairs by bit maps, which tell at once
+that most are too different. In a long list all members are compared with one of them, its
+pivot, which links most copies. Those that stay apart then meet in new lists, over the
+shingles that the pivot lacks, and so on until no list holds members of more than one
+component. Every link counts only if the full sets confirm it.
 """
 
 from __future__ import annotations
@@ -30,12 +31,13 @@ from replenish.llm.word_hashes import mix, shingle_sets, text_slices
 
 #: The largest size for which subsets are considered.
 MOST_LIGHT = 12
-#: After so many rounds of pivots the members of the lists left are compared in pairs.
+#: Members of a list that are compared in pairs; longer lists have a pivot.
+SHORT_LIST = 16
+#: After so many rounds of pivots the members of all lists left are compared in pairs.
 ROUNDS = 8
 #: Shingles are counted in 2**18 counters, and up to so many ids are sent to every task.
 _COUNTER_BITS = 18
 _BROADCAST_IDS = 1_000_000
-_PAIR = "a long, b long, shingles_a binary, shingles_b binary"
 
 
 def least_common(one: int, other: int, percent: int) -> int:
@@ -82,6 +84,35 @@ def _set_names(hashes: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
     return names
 
 
+def bit_maps(hashes: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Of each set a map of a power of two bits, at least as many as it has shingles: a bit
+    is set if an odd number of shingles fall on it."""
+    sizes = np.diff(bounds)
+    bits = 64 << np.ceil(np.log2(np.maximum(sizes, 64) / 64)).astype(np.int64)
+    starts = np.concatenate([[0], np.cumsum(bits)])
+    wanted = np.repeat(bits - 1, sizes).astype(np.uint64)
+    at = np.repeat(starts[:-1], sizes) + (hashes & wanted).astype(np.int64)
+    odd = np.bincount(at, minlength=starts[-1]) & 1
+    raw = np.packbits(odd.astype(bool), bitorder="little")
+    ends = pa.py_buffer((starts // 8).astype(np.int32))
+    return pa.BinaryArray.from_buffers(pa.binary(), len(sizes), [None, ends, pa.py_buffer(raw)])
+
+
+def may_be_similar(one: tuple[int, np.ndarray], other: tuple[int, np.ndarray], percent: int) -> bool:
+    """False only for sets, as (size, bit map), that are surely not similar: every bit in
+    which the maps differ stands for a shingle that only one set has."""
+    (size, bits), (size_other, bits_other) = one, other
+    if 100 * min(size, size_other) < percent * max(size, size_other):
+        return False
+    while len(bits) != len(bits_other):
+        if len(bits) < len(bits_other):
+            bits, bits_other = bits_other, bits
+        half = len(bits) // 2
+        bits = bits[:half] ^ bits[half:]
+    apart = int(np.bitwise_count(bits ^ bits_other).sum())
+    return size + size_other - apart >= 2 * least_common(size, size_other, percent)
+
+
 def _shingle_counts(docs: DataFrame, width: int) -> np.ndarray:
     """How many shingles of all documents fall on each counter. Frequent shingles stand
     out from the others on their counters whatever the size of the corpus."""
@@ -102,8 +133,8 @@ def _shingle_counts(docs: DataFrame, width: int) -> np.ndarray:
 
 
 def _signer(width: int, percent: int, counts: np.ndarray):
-    """The size and name of each document's set, its rarest shingles (all of a set that
-    may be light), and about how many list entries they would scan."""
+    """The size, name and bit map of each document's set, its rarest shingles (all of a set
+    that may be light), and about how many list entries they would scan."""
     usual = int(counts.mean())
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,7 +152,8 @@ def _signer(width: int, percent: int, counts: np.ndarray):
             np.cumsum(np.bincount(rows[kept], minlength=len(part)), out=ends[1:])
             rarest = pa.ListArray.from_arrays(ends, hashes[order][kept].view(np.int64))
             columns = [part["doc_id"], sizes, *_set_names(hashes, bounds), scanned, rarest]
-            names = ["doc_id", "n_shingles", "high", "low", "scanned", "rarest"]
+            columns.append(bit_maps(hashes, bounds))
+            names = ["doc_id", "n_shingles", "high", "low", "scanned", "rarest", "bits"]
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
     return sign
@@ -176,66 +208,103 @@ def _set_writer(width: int):
     return write
 
 
+def _pair_finder(percent: int):
+    """Pairs (a, b) of members of a list whose bit maps leave them a chance."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = set()
+            for members in batch["members"]:
+                own = [
+                    (m["node"], (m["n"], np.frombuffer(m["bits"], np.uint64)))
+                    for m in members.as_py()
+                ]
+                for i, (a, one) in enumerate(own):
+                    for b, other in own[:i]:
+                        pair = (max(a, b), min(a, b))
+                        if pair not in found and may_be_similar(one, other, percent):
+                            found.add(pair)
+            pairs = np.array(sorted(found), np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"]
+            )
+
+    return find
+
+
+def _close_pairs(lists: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """(a, b) of the sets that short lists bring together and bit maps don't part."""
+    members = lists.join(nodes.select("node", "n", "bits"), "node")
+    members = members.groupBy("key").agg(
+        F.collect_list(F.struct("node", "n", "bits")).alias("members")
+    )
+    return members.select("members").mapInArrow(_pair_finder(percent), "a long, b long").distinct()
+
+
 def _comparer(percent: int):
-    """Whether a is similar to its pivot b, and the shingles of a over which it can meet
-    any other similar set that was compared with b: first those that b lacks."""
+    """Whether a and b are similar and, if b is a pivot, the shingles of a over which it
+    can meet any other similar set that was compared with b: first those that b lacks."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked, firsts = [], []
-            for own, pivot in zip(batch["shingles_a"], batch["shingles_b"], strict=True):
+            columns = (batch["shingles_a"], batch["shingles_b"], batch["pivot"])
+            for own, other, pivot in zip(*columns, strict=True):
                 own = np.frombuffer(own.as_buffer(), np.uint64)
-                pivot = np.frombuffer(pivot.as_buffer(), np.uint64)
-                at = np.minimum(np.searchsorted(pivot, own), len(pivot) - 1)
-                shared = pivot[at] == own
+                other = np.frombuffer(other.as_buffer(), np.uint64)
+                at = np.minimum(np.searchsorted(other, own), len(other) - 1)
+                shared = other[at] == own
                 common = int(np.count_nonzero(shared))
-                linked.append(common >= least_common(len(own), len(pivot), percent))
+                linked.append(common >= least_common(len(own), len(other), percent))
                 order = np.concatenate([own[~shared], own[shared]])
-                firsts.append(order[: list_entries(len(own), percent)].view(np.int64))
+                most = list_entries(len(own), percent) if pivot.as_py() else 0
+                firsts.append(order[:most].view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["a"],
                     batch["b"],
+                    batch["pivot"],
                     pa.array(linked, pa.bool_()),
                     pa.array(firsts, pa.list_(pa.int64())),
                 ],
-                names=["a", "b", "linked", "firsts"],
+                names=["a", "b", "pivot", "linked", "firsts"],
             )
 
     return compare
 
 
 def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) with the outcome of the full comparison."""
+    """``pairs`` (a, b, pivot) with the outcome of the full comparison."""
     own = sets.toDF("a", "shingles_a")
     other = sets.toDF("b", "shingles_b")
-    both = pairs.join(own, "a").join(other, "b").select("a", "b", "shingles_a", "shingles_b")
-    compared = both.mapInArrow(
-        _comparer(percent), "a long, b long, linked boolean, firsts array<long>"
+    both = pairs.join(own, "a").join(other, "b")
+    compared = both.select("a", "b", "pivot", "shingles_a", "shingles_b").mapInArrow(
+        _comparer(percent), "a long, b long, pivot boolean, linked boolean, firsts array<long>"
     )
     return stored(compared, "compared-sets")
 
 
 def _with_pivots(lists: DataFrame) -> DataFrame:
     """(a, b): every member of a list with its pivot, the one that meets most others."""
-    sizes = lists.groupBy("key").agg(F.count("*").alias("size"))
-    sized = lists.join(sizes, "key")
-    met = sized.groupBy("node").agg(F.sum("size").alias("met"))
+    met = lists.groupBy("node").agg(F.sum("size").alias("met"))
     rank = F.struct("met", -F.col("node"))
     pivots = lists.join(met, "node").groupBy("key").agg(F.max_by("node", rank).alias("b"))
     return lists.join(pivots, "key").filter("node != b").selectExpr("node a", "b").distinct()
 
 
-def _links(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) that give the components of all similar sets; ``lists`` has (key,
-    node), and any two similar sets have a key in common."""
-    found = []
-    for _ in range(ROUNDS):
-        compared = _compare(_with_pivots(lists), sets, percent)
-        found.append(compared.filter("linked").select("a", "b"))
-        links = found[0]
-        for more in found[1:]:
-            links = links.union(more)
+def _links(lists: DataFrame, pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that give the components of all similar sets: those among ``pairs``,
+    and enough of those between the members of the long ``lists`` (key, node, size)."""
+    links = None
+    for turn in range(ROUNDS + 1):
+        star = _with_pivots(lists)
+        met = star.withColumn("pivot", F.lit(True)).union(pairs.withColumn("pivot", F.lit(False)))
+        compared = _compare(met, sets, percent)
+        found = compared.filter("linked").select("a", "b")
+        links = found if links is None else links.union(found)
+        compared = compared.filter("pivot")
+        if compared.isEmpty():
+            return links
         components = stored(connected_components(links), "joined-sets")
         named = (
             compared.join(components.toDF("a", "own"), "a", "left")
@@ -247,18 +316,20 @@ def _links(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         members = named.join(apart, "b", "left_semi").select(
             F.col("a").alias("node"), "own", F.explode("firsts").alias("shingle"), "b"
         )
-        members = stored(
-            members.select(F.xxhash64("b", "shingle").alias("key"), "node", "own"), "list-members"
+        members = members.select(F.xxhash64("b", "shingle").alias("key"), "node", "own")
+        members = stored(members.distinct(), "list-members")
+        several = members.groupBy("key").agg(
+            F.min("own").alias("low"), F.max("own").alias("high"), F.count("*").alias("size")
         )
-        several = members.groupBy("key").agg(F.min("own").alias("low"), F.max("own").alias("high"))
-        members = members.join(several.filter("low != high").select("key"), "key", "left_semi")
-        lists = stored(members.distinct(), "open-lists")
-        if lists.isEmpty():
-            return links
-    one, other = lists.alias("one"), lists.alias("other")
-    pairs = one.join(other, "key").filter("one.own < other.own")
-    pairs = pairs.selectExpr("one.node a", "other.node b").distinct()
-    return links.union(_compare(pairs, sets, percent).filter("linked").select("a", "b"))
+        several = several.filter("low != high").select("key", "size")
+        open_lists = stored(members.join(several, "key"), "open-lists")
+        most = SHORT_LIST if turn + 1 < ROUNDS else None
+        short = open_lists.filter(F.col("size") <= most) if most else open_lists
+        one, other = short.alias("one"), short.alias("other")
+        pairs = one.join(other, "key").filter("one.own < other.own")
+        pairs = pairs.selectExpr("one.node a", "other.node b").distinct()
+        lists = open_lists.filter(F.col("size") > most) if most else open_lists.limit(0)
+    return links
 
 
 def _full_sets(texts: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
@@ -293,7 +364,7 @@ def similar_documents(
         texts.mapInArrow(
             _signer(shingle_words, percent, _shingle_counts(texts, shingle_words)),
             f"doc_id {id_type}, n_shingles long, high long, low long, scanned long,"
-            " rarest array<long>",
+            " rarest array<long>, bits binary",
         ),
         "rarest-shingles",
     )
@@ -305,6 +376,7 @@ def similar_documents(
             F.first("n_shingles").alias("n"),
             F.first("scanned").alias("scanned"),
             F.first("rarest").alias("rarest"),
+            F.first("bits").alias("bits"),
         )
         .withColumn("node", F.monotonically_increasing_id()),
         "shingle-sets",
@@ -317,9 +389,13 @@ def similar_documents(
         _lister(most, percent), "key long, node long"
     )
     shared = entries.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1")
-    lists = stored(entries.join(shared.select("key"), "key", "left_semi"), "shared-lists")
-    met = nodes.join(lists.select("node").distinct(), "node")
-    links = _links(lists, _full_sets(texts, met, shingle_words), percent)
+    lists = stored(entries.join(shared, "key"), "shared-lists")
+    short = F.col("size") <= SHORT_LIST
+    pairs = stored(_close_pairs(lists.filter(short), nodes, percent), "close-pairs")
+    lists = lists.filter(~short)
+    met = lists.select("node").union(pairs.select("a")).union(pairs.select("b")).distinct()
+    sets = _full_sets(texts, nodes.join(met, "node"), shingle_words)
+    links = _links(lists, pairs, sets, percent)
     components = connected_components(links)
     named = components.join(nodes.select("node", "doc_id"), "node")
     lowest = named.groupBy("component").agg(F.min("doc_id").alias("lowest"))

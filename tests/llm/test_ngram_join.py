@@ -48,6 +48,7 @@ def made_texts(seed: int) -> list[str]:
 @pytest.mark.parametrize("percent, rounds", [(80, 8), (65, 1)])
 def test_components_equal_all_pairs(spark, monkeypatch, percent, rounds):
     monkeypatch.setattr(ngram_join, "ROUNDS", rounds)
+    monkeypatch.setattr(ngram_join, "SHORT_LIST", 4)
     texts = made_texts(percent + rounds)
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r["doc_id"]: r["component_id"] for r in similar_documents(docs, percent=percent).collect()}
@@ -67,6 +68,23 @@ def test_similar_light_sets_share_a_subset():
             assert len(np.intersect1d(*keys))
 
 
+def test_bit_maps_part_no_similar_sets():
+    draw = np.random.default_rng(2)
+    kept = 0
+    for size in [1, 5, 60, 70, 130, 1000, 1100] * 20:
+        one = np.unique(draw.integers(0, 2**63, size).astype(np.uint64))
+        changed = draw.random(size) < draw.choice([0.05, 0.12, 0.9])
+        other = np.unique(np.where(changed, draw.integers(0, 2**63, size).astype(np.uint64), one))
+        maps = ngram_join.bit_maps(np.concatenate([one, other]), np.array([0, len(one), len(one) + len(other)]))
+        own = [(len(s), np.frombuffer(m.as_buffer(), np.uint64)) for s, m in zip((one, other), maps, strict=True)]
+        common = len(np.intersect1d(one, other))
+        similar = 100 * common >= 80 * (len(one) + len(other) - common)
+        found = ngram_join.may_be_similar(*own, 80)
+        assert found or not similar
+        kept += found and not similar
+    assert kept < 20
+
+
 def test_boundary_follows_the_cost():
     """Long lists make subsets worth their number; short lists don't."""
     long_lists = {s: (100, 10**9) for s in range(1, 25)}
