@@ -9,9 +9,8 @@ between the two is the size at which both together write and read the fewest ent
 
 Most lists are short. Their members are compared in pairs by bit maps, which tell at once
 that most are too different. In a long list all members are compared with one of them, its
-pivot, which links most copies. Those that stay apart then meet in new lists, over the
-shingles that the pivot lacks, and so on until no list holds members of more than one
-component. Every link counts only if the full sets confirm it.
+pivot, which links most copies. Those that stay apart then meet the others over the
+shingles that the pivot lacks. Every link counts only if the full sets confirm it.
 """
 
 from __future__ import annotations
@@ -33,8 +32,6 @@ from replenish.llm.word_hashes import mix, shingle_sets, text_slices
 MOST_LIGHT = 12
 #: Members of a list that are compared in pairs; longer lists have a pivot.
 SHORT_LIST = 16
-#: After so many rounds of pivots the members of all lists left are compared in pairs.
-ROUNDS = 8
 #: Shingles are counted in 2**18 counters, and up to so many ids are sent to every task.
 _COUNTER_BITS = 18
 _BROADCAST_IDS = 1_000_000
@@ -292,44 +289,68 @@ def _with_pivots(lists: DataFrame) -> DataFrame:
     return lists.join(pivots, "key").filter("node != b").selectExpr("node a", "b").distinct()
 
 
-def _links(lists: DataFrame, pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _apart(compared: DataFrame, links: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """(a, b) of members with a common pivot that may be similar but aren't yet in one
+    component.
+
+    In the order of shingles that their pivot gives, similar sets share one of their
+    first, with enough shingles after it in both.
+    """
+    components = stored(connected_components(links), "joined-sets")
+    named = (
+        compared.join(components.toDF("a", "own"), "a", "left")
+        .join(components.toDF("b", "other"), "b", "left")
+        .withColumn("own", F.coalesce("own", "a"))
+        .withColumn("away", F.col("own") != F.coalesce("other", "b"))
+    )
+    split = named.filter("away").select("b").distinct()
+    members = named.join(split, "b", "left_semi").join(nodes.selectExpr("node a", "n"), "a")
+    members = members.select(
+        "a", "n", "own", "away", "b", F.posexplode("firsts").alias("place", "shingle")
+    )
+    members = members.withColumn("rest", F.col("n") - F.col("place")).drop("place")
+    members = stored(members, "list-members")
+    one, other = members.filter("away").alias("one"), members.alias("other")
+    enough = F.least("one.rest", "other.rest") * (100 + percent)
+    met = (
+        one.join(other, ["b", "shingle"])
+        .filter("one.own != other.own and (not other.away or one.a > other.a)")
+        .filter(enough >= (F.col("one.n") + F.col("other.n")) * percent)
+    )
+    return met.selectExpr("one.a a", "other.a b").distinct()
+
+
+def _with_bits(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that bit maps don't part."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sides = [
+                [
+                    (n, np.frombuffer(bits.as_buffer(), np.uint64))
+                    for n, bits in zip(batch[size].to_pylist(), batch[maps], strict=True)
+                ]
+                for size, maps in (("n_a", "bits_a"), ("n_b", "bits_b"))
+            ]
+            passed = [may_be_similar(*pair, percent) for pair in zip(*sides, strict=True)]
+            yield batch.select(["a", "b"]).filter(pa.array(passed, pa.bool_()))
+
+    own = nodes.selectExpr("node a", "n n_a", "bits bits_a")
+    other = nodes.selectExpr("node b", "n n_b", "bits bits_b")
+    return pairs.join(own, "a").join(other, "b").mapInArrow(keep, "a long, b long")
+
+
+def _links(
+    lists: DataFrame, pairs: DataFrame, sets: DataFrame, nodes: DataFrame, percent: int
+) -> DataFrame:
     """Links (a, b) that give the components of all similar sets: those among ``pairs``,
     and enough of those between the members of the long ``lists`` (key, node, size)."""
-    links = None
-    for turn in range(ROUNDS + 1):
-        star = _with_pivots(lists)
-        met = star.withColumn("pivot", F.lit(True)).union(pairs.withColumn("pivot", F.lit(False)))
-        compared = _compare(met, sets, percent)
-        found = compared.filter("linked").select("a", "b")
-        links = found if links is None else links.union(found)
-        compared = compared.filter("pivot")
-        if compared.isEmpty():
-            return links
-        components = stored(connected_components(links), "joined-sets")
-        named = (
-            compared.join(components.toDF("a", "own"), "a", "left")
-            .join(components.toDF("b", "other"), "b", "left")
-            .withColumn("own", F.coalesce("own", "a"))
-            .withColumn("away", F.col("own") != F.coalesce("other", "b"))
-        )
-        apart = named.filter("away").select("b").distinct()
-        members = named.join(apart, "b", "left_semi").select(
-            F.col("a").alias("node"), "own", F.explode("firsts").alias("shingle"), "b"
-        )
-        members = members.select(F.xxhash64("b", "shingle").alias("key"), "node", "own")
-        members = stored(members.distinct(), "list-members")
-        several = members.groupBy("key").agg(
-            F.min("own").alias("low"), F.max("own").alias("high"), F.count("*").alias("size")
-        )
-        several = several.filter("low != high").select("key", "size")
-        open_lists = stored(members.join(several, "key"), "open-lists")
-        most = SHORT_LIST if turn + 1 < ROUNDS else None
-        short = open_lists.filter(F.col("size") <= most) if most else open_lists
-        one, other = short.alias("one"), short.alias("other")
-        pairs = one.join(other, "key").filter("one.own < other.own")
-        pairs = pairs.selectExpr("one.node a", "other.node b").distinct()
-        lists = open_lists.filter(F.col("size") > most) if most else open_lists.limit(0)
-    return links
+    star = _with_pivots(lists).withColumn("pivot", F.lit(True))
+    compared = _compare(star.union(pairs.withColumn("pivot", F.lit(False))), sets, percent)
+    links = compared.filter("linked").select("a", "b")
+    rest = _apart(compared.filter("pivot"), links, nodes, percent)
+    rest = _with_bits(rest, nodes, percent).withColumn("pivot", F.lit(False))
+    return links.union(_compare(rest, sets, percent).filter("linked").select("a", "b"))
 
 
 def _full_sets(texts: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
@@ -368,7 +389,7 @@ def similar_documents(
         ),
         "rarest-shingles",
     )
-    nodes = stored(
+    sets = stored(
         signed.filter("n_shingles > 0")
         .groupBy("high", "low")
         .agg(
@@ -381,30 +402,25 @@ def similar_documents(
         .withColumn("node", F.monotonically_increasing_id()),
         "shingle-sets",
     )
+    alone = sets.select("high", "low", F.col("doc_id").alias("first"))
     # at most one row for each small size
-    small = nodes.filter(F.col("n") <= 2 * MOST_LIGHT).groupBy("n")
+    small = sets.filter(F.col("n") <= 2 * MOST_LIGHT).groupBy("n")
     small = small.agg(F.count("*").alias("sets"), F.sum("scanned").alias("scanned")).collect()
     most = choose_boundary({r["n"]: (r["sets"], r["scanned"]) for r in small}, percent)
-    entries = nodes.select("node", "n", "rarest").mapInArrow(
+    entries = sets.select("node", "n", "rarest").mapInArrow(
         _lister(most, percent), "key long, node long"
     )
     shared = entries.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1")
     lists = stored(entries.join(shared, "key"), "shared-lists")
     short = F.col("size") <= SHORT_LIST
-    pairs = stored(_close_pairs(lists.filter(short), nodes, percent), "close-pairs")
+    pairs = stored(_close_pairs(lists.filter(short), sets, percent), "close-pairs")
     lists = lists.filter(~short)
     met = lists.select("node").union(pairs.select("a")).union(pairs.select("b")).distinct()
-    sets = _full_sets(texts, nodes.join(met, "node"), shingle_words)
-    links = _links(lists, pairs, sets, percent)
-    components = connected_components(links)
-    named = components.join(nodes.select("node", "doc_id"), "node")
+    nodes = stored(sets.drop("rarest", "scanned").join(met, "node"), "met-sets")
+    links = _links(lists, pairs, _full_sets(texts, nodes, shingle_words), nodes, percent)
+    named = connected_components(links).join(nodes.select("node", "doc_id", "high", "low"), "node")
     lowest = named.groupBy("component").agg(F.min("doc_id").alias("lowest"))
-    joined = (
-        components.join(lowest, "component")
-        .join(nodes.select("node", "high", "low"), "node")
-        .select("high", "low", "lowest")
-    )
-    alone = nodes.select("high", "low", F.col("doc_id").alias("first"))
+    joined = named.join(lowest, "component").select("high", "low", "lowest")
     by_set = alone.join(joined, ["high", "low"], "left").select(
         "high", "low", F.coalesce("lowest", "first").alias("component_id")
     )

@@ -45,11 +45,10 @@ def made_texts(seed: int) -> list[str]:
     return texts
 
 
-@pytest.mark.parametrize("percent, rounds", [(80, 8), (65, 1)])
-def test_components_equal_all_pairs(spark, monkeypatch, percent, rounds):
-    monkeypatch.setattr(ngram_join, "ROUNDS", rounds)
-    monkeypatch.setattr(ngram_join, "SHORT_LIST", 4)
-    texts = made_texts(percent + rounds)
+@pytest.mark.parametrize("percent, short", [(80, 3), (80, 16), (65, 3)])
+def test_components_equal_all_pairs(spark, monkeypatch, percent, short):
+    monkeypatch.setattr(ngram_join, "SHORT_LIST", short)
+    texts = made_texts(percent + short)
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r["doc_id"]: r["component_id"] for r in similar_documents(docs, percent=percent).collect()}
     assert [found[i] for i in range(len(texts))] == components(texts, percent)
