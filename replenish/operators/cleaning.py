@@ -65,21 +65,14 @@ def classify_documents(headers: DataFrame) -> DataFrame:
     return headers.select("account", "document_id", document_class().alias("doc_class"))
 
 
-def _items(headers: DataFrame, details: DataFrame, doc_class: str) -> DataFrame:
-    """Header joined to its body, one row per body item with its position."""
-    h = headers.filter(document_class() == F.lit(doc_class))
-    d = details.select(
-        "account",
-        "document_id",
-        F.col("doc_type").alias("detail_doc_type"),
-        F.col("origin").alias("detail_origin"),
-        "items",
-    )
-    return h.join(d, _same_keys(h, d, DOCUMENT_KEY), "inner").select(
-        *(h[c] for c in h.columns),
-        "detail_doc_type",
-        "detail_origin",
-        F.posexplode("items").alias("item_position", "item"),
+def _items(documents: DataFrame, doc_class: str) -> DataFrame:
+    """One row per body item of the documents of a class, with its position."""
+    own = documents.filter(document_class() == F.lit(doc_class))
+    return own.select(
+        *[c for c in documents.columns if c != "detail"],
+        F.col("detail.doc_type").alias("detail_doc_type"),
+        F.col("detail.origin").alias("detail_origin"),
+        F.posexplode("detail.items").alias("item_position", "item"),
     )
 
 
@@ -87,14 +80,14 @@ def _filled(c: str):
     return F.col(c).isNotNull() & (F.col(c) != F.lit(""))
 
 
-def sales_lines(headers: DataFrame, details: DataFrame) -> DataFrame:
+def sales_lines(documents: DataFrame) -> DataFrame:
     """One row per item of a sale document, before repeats are removed.
 
     The body's type and origin override the header's when given. Items with a
     blank code or a quantity that is not positive (missing or unreadable
     counts as 0) are dropped.
     """
-    items = _items(headers, details, SALE)
+    items = _items(documents, SALE)
     doc_type = F.when(_filled("detail_doc_type"), F.col("detail_doc_type")).otherwise(
         F.col("doc_type")
     )
@@ -127,20 +120,22 @@ def sales_lines(headers: DataFrame, details: DataFrame) -> DataFrame:
 
 def dedupe_sales_lines(lines: DataFrame) -> DataFrame:
     """Keep the first line of each exact SKU within a document; later repeats
-    are dropped, not summed."""
-    cols = [c for c in lines.columns if c not in ("account", "document_id", "sku")]
+    are dropped, not summed. Documents without a readable id are told apart by
+    their number."""
+    keys = ["account", "document_id", "number", "sku"]
+    cols = [c for c in lines.columns if c not in keys]
     return (
-        lines.groupBy("account", "document_id", "sku")
+        lines.groupBy(*keys)
         .agg(F.min_by(F.struct(*cols), F.col("item_position")).alias("l"))
-        .select("account", "document_id", "sku", "l.*")
+        .select(*keys, "l.*")
         .select(*SALES_COLUMNS, "item_position")
     )
 
 
-def return_lines(headers: DataFrame, details: DataFrame) -> DataFrame:
+def return_lines(documents: DataFrame) -> DataFrame:
     """One row per item of a credit note with its absolute quantity; blank
     codes and zero quantities are dropped, repeated codes stay."""
-    items = _items(headers, details, RETURN)
+    items = _items(documents, RETURN)
     quantity = F.coalesce(read_number("item.quantity"), F.lit(0.0))
     return (
         items.select(
@@ -157,7 +152,7 @@ def return_lines(headers: DataFrame, details: DataFrame) -> DataFrame:
     )
 
 
-def landing_rejects(headers: DataFrame, details: DataFrame) -> DataFrame:
+def landing_rejects(documents: DataFrame) -> DataFrame:
     """Quarantine report: why the loaders skip items of sale and return
     documents.
 
@@ -166,13 +161,13 @@ def landing_rejects(headers: DataFrame, details: DataFrame) -> DataFrame:
     ``not_positive`` (a number at most 0 on a sale, exactly 0 on a return).
     An item may carry several reasons.
     """
-    docs = headers.select(
-        "account", "document_id", "date", document_class().alias("doc_class")
+    with_body = documents.select(
+        "account",
+        "document_id",
+        "date",
+        document_class().alias("doc_class"),
+        F.col("detail.items").alias("items"),
     ).filter(F.col("doc_class").isin(SALE, RETURN))
-    bodies = details.select("account", "document_id", "items")
-    with_body = docs.join(bodies, _same_keys(docs, bodies, DOCUMENT_KEY), "left").select(
-        *(docs[c] for c in docs.columns), "items"
-    )
     doc_level = with_body.select(
         "account",
         "document_id",
@@ -359,8 +354,21 @@ def new_documents(batch: DataFrame, stored: DataFrame, keys=DOCUMENT_KEY) -> Dat
     Those keys are counted first and broadcast when they fit
     ``BROADCAST_MAX_ROWS``; a larger batch falls back to a shuffled join.
     Only the stored keys that match meet the batch in the anti join.
+
+    Sales documents without a readable id are known by their number instead.
     """
     keys = list(keys)
+    if "document_id" not in keys or not {"number"} <= {*batch.columns} & {*stored.columns}:
+        return _not_stored(batch, stored, keys)
+    known = F.col("document_id").isNotNull()
+    with_id = _not_stored(batch.filter(known), stored, keys)
+    by_number = ["number" if k == "document_id" else k for k in keys]
+    return with_id.unionByName(
+        _not_stored(batch.filter(~known), stored.filter(~known), by_number)
+    )
+
+
+def _not_stored(batch: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
     batch_keys = batch.select(*keys).distinct()
     small = batch_keys.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS
     probe = F.broadcast(batch_keys) if small else batch_keys

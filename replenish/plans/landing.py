@@ -29,6 +29,10 @@ class LandingChain:
     def pages(self) -> DataFrame:
         return self._pages if self._pages is not None else self.t.stock_pages
 
+    @cached_property
+    def documents(self) -> DataFrame:
+        return landed.documents(self.erp)
+
     @cached_property
     def headers(self) -> DataFrame:
         return landed.document_headers(self.erp)
@@ -39,7 +43,7 @@ class LandingChain:
 
     @cached_property
     def sales_lines(self) -> DataFrame:
-        return cleaning.sales_lines(self.headers, self.details)
+        return cleaning.sales_lines(self.documents)
 
     @cached_property
     def deduped_lines(self) -> DataFrame:
@@ -53,7 +57,7 @@ class LandingChain:
 
     @cached_property
     def return_lines(self) -> DataFrame:
-        return cleaning.return_lines(self.headers, self.details)
+        return cleaning.return_lines(self.documents)
 
     @cached_property
     def stock_items(self) -> DataFrame:
@@ -121,7 +125,7 @@ def orphan_sku_audit(spark: SparkSession, tables_dir: str, as_of=None) -> DataFr
 def landing_reject_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Items of landed sale and return documents that the loaders skip."""
     chain = _landing(spark, tables_dir)
-    return cleaning.landing_rejects(chain.headers, chain.details)
+    return cleaning.landing_rejects(chain.documents)
 
 
 def stock_page_items(spark: SparkSession, tables_dir: str) -> DataFrame:

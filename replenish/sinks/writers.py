@@ -20,12 +20,13 @@ STATE_MARKER = "_state_complete"
 
 
 def read_if_exists(spark: SparkSession, path: str, name: str | None = None) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when nothing was written there."""
+    """The Parquet table at ``path``, or None when nothing was written there (no folder,
+    or a folder that holds only the marker of a write without rows)."""
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
     try:
         return reader.parquet(path)
     except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         return None
 

@@ -41,10 +41,12 @@ def document_date(issued_at: str = "issued_at", registered_at: str = "registered
     return leading_iso_date(text)
 
 
-def document_headers(erp_documents: DataFrame) -> DataFrame:
-    """One header per landed document, first listing wins, with its date.
+def documents(erp_documents: DataFrame) -> DataFrame:
+    """One row per landed document: the header of its first listing with its date, and
+    ``detail``, the body fetched for that listing (null when empty or unreadable).
 
-    Late documents keep their own (old) date; nothing is filtered by date.
+    Header and body come from one entry, so documents whose id is no number keep their
+    own items. Late documents keep their own (old) date; nothing is filtered by date.
     """
     return first_listed_entries(erp_documents).select(
         "account",
@@ -56,16 +58,19 @@ def document_headers(erp_documents: DataFrame) -> DataFrame:
         document_date().alias("date"),
         "page",
         "position",
+        "detail",
     )
 
 
-def document_details(erp_documents: DataFrame) -> DataFrame:
-    """One fetched body per landed document, skipping empty or unreadable ones.
+def document_headers(erp_documents: DataFrame) -> DataFrame:
+    """One header per landed document, first listing wins, with its date."""
+    return documents(erp_documents).drop("detail")
 
-    The body counted is that of the first listing, like the header.
-    """
+
+def document_details(erp_documents: DataFrame) -> DataFrame:
+    """One fetched body per landed document, skipping empty or unreadable ones."""
     return (
-        first_listed_entries(erp_documents)
+        documents(erp_documents)
         .filter(F.col("detail").isNotNull())
         .select(
             "account",

@@ -18,13 +18,15 @@ from tests.test_worked_examples import stock as stock_row
 
 @pytest.fixture()
 def tables(tables_root, scratch):
-    return shutil.copytree(f"{tables_root}/sf0.001", f"{scratch}/tables")
+    return shutil.copytree(
+        f"{tables_root}/sf0.001", f"{scratch}/tables", copy_function=shutil.copyfile
+    )
 
 
 def replace(tables: str, name: str, keep) -> None:
     """Rewrite a table, as another program would."""
     rows = pq.read_table(f"{tables}/{name}.parquet")
-    shutil.copytree(tables, f"{tables}-before-{name}")
+    shutil.copytree(tables, f"{tables}-before-{name}", copy_function=shutil.copyfile)
     pq.write_table(keep(rows), f"{tables}/{name}.parquet")
 
 
@@ -60,17 +62,30 @@ def test_plan_jobs_follow_the_products(spark, tables):
 def test_document_without_id_keeps_its_items(spark):
     row = entry(1, "FCA", items=[("a-1", "2")]) | {"id": None}
     landing = table(spark, "erp_documents", [row])
-    headers, details = landed.document_headers(landing), landed.document_details(landing)
-    lines = cleaning.sales_lines(headers, details)
+    documents = landed.documents(landing)
+    lines = cleaning.sales_lines(documents)
     assert [(r["document_id"], r["sku"], r["quantity"]) for r in lines.collect()] == [(None, "a-1", 2.0)]
-    assert cleaning.landing_rejects(headers, details).count() == 0
+    assert cleaning.landing_rejects(documents).count() == 0
     assert cleaning.new_documents(lines, lines).count() == 0
 
 
+def test_documents_without_ids_keep_apart(spark):
+    """Two documents with text ids keep their own items, and a later one still loads."""
+    rows = [
+        entry(1, "FCA", items=[("a-1", "2")]) | {"id": "X1", "number": "N1"},
+        entry(2, "FCA", items=[("a-1", "3")], position=1) | {"id": "X2", "number": "N2"},
+    ]
+    lines = cleaning.sales_lines(landed.documents(table(spark, "erp_documents", rows)))
+    lines = cleaning.dedupe_sales_lines(lines)
+    assert sorted((r["number"], r["quantity"]) for r in lines.collect()) == [("N1", 2.0), ("N2", 3.0)]
+    first, second = lines.filter("number = 'N1'"), lines.filter("number = 'N2'")
+    assert cleaning.new_documents(lines, first).collect() == second.collect()
+
+
 def test_only_plain_decimals_are_numbers(spark):
     items = [(f"s{i}", q) for i, q in enumerate(["5d", "nan", "1e3", "Infinity", " 2.50 ", ".5", "+3"])]
     landing = table(spark, "erp_documents", [entry(1, "FCA", items=items)])
-    lines = cleaning.sales_lines(landed.document_headers(landing), landed.document_details(landing))
+    lines = cleaning.sales_lines(landed.documents(landing))
     assert {r["sku"]: r["quantity"] for r in lines.collect()} == {"s4": 2.5, "s5": 0.5, "s6": 3.0}
 
 

@@ -59,14 +59,14 @@ def test_first_listing_wins_and_local_date_is_kept(spark):
     assert (headers[1]["page"], headers[1]["date"]) == (1, d("2026-10-15"))
     assert headers[2]["date"] is None
     assert headers[3]["date"] == d("2026-10-16")
-    lines = cleaning.sales_lines(landed.document_headers(erp), landed.document_details(erp))
+    lines = cleaning.sales_lines(landed.documents(erp))
     assert {r["sku"] for r in lines.filter(F.col("document_id") == 1).collect()} == {"B"}
 
 
 def test_repeated_sku_keeps_first_quantity(spark):
     erp = table(spark, "erp_documents", [entry(1, "FCA", items=[(" ab-1 ", "3"), ("ab-1", "4"), ("", "5"), ("C", "abc"), ("D", "0")])])
     lines = cleaning.dedupe_sales_lines(
-        cleaning.sales_lines(landed.document_headers(erp), landed.document_details(erp))
+        cleaning.sales_lines(landed.documents(erp))
     ).collect()
     assert [(r["sku"], r["quantity"]) for r in lines] == [("ab-1", 3.0)]
 
@@ -83,7 +83,7 @@ def test_reject_reasons(spark):
     )
     got = {
         (r["document_id"], r["item_position"], r["reason"])
-        for r in cleaning.landing_rejects(landed.document_headers(erp), landed.document_details(erp)).collect()
+        for r in cleaning.landing_rejects(landed.documents(erp)).collect()
     }
     assert got == {
         (1, 0, "blank_code"), (1, 1, "bad_quantity"), (1, 2, "not_positive"),
