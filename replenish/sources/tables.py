@@ -92,14 +92,6 @@ SCHEMAS: dict[str, T.StructType] = {
         ("sku", S),
         ("quantity", D),
     ),
-    "returns": _schema(
-        ("date", DT),
-        ("account", S),
-        ("document_id", L),
-        ("doc_type", S),
-        ("sku", S),
-        ("quantity", D),
-    ),
     "stock_levels": _schema(
         ("snapshot_date", DT),
         ("synced_at", TS),
@@ -175,6 +167,9 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+# A later listing of the same documents has the columns of the first.
+SCHEMAS["erp_relisting"] = SCHEMAS["erp_documents"]
+
 
 def table_path(root: str, name: str) -> str:
     """Location of a table under a tables folder: ``<root>/<name>.parquet``."""
@@ -217,6 +212,10 @@ class Tables:
     def erp_documents(self) -> DataFrame:
         return self.read("erp_documents")
 
+    @cached_property
+    def erp_relisting(self) -> DataFrame:
+        return self.read("erp_relisting")
+
     @cached_property
     def stock_pages(self) -> DataFrame:
         return self.read("stock_pages")
