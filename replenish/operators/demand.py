@@ -36,6 +36,36 @@ def daily_sales(sales: DataFrame) -> DataFrame:
     )
 
 
+SALES_DAY_SUMS = ("lines", "units", "sold_lines", "sold_units")
+
+
+def sales_days(sales: DataFrame) -> DataFrame:
+    """Per date and SKU key: all lines and their units, and those that were really sold (no
+    quotes, positive quantities). Lines without a date or SKU are left out.
+
+    All figures are sums, so those of two batches add up to those of both together.
+    """
+    sold = ~F.coalesce(F.col("is_quote"), F.lit(False)) & (F.col("quantity") > 0)
+    dated = sales.filter(F.col("date").isNotNull() & F.col("sku").isNotNull())
+    return dated.groupBy("date", key("sku").alias("sku")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("quantity").alias("units"),
+        F.count_if(sold).alias("sold_lines"),
+        F.coalesce(F.sum(F.when(sold, F.col("quantity"))), F.lit(0.0)).alias("sold_units"),
+    )
+
+
+def daily_from_sales_days(days: DataFrame) -> DataFrame:
+    """``sales_days`` in the form that the demand measures read."""
+    return days.select(
+        "sku",
+        "date",
+        "units",
+        F.when(F.col("sold_lines") > 0, F.col("sold_units")).alias("staged_units"),
+        F.col("sold_lines").alias("staged_lines"),
+    )
+
+
 def velocity_from_daily(daily: DataFrame) -> DataFrame:
     """All-time velocity per SKU from the daily totals (staged, non-quote)."""
     rows = daily.filter(F.col("staged_lines") > 0)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replenish import config as C
-from replenish.operators import cleaning, demand, planning, reports, stock
+from replenish.operators import cleaning, demand, master_data, planning, reports, stock
 from replenish.plans.context import Context
 from replenish.plans.landing import LandingChain
 from replenish.runtime import new_run_dir
@@ -300,13 +300,15 @@ def purchase_plan(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame
 def build_purchase_plan(
     spark: SparkSession, tables_dir: str, as_of=None, publish_to: str | None = None
 ) -> DataFrame:
-    """Build and publish the purchase plan once the quality checks pass.
+    """Build and publish the purchase plan once the quality checks pass and the
+    master data has no duplicate keys.
 
     The plan replaces the published table whole (by default a new folder
     under the session's checkpoint directory) and the published rows are
     returned.
     """
     ctx = Context(spark, tables_dir, as_of)
+    master_data.require_unique_keys(ctx.tables)
     cleaning.require_passed(quality_checks(ctx))
     plan = PlanChain(ctx).plan
     path = publish_to or f"{new_run_dir(spark, 'purchase_plan')}/purchase_plan"
@@ -318,11 +320,18 @@ def build_stock_traffic_light(
 ) -> DataFrame:
     """Build and publish the stock traffic light; the published rows are
     returned."""
-    light = _chain(spark, tables_dir, as_of).traffic_light
+    chain = _chain(spark, tables_dir, as_of)
+    master_data.require_unique_keys(chain.t)
+    light = chain.traffic_light
     path = publish_to or f"{new_run_dir(spark, 'stock_traffic_light')}/stock_traffic_light"
     return publish_mart(light, path, "stock_traffic_light")
 
 
+def master_data_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Duplicate keys, which stop the planning tables, and broken references."""
+    return master_data.audit(Context(spark, tables_dir).tables)
+
+
 # reports on the plan -----------------------------------------------------------
 
 

@@ -6,12 +6,13 @@ are not added twice.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from replenish.operators import cleaning, reconcile
+from replenish.operators import cleaning, demand, master_data, reconcile
 from replenish.operators import orders as O
 from replenish.plans.landing import LandingChain
 from replenish.plans.planning import PlanChain
@@ -26,16 +27,68 @@ def open_store(spark: SparkSession, tables_dir: str, root: str | None, job: str)
     return Store.create(spark, root or new_run_dir(spark, job), tables_dir)
 
 
+SALES_DAYS = "sales_days"
+
+
+def _changed_days(store: Store, batch: DataFrame) -> DataFrame | None:
+    """The months of the stored SKU-days that a batch of sales touches, with the batch in
+    them; None if it touches none."""
+    new = stored(demand.sales_days(batch), "new-sales-days")
+    months = [r["month"] for r in new.select(F.trunc("date", "month").alias("month")).distinct().collect()]
+    if not months:
+        return None
+    old = [store.read_months(SALES_DAYS, m, _month_end(m)) for m in months]
+    for days in filter(None, old):
+        new = new.unionByName(days)
+    return new.groupBy("date", "sku").agg(*[F.sum(c).alias(c) for c in demand.SALES_DAY_SUMS])
+
+
+def _month_end(start: dt.date) -> dt.date:
+    return (start.replace(day=28) + dt.timedelta(4)).replace(day=1) - dt.timedelta(1)
+
+
+def fill_sales_days(store: Store) -> None:
+    """Build the stored SKU-days from the whole sales history, if the store has none."""
+    if SALES_DAYS not in store.parts:
+        store.commit(months={SALES_DAYS: demand.sales_days(store.read("raw_sales"))})
+
+
+def plan_chain(store: Store, as_of=None) -> PlanChain:
+    """The planning steps over the store, with demand from the stored SKU-days."""
+    fill_sales_days(store)
+    daily = demand.daily_from_sales_days(store.read(SALES_DAYS)) if store.parts[SALES_DAYS] else None
+    return PlanChain(store.context(as_of), daily=daily)
+
+
+def build_planning_tables(store: Store, as_of=None) -> dict[str, DataFrame]:
+    """Publish the purchase plan and the stock traffic light together, in place of the last
+    ones, unless the master data has duplicate keys."""
+    chain = plan_chain(store, as_of)
+    master_data.require_unique_keys(chain.t)
+    return store.commit(
+        replace={"purchase_plan": chain.plan, "stock_traffic_light": chain.traffic_light}
+    )
+
+
 def load_sales(store: Store) -> DataFrame:
     """Append the sale lines of landed documents that the store lacks, and the SKUs among
-    them that the product master lacks; returns the lines."""
+    them that the product master lacks; returns the lines.
+
+    Where the store has SKU-days, the months that the lines belong to are brought up to date
+    in the same version.
+    """
     run = store.context()
     batch = stored(LandingChain(run).sales_batch, "sales-batch")
     orphans = cleaning.orphan_skus(batch, run.tables.products, run.as_of)
     if "orphan_skus" in store.parts:
         orphans = cleaning.new_documents(orphans, store.read("orphan_skus"), ["detected_on", "sku"])
     lines = batch.select(*cleaning.SALES_COLUMNS)
-    return store.commit(append={"raw_sales": lines, "orphan_skus": orphans})["raw_sales"]
+    days = _changed_days(store, lines) if SALES_DAYS in store.parts else None
+    written = store.commit(
+        append={"raw_sales": lines, "orphan_skus": orphans},
+        months={SALES_DAYS: days} if days is not None else None,
+    )
+    return written["raw_sales"]
 
 
 def load_returns(store: Store) -> DataFrame:
@@ -77,9 +130,9 @@ def create_orders(
 ) -> DataFrame:
     """Place the orders that ``request`` asks for, given the day's purchase plan; returns
     the new lines. Order ids that exist already are not created again."""
-    run = store.context(as_of)
-    plan = stored(PlanChain(run).plan, "order-plan")
-    t = run.tables
+    chain = plan_chain(store, as_of)
+    run, t = chain.ctx, chain.t
+    plan = stored(chain.plan, "order-plan")
     created, _, orders, lines = O.create_orders(
         t.purchase_orders, t.order_lines, request(plan), plan, run.as_of
     )
@@ -132,7 +185,10 @@ def reconcile_documents(store: Store) -> DataFrame:
             changed[name] = reconcile.repaired(old, listed, actions)
         rows = actions.select(F.lit(target).alias("target"), *actions.columns)
         report = rows if report is None else report.unionByName(rows)
-    store.commit(replace=changed)
+    # the repair may change any day, so the SKU-days are summed anew
+    sales = changed.get("raw_sales")
+    days = {SALES_DAYS: demand.sales_days(sales)} if sales and SALES_DAYS in store.parts else {}
+    store.commit(replace=changed | days)
     return report
 
 
@@ -143,6 +199,17 @@ def load_sales_documents(
     return load_sales(open_store(spark, tables_dir, out_dir, "load-sales"))
 
 
+def refresh_daily_sales(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Units per SKU and day in a store of the tables: filled from the sales history, then
+    brought up to date by loading the landed documents."""
+    store = open_store(spark, tables_dir, out_dir, "daily-sales")
+    fill_sales_days(store)
+    load_sales(store)
+    return store.read(SALES_DAYS).select("date", "sku", *demand.SALES_DAY_SUMS)
+
+
 def load_return_documents(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None
 ) -> DataFrame:

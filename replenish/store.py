@@ -8,16 +8,23 @@ it wrote. Appending rows copies nothing, and readers of an older version keep it
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import uuid
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from replenish.plans.context import Context
 from replenish.sources.tables import SCHEMAS, Tables, empty_table, table_path
 
 
+def _month(path: str) -> str:
+    """The month (yyyy-MM) in the name of a folder that holds one."""
+    return path.rsplit("month=", 1)[-1]
+
+
 class StoreConflict(RuntimeError):
     """Another job published a version first; run the job again on that one."""
 
@@ -59,6 +66,15 @@ class Store:
             return self.spark.read.schema(SCHEMAS[name]).parquet(*paths)
         return self.spark.read.parquet(*paths)
 
+    def read_months(self, name: str, first: dt.date, last: dt.date) -> DataFrame | None:
+        """The rows from ``first`` to ``last`` of a table stored by month; no other month is
+        opened. None if there are none of those months."""
+        low, high = (f"{d:%Y-%m}" for d in (first, last))
+        paths = [p for p in self.parts.get(name, []) if low <= _month(p) <= high]
+        if not paths:
+            return None
+        return self.spark.read.parquet(*paths).filter(F.col("date").between(first, last))
+
     def context(self, as_of=None) -> Context:
         """The tables of this version for a job; the business day defaults to the newest
         stored stock day."""
@@ -70,10 +86,14 @@ class Store:
         self,
         append: dict[str, DataFrame] | None = None,
         replace: dict[str, DataFrame] | None = None,
+        months: dict[str, DataFrame] | None = None,
     ) -> dict[str, DataFrame]:
         """Publish a version with rows added to some tables and others replaced whole, all
         or nothing; returns what was written. Appending no rows changes nothing.
 
+        Tables in ``months`` are stored by the month of their ``date``: the rows given
+        replace all rows of the months in which they lie, and other months stay.
+
         The rows may be computed from the version being replaced: its files stay.
         """
         parts, written = dict(self.parts), {}
@@ -86,6 +106,16 @@ class Store:
                     parts[name] = [path]
                 elif not written[name].isEmpty():
                     parts[name] = [*parts.get(name, []), path]
+        for name, rows in (months or {}).items():
+            path = f"{self.root}/data/{name}-{uuid.uuid4().hex[:12]}"
+            by_month = rows.withColumn("month", F.date_format("date", "yyyy-MM"))
+            # the rows of one month are few enough for one file
+            by_month.repartition("month").write.partitionBy("month").parquet(path)
+            new = [f"{path}/{folder}" for folder in self._folders(path) if "month=" in folder]
+            given = {_month(p) for p in new}
+            parts[name] = sorted(
+                [*(p for p in parts.get(name, []) if _month(p) not in given), *new], key=_month
+            )
         if parts != self.parts:
             self._publish(parts, self.version + 1)
             self.parts, self.version = parts, self.version + 1
@@ -106,11 +136,14 @@ class Store:
     def _exists(self, path: str) -> bool:
         return self._files(path).exists(self._path(path))
 
-    def _versions(self) -> list[int]:
-        folder = f"{self.root}/versions"
-        if not self._exists(folder):
+    def _folders(self, path: str) -> list[str]:
+        """The names in a folder; none if it doesn't exist."""
+        if not self._exists(path):
             return []
-        names = [f.getPath().getName() for f in self._files(folder).listStatus(self._path(folder))]
+        return [f.getPath().getName() for f in self._files(path).listStatus(self._path(path))]
+
+    def _versions(self) -> list[int]:
+        names = self._folders(f"{self.root}/versions")
         return [int(n.removesuffix(".json")) for n in names if n[:9].isdigit() and n[9:] == ".json"]
 
     def _publish(self, parts: dict[str, list[str]], version: int) -> None:

@@ -55,13 +55,21 @@ class SalesIngest:
             write_epoch(best.select(*KEYS, "page", "position"), self.winners_path, epoch)
             rows = best.select(*batch.columns)
             chain = LandingChain(self.ctx, erp_documents=rows)
+            lines = chain.sales_batch
             entries = rows.select(
-                "account",
-                F.col("id").try_cast("bigint").alias("document_id"),
+                F.col("account").alias("of_account"),
+                F.col("id").try_cast("bigint").alias("of_id"),
+                F.coalesce("number", F.lit("")).alias("of_number"),
                 F.col("page").alias("entry_page"),
                 F.col("position").alias("entry_position"),
             )
-            lines = chain.sales_batch.join(entries, ["account", "document_id"])
+            # documents without a readable id are known by their number
+            same = (
+                (lines["account"] == entries["of_account"])
+                & (lines["number"] == entries["of_number"])
+                & lines["document_id"].eqNullSafe(entries["of_id"])
+            )
+            lines = lines.join(entries, same).drop("of_account", "of_id", "of_number")
             write_epoch(lines, self.lines_path, epoch)
         finally:
             best.unpersist()
@@ -79,9 +87,8 @@ class SalesIngest:
             F.col("b.page").alias("entry_page"),
             F.col("b.position").alias("entry_position"),
         )
-        return lines.join(
-            best, ["account", "document_id", "entry_page", "entry_position"], "left_semi"
-        ).select(*cleaning.SALES_COLUMNS)
+        same = [lines[c].eqNullSafe(best[c]) for c in best.columns]
+        return lines.join(best, same, "left_semi").select(*cleaning.SALES_COLUMNS)
 
 
 def ingest_sales_stream(

@@ -5,7 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from replenish.plans import store_jobs
+from replenish.operators import demand
+from replenish.operators.master_data import DuplicateKeys
+from replenish.plans import planning, store_jobs
+from replenish.plans.planning import PlanChain
 from replenish.store import Store, StoreConflict
 from tests.builders import d, table
 from tests.test_edge_cases import entry
@@ -98,3 +101,60 @@ def test_repair_of_each_kind(spark, scratch):
     rows = store.read("raw_sales").select("document_id", "sku", "quantity").collect()
     assert sorted(map(tuple, rows)) == [(1, "A", 2.0), (1, "A", 2.0), (1, "B", 1.0), (2, "A", 5.0), (4, "C", 3.0), (5, "A", 9.0), (7, "A", 9.0)]
     assert store.read("returns").count() == 2
+
+
+def test_stored_days_follow_every_load(spark, folder, scratch):
+    """After any load the SKU-days equal those of the whole history, and only the months of
+    the load are written again; the plan from them is the plan from the sales."""
+    store = Store.create(spark, scratch, folder)
+    store_jobs.fill_sales_days(store)
+    before = set(store.parts["sales_days"])
+    late = {"date": d("2024-02-29"), "account": "MAIN", "document_id": 5, "sku": " ace-000000", "quantity": 2.0}
+    store_jobs.load_sales(store)
+    kept = before & set(store.parts["sales_days"])
+    assert 0 < len(before - kept) <= 3
+
+    days = store_jobs._changed_days(store, table(spark, "raw_sales", [late, late, late | {"sku": None}]))
+    store.commit(append={"raw_sales": table(spark, "raw_sales", [late, late])}, months={"sales_days": days})
+    columns = ["date", "sku", *demand.SALES_DAY_SUMS]
+    expected = demand.sales_days(store.read("raw_sales")).select(*columns)
+    found = store.read("sales_days").select(*columns)
+    assert found.count() == expected.count() and found.exceptAll(expected).isEmpty()
+    one_day = store.read_months("sales_days", d("2024-02-29"), d("2024-02-29"))
+    assert one_day.filter("sku = 'ACE-000000'").first()["lines"] >= 2
+    assert {p.rsplit("month=", 1)[1][:7] for p in one_day.inputFiles()} == {"2024-02"}
+
+    tables = store_jobs.build_planning_tables(store)
+    plain = PlanChain(store.context())
+    for name, rows in (("purchase_plan", plain.plan), ("stock_traffic_light", plain.traffic_light)):
+        same = [c for c in rows.columns if c != "computed_at"]
+        assert tables[name].select(*same).exceptAll(rows.select(*same)).isEmpty()
+        assert "raw_sales" not in store_jobs.plan_chain(store).plan._jdf.queryExecution().toString()
+
+
+def test_duplicate_keys_stop_the_planning_tables(spark, scratch):
+    rows = {
+        "products": [{"sku": "a", "state": "Activo", "kind": "Producto"}, {"sku": "A "}, {"sku": "b", "state": "Activo", "kind": "Producto"}],
+        "product_sources": [{"sku": "A", "supplier_id": "1.0"}, {"sku": "c", "supplier_id": "9"}, {"sku": "d"}],
+        "supplier_terms": [{"supplier_id": "1"}],
+        "bundle_parts": [{"bundle_sku": "a", "component_sku": " B"}, {"bundle_sku": "a", "component_sku": "x"}, {"bundle_sku": "b", "component_sku": "X"}],
+        "stock_levels": [{"snapshot_date": d("2026-10-16")}],
+        "raw_sales": [],
+    }
+    for name, given in rows.items():
+        table(spark, name, given).write.parquet(f"{scratch}/tables/{name}.parquet")
+    found = {tuple(r) for r in planning.master_data_audit(spark, f"{scratch}/tables").collect()}
+    assert found == {
+        ("products", "duplicate key", "A", 2, True),
+        ("products", "no source", "B", 1, False),
+        ("product_sources", "unknown supplier", "C", 1, False),
+        ("product_sources", "unknown supplier", "D", 1, False),
+        ("bundle_parts", "unknown component", "X", 2, False),
+    }
+    store = Store.create(spark, f"{scratch}/store", f"{scratch}/tables")
+    with pytest.raises(DuplicateKeys, match="products A"):
+        store_jobs.build_planning_tables(store)
+    assert "purchase_plan" not in store.parts
+    for job in (planning.build_purchase_plan, planning.build_stock_traffic_light):
+        with pytest.raises(DuplicateKeys):
+            job(spark, f"{scratch}/tables", publish_to=f"{scratch}/published")
