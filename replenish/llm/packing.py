@@ -10,37 +10,82 @@ length.
 
 from __future__ import annotations
 
+import json
 import os
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
+from replenish.llm.byte_bpe import SPLIT_PATTERN
 from replenish.llm.tables import read_table, stored
 from replenish.llm.word_hashes import text_slices
 
 PIECE_COLUMNS = "piece int, start long, length long, ids binary"
 
 
+def _ranks(tokenizer: dict) -> dict[bytes, int] | None:
+    """The tokens' bytes and ids of a plain byte-level BPE whose ids follow its merges; None
+    for any other tokenizer."""
+    model, splitter = tokenizer["model"], tokenizer.get("pre_tokenizer") or {}
+    plain = (
+        model.get("type") == "BPE"
+        and splitter.get("type") == "ByteLevel"
+        and splitter.get("use_regex", True)
+        and not splitter.get("add_prefix_space")
+        and not tokenizer.get("normalizer")
+        and not model.get("ignore_merges")
+    )
+    if not plain:
+        return None
+    joined = ["".join(m if isinstance(m, list) else m.split(" ")) for m in model["merges"]]
+    merged = [model["vocab"][token] for token in joined]
+    # printable characters stand for their own byte, those from 256 on for the others
+    own = {c for first, last in ((33, 126), (161, 172), (174, 255)) for c in range(first, last + 1)}
+    others = [b for b in range(256) if b not in own]
+    of_character = {chr(b): b for b in own} | {chr(256 + i): b for i, b in enumerate(others)}
+    special = {t["content"] for t in tokenizer.get("added_tokens", [])}
+    ranks = {
+        bytes(of_character[c] for c in token): number
+        for token, number in model["vocab"].items()
+        if token not in special
+    }
+    return ranks if merged == sorted(merged) and len(ranks) == len(merged) + 256 else None
+
+
+def encoder(tokenizer_json: str) -> Callable[[list[str]], list[list[int]]]:
+    """Texts to token ids by a tokenizer file's content, special tokens read as text.
+
+    Plain byte-level BPE runs in tiktoken, which gives the same ids in a fifth of the time.
+    """
+    ranks = _ranks(json.loads(tokenizer_json))
+    if ranks is not None:
+        encoding = tiktoken.Encoding(
+            "packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        )
+        return lambda texts: [encoding.encode_ordinary(text) for text in texts]
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.encode_special_tokens = True
+    return lambda texts: [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
 def _cutter(tokenizer_json: str, capacity: int, end_id: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokenizer.encode_special_tokens = True
+        encode = encoder(tokenizer_json)
         for batch in batches:
             for first, end in text_slices(batch["text"]):
                 part = batch.slice(first, end - first)
                 texts = [t or "" for t in part["text"].to_pylist()]
                 rows, pieces, starts, lengths, ids = [], [], [], [], []
-                encoded = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-                for row, one in enumerate(encoded):
-                    tokens = np.array([*one.ids, end_id], "<u4")
+                for row, one in enumerate(encode(texts)):
+                    tokens = np.array([*one, end_id], "<u4")
                     start, piece = 0, 0
                     stop = len(tokens) % capacity or capacity
                     while start < len(tokens):
