@@ -7,10 +7,12 @@ that number; similar light sets share one. A heavy set scans the inverted lists
 rarest shingles: so many that a similar set must be in one of the lists. The boundary
 between the two is the size at which both together write and read the fewest entries.
 
-Most lists are short. Their members are compared in pairs by bit maps, which tell at once
-that most are too different. In a long list all members are compared with one of them, its
-pivot, which links most copies. Those that stay apart then meet the others over the
-shingles that the pivot lacks. Every link counts only if the full sets confirm it.
+The members of a list are compared by bit maps, which tell at once that most are too
+different. In all but short lists each member first meets only the one partner that most
+others may be similar to, and then those that are still in other components. Lists that are
+too long for one task have a pivot that all members are compared with; those that stay
+apart meet the others over the shingles that the pivot lacks. Every link counts only if the
+full sets confirm it.
 """
 
 from __future__ import annotations
@@ -30,8 +32,9 @@ from replenish.llm.word_hashes import mix, shingle_sets, text_slices
 
 #: The largest size for which subsets are considered.
 MOST_LIGHT = 12
-#: Members of a list that are compared in pairs; longer lists have a pivot.
+#: Members of a list that all meet at once, and of one that a task compares by bit maps.
 SHORT_LIST = 16
+LONG_LIST = 4096
 #: Shingles are counted in 2**18 counters, and up to so many ids are sent to every task.
 _COUNTER_BITS = 18
 _BROADCAST_IDS = 1_000_000
@@ -205,37 +208,78 @@ def _set_writer(width: int):
     return write
 
 
-def _pair_finder(percent: int):
-    """Pairs (a, b) of members of a list whose bit maps leave them a chance."""
+def _possible_partners(sizes: np.ndarray, maps: list[np.ndarray], percent: int):
+    """(rows, partners, passed) blocks of members of a list; ``passed`` tells which pairs the
+    bit maps don't part. Every pair of similar sizes is in one block, or in two."""
+    lengths = np.array([len(m) for m in maps])
+    for length in np.unique(lengths):
+        own = np.flatnonzero(lengths == length)
+        double = np.flatnonzero(lengths == 2 * length)
+        others = np.concatenate([own, double])
+        folded = [maps[i][:length] ^ maps[i][length:] for i in double]
+        bits = np.stack([*(maps[i] for i in own), *folded])
+        step = max(1, (1 << 21) // bits.size)
+        for first in range(0, len(own), step):
+            rows = own[first : first + step]
+            apart = np.bitwise_count(bits[first : first + len(rows), None] ^ bits[None]).sum(axis=2)
+            one, other = sizes[rows][:, None], sizes[others][None]
+            close = 100 * np.minimum(one, other) >= percent * np.maximum(one, other)
+            passed = close & (one + other - apart >= 2 * least_common(one, other, percent))
+            yield rows, others, passed & (rows[:, None] != others[None])
+
+
+def _pair_finder(percent: int, rest: bool):
+    """Pairs (a, b) of members of a list whose bit maps leave them a chance: first one pair
+    for each member, and as the ``rest`` those of different components."""
+
+    def pairs(members: list[dict]) -> np.ndarray:
+        nodes = np.array([m["node"] for m in members], np.int64)
+        sizes = np.array([m["n"] for m in members], np.int64)
+        own = np.array([m["component"] for m in members], np.int64)
+        maps = [np.frombuffer(m["bits"], np.uint64) for m in members]
+        if rest:
+            blocks = [(r, o, p & (own[r][:, None] != own[o][None])) for r, o, p in _possible_partners(sizes, maps, percent)]
+            met = [(r[i], o[j]) for r, o, p in blocks for i, j in [np.nonzero(p)]]
+            one, other = (np.concatenate(side) for side in zip(*met, strict=True))
+        else:
+            partners = np.zeros(len(nodes), np.int64)
+            for rows, others, passed in _possible_partners(sizes, maps, percent):
+                np.add.at(partners, rows, passed.sum(axis=1))
+                np.add.at(partners, others, passed.sum(axis=0))
+            rank = partners * len(nodes) + np.argsort(np.argsort(-nodes))
+            best = np.full(len(nodes), -1, np.int64)
+            for rows, others, passed in _possible_partners(sizes, maps, percent):
+                best[rows] = np.maximum(best[rows], np.where(passed, rank[others], -1).max(axis=1))
+                best[others] = np.maximum(best[others], np.where(passed, rank[rows][:, None], -1).max(axis=0))
+            one = np.flatnonzero(best >= 0)
+            order = np.argsort(rank)
+            other = order[np.searchsorted(rank[order], best[one])]
+        a, b = nodes[one], nodes[other]
+        return np.stack([np.maximum(a, b), np.minimum(a, b)], axis=1)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = set()
-            for members in batch["members"]:
-                own = [
-                    (m["node"], (m["n"], np.frombuffer(m["bits"], np.uint64)))
-                    for m in members.as_py()
-                ]
-                for i, (a, one) in enumerate(own):
-                    for b, other in own[:i]:
-                        pair = (max(a, b), min(a, b))
-                        if pair not in found and may_be_similar(one, other, percent):
-                            found.add(pair)
-            pairs = np.array(sorted(found), np.int64).reshape(-1, 2)
+            found = [np.zeros((0, 2), np.int64), *(pairs(m.as_py()) for m in batch["members"])]
+            found = np.unique(np.concatenate(found), axis=0)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"]
+                [pa.array(found[:, 0]), pa.array(found[:, 1])], names=["a", "b"]
             )
 
     return find
 
 
-def _close_pairs(lists: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """(a, b) of the sets that short lists bring together and bit maps don't part."""
-    members = lists.join(nodes.select("node", "n", "bits"), "node")
-    members = members.groupBy("key").agg(
-        F.collect_list(F.struct("node", "n", "bits")).alias("members")
-    )
-    return members.select("members").mapInArrow(_pair_finder(percent), "a long, b long").distinct()
+def _close_pairs(
+    lists: DataFrame, nodes: DataFrame, percent: int, components: DataFrame | None = None
+) -> DataFrame:
+    """(a, b) of sets that ``lists`` bring together and bit maps don't part: one partner for
+    each, or with ``components`` all partners that aren't yet in its own."""
+    if components is not None:
+        nodes = nodes.join(components, "node", "left")
+    component = F.coalesce("component", "node") if components is not None else F.col("node")
+    sets = nodes.select("node", F.struct("node", "n", "bits", component.alias("component")).alias("member"))
+    members = lists.join(sets, "node").groupBy("key").agg(F.collect_list("member").alias("members"))
+    finder = _pair_finder(percent, components is not None)
+    return members.select("members").mapInArrow(finder, "a long, b long").distinct()
 
 
 def _comparer(percent: int):
@@ -289,14 +333,15 @@ def _with_pivots(lists: DataFrame) -> DataFrame:
     return lists.join(pivots, "key").filter("node != b").selectExpr("node a", "b").distinct()
 
 
-def _apart(compared: DataFrame, links: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+def _apart(
+    compared: DataFrame, components: DataFrame, nodes: DataFrame, percent: int
+) -> DataFrame:
     """(a, b) of members with a common pivot that may be similar but aren't yet in one
     component.
 
     In the order of shingles that their pivot gives, similar sets share one of their
     first, with enough shingles after it in both.
     """
-    components = stored(connected_components(links), "joined-sets")
     named = (
         compared.join(components.toDF("a", "own"), "a", "left")
         .join(components.toDF("b", "other"), "b", "left")
@@ -344,12 +389,16 @@ def _links(
     lists: DataFrame, pairs: DataFrame, sets: DataFrame, nodes: DataFrame, percent: int
 ) -> DataFrame:
     """Links (a, b) that give the components of all similar sets: those among ``pairs``,
-    and enough of those between the members of the long ``lists`` (key, node, size)."""
-    star = _with_pivots(lists).withColumn("pivot", F.lit(True))
+    and enough of those between the members of ``lists`` (key, node, size)."""
+    long = lists.filter(F.col("size") > LONG_LIST)
+    star = _with_pivots(long).withColumn("pivot", F.lit(True))
     compared = _compare(star.union(pairs.withColumn("pivot", F.lit(False))), sets, percent)
     links = compared.filter("linked").select("a", "b")
-    rest = _apart(compared.filter("pivot"), links, nodes, percent)
-    rest = _with_bits(rest, nodes, percent).withColumn("pivot", F.lit(False))
+    components = stored(connected_components(links), "joined-sets")
+    middle = lists.filter((F.col("size") > SHORT_LIST) & (F.col("size") <= LONG_LIST))
+    rest = _close_pairs(middle, nodes, percent, components)
+    apart = _apart(compared.filter("pivot"), components, nodes, percent)
+    rest = rest.union(_with_bits(apart, nodes, percent)).distinct().withColumn("pivot", F.lit(False))
     return links.union(_compare(rest, sets, percent).filter("linked").select("a", "b"))
 
 
@@ -412,10 +461,14 @@ def similar_documents(
     )
     shared = entries.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1")
     lists = stored(entries.join(shared, "key"), "shared-lists")
-    short = F.col("size") <= SHORT_LIST
-    pairs = stored(_close_pairs(lists.filter(short), sets, percent), "close-pairs")
-    lists = lists.filter(~short)
-    met = lists.select("node").union(pairs.select("a")).union(pairs.select("b")).distinct()
+    short = lists.filter(F.col("size") <= SHORT_LIST)
+    one, other = short.alias("one"), short.alias("other")
+    together = one.join(other, "key").filter("one.node > other.node")
+    together = together.selectExpr("one.node a", "other.node b").distinct()
+    middle = lists.filter((F.col("size") > SHORT_LIST) & (F.col("size") <= LONG_LIST))
+    pairs = _with_bits(together, sets, percent).union(_close_pairs(middle, sets, percent))
+    pairs = stored(pairs.distinct(), "close-pairs")
+    met = lists.filter(F.col("size") > LONG_LIST).select("node").union(pairs.select("a")).union(pairs.select("b")).distinct()
     nodes = stored(sets.drop("rarest", "scanned").join(met, "node"), "met-sets")
     links = _links(lists, pairs, _full_sets(texts, nodes, shingle_words), nodes, percent)
     named = connected_components(links).join(nodes.select("node", "doc_id", "high", "low"), "node")

@@ -45,10 +45,10 @@ def made_texts(seed: int) -> list[str]:
     return texts
 
 
-@pytest.mark.parametrize("percent, short", [(80, 3), (80, 16), (65, 3)])
-def test_components_equal_all_pairs(spark, monkeypatch, percent, short):
-    monkeypatch.setattr(ngram_join, "SHORT_LIST", short)
-    texts = made_texts(percent + short)
+@pytest.mark.parametrize("percent, long", [(80, 3), (80, 4096), (65, 4096)])
+def test_components_equal_all_pairs(spark, monkeypatch, percent, long):
+    monkeypatch.setattr(ngram_join, "LONG_LIST", long)
+    texts = made_texts(percent + long)
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r["doc_id"]: r["component_id"] for r in similar_documents(docs, percent=percent).collect()}
     assert [found[i] for i in range(len(texts))] == components(texts, percent)
