@@ -8,11 +8,11 @@ rarest shingles: so many that a similar set must be in one of the lists. The bou
 between the two is the size at which both together write and read the fewest entries.
 
 The members of a list are compared by bit maps, which tell at once that most are too
-different. In all but short lists each member first meets only the one partner that most
-others may be similar to, and then those that are still in other components. Lists that are
-too long for one task have a pivot that all members are compared with; those that stay
-apart meet the others over the shingles that the pivot lacks. Every link counts only if the
-full sets confirm it.
+different. Lists with the same members count once. In all but short lists each member first
+meets, in two of its lists, only the one partner that most others may be similar to, and then
+those that are still in other components. Lists that are too long for one task have a pivot
+that all members are compared with; those that stay apart meet the others over the shingles
+that the pivot lacks. Every link counts only if the full sets confirm it.
 """
 
 from __future__ import annotations
@@ -35,8 +35,10 @@ MOST_LIGHT = 12
 #: Members of a list that all meet at once, and of one that a task compares by bit maps.
 SHORT_LIST = 16
 LONG_LIST = 4096
-#: Shingles are counted in 2**18 counters, and up to so many ids are sent to every task.
-_COUNTER_BITS = 18
+#: Shingles are counted in 2**22 counters, which tasks send in blocks of 2**16, and up to so
+#: many ids are sent to every task.
+_COUNTER_BITS = 22
+_BLOCK_BITS = 16
 _BROADCAST_IDS = 1_000_000
 
 
@@ -113,23 +115,43 @@ def may_be_similar(one: tuple[int, np.ndarray], other: tuple[int, np.ndarray], p
     return size + size_other - apart >= 2 * least_common(size, size_other, percent)
 
 
+def _counters(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - _COUNTER_BITS)).astype(np.int64)
+
+
 def _shingle_counts(docs: DataFrame, width: int) -> np.ndarray:
     """How many shingles of all documents fall on each counter. Frequent shingles stand
     out from the others on their counters whatever the size of the corpus."""
+    block_size = 1 << _BLOCK_BITS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << _COUNTER_BITS, np.int64)
         for _, hashes, _ in _sets(batches, width):
-            at = (hashes >> np.uint64(64 - _COUNTER_BITS)).astype(np.int64)
-            counts += np.bincount(at, minlength=len(counts))
-        at = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(counts[at])], names=["at", "n"])
+            np.add.at(counts, _counters(hashes), 1)
+        for block, own in enumerate(counts.reshape(-1, block_size)):
+            at = np.flatnonzero(own)
+            if len(at):
+                # gaps and small numbers compress well
+                cells = [np.diff(at, prepend=0).astype(np.uint16).tobytes(), own[at].tobytes()]
+                columns = [pa.array([block], pa.int32()), *(pa.array([c], pa.binary()) for c in cells)]
+                yield pa.RecordBatch.from_arrays(columns, names=["block", "gaps", "n"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for row in batch.to_pylist():
+                total = totals.setdefault(row["block"], np.zeros(block_size, np.int64))
+                total[np.cumsum(np.frombuffer(row["gaps"], np.uint16), dtype=np.int64)] += np.frombuffer(row["n"], np.int64)
+        columns = [pa.array(list(totals), pa.int32()), pa.array([t.tobytes() for t in totals.values()], pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, names=["block", "n"])
 
-    found = docs.select("text").mapInArrow(count, "at long, n long")
-    found = found.groupBy("at").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(1 << _COUNTER_BITS, np.int64)
-    counts[found["at"].to_numpy()] = found["n"].to_numpy()
-    return counts
+    found = docs.select("text").mapInArrow(count, "block int, gaps binary, n binary")
+    found = found.repartition("block").mapInArrow(add, "block int, n binary")
+    counts = np.zeros((1 << _COUNTER_BITS - _BLOCK_BITS, block_size), np.int64)
+    # one row for each block of counters
+    for row in found.collect():
+        counts[row["block"]] = np.frombuffer(row["n"], np.int64)
+    return np.minimum(counts.reshape(-1), 2**31 - 1).astype(np.int32)
 
 
 def _signer(width: int, percent: int, counts: np.ndarray):
@@ -141,7 +163,7 @@ def _signer(width: int, percent: int, counts: np.ndarray):
         for part, hashes, bounds in _sets(batches, width):
             sizes = np.diff(bounds)
             rows = np.repeat(np.arange(len(part)), sizes)
-            often = counts[(hashes >> np.uint64(64 - _COUNTER_BITS)).astype(np.int64)]
+            often = counts[_counters(hashes)]
             order = np.lexsort((hashes, often, rows))
             place = np.arange(len(hashes)) - bounds[rows]
             scans = place < list_entries(sizes, percent)[rows]
@@ -268,18 +290,26 @@ def _pair_finder(percent: int, rest: bool):
     return find
 
 
-def _close_pairs(
-    lists: DataFrame, nodes: DataFrame, percent: int, components: DataFrame | None = None
-) -> DataFrame:
-    """(a, b) of sets that ``lists`` bring together and bit maps don't part: one partner for
-    each, or with ``components`` all partners that aren't yet in its own."""
-    if components is not None:
-        nodes = nodes.join(components, "node", "left")
-    component = F.coalesce("component", "node") if components is not None else F.col("node")
-    sets = nodes.select("node", F.struct("node", "n", "bits", component.alias("component")).alias("member"))
-    members = lists.join(sets, "node").groupBy("key").agg(F.collect_list("member").alias("members"))
-    finder = _pair_finder(percent, components is not None)
-    return members.select("members").mapInArrow(finder, "a long, b long").distinct()
+def _first_lists(lists: DataFrame) -> DataFrame:
+    """Two of each set's ``lists`` (key, node), drawn so that near copies draw the same."""
+    drawn = F.expr("array(min_by(key, xxhash64(key)), min_by(key, xxhash64(key, 1)))")
+    return lists.groupBy("node").agg(drawn.alias("keys")).select("node", F.explode(F.array_distinct("keys")).alias("key"))
+
+
+def _mixed_lists(lists: DataFrame, components: DataFrame) -> DataFrame:
+    """(key, node, component) of ``lists`` whose members aren't all in one component yet."""
+    own = lists.select("key", "node").join(components, "node", "left")
+    own = own.withColumn("component", F.coalesce("component", "node"))
+    range_ = own.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return own.join(range_.filter("low < high").select("key"), "key")
+
+
+def _close_pairs(lists: DataFrame, nodes: DataFrame, percent: int, rest: bool) -> DataFrame:
+    """(a, b) of sets that ``lists`` (key, node, component) bring together and bit maps don't
+    part: one partner for each, or as the ``rest`` all that are in other components."""
+    sets = lists.join(nodes.select("node", "n", "bits"), "node")
+    members = sets.groupBy("key").agg(F.collect_list(F.struct("node", "n", "bits", "component")).alias("members"))
+    return members.select("members").mapInArrow(_pair_finder(percent, rest), "a long, b long").distinct()
 
 
 def _comparer(percent: int):
@@ -386,35 +416,50 @@ def _with_bits(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
 
 
 def _links(
-    lists: DataFrame, pairs: DataFrame, sets: DataFrame, nodes: DataFrame, percent: int
+    lists: DataFrame, pairs: DataFrame, texts: DataFrame, nodes: DataFrame, width: int, percent: int
 ) -> DataFrame:
     """Links (a, b) that give the components of all similar sets: those among ``pairs``,
     and enough of those between the members of ``lists`` (key, node, size)."""
     long = lists.filter(F.col("size") > LONG_LIST)
     star = _with_pivots(long).withColumn("pivot", F.lit(True))
-    compared = _compare(star.union(pairs.withColumn("pivot", F.lit(False))), sets, percent)
+    pairs = stored(star.union(pairs.withColumn("pivot", F.lit(False))), "close-pairs")
+    compared = _compare(pairs, _full_sets(texts, nodes, pairs, width), percent)
     links = compared.filter("linked").select("a", "b")
     components = stored(connected_components(links), "joined-sets")
     middle = lists.filter((F.col("size") > SHORT_LIST) & (F.col("size") <= LONG_LIST))
-    rest = _close_pairs(middle, nodes, percent, components)
+    rest = _close_pairs(_mixed_lists(middle, components), nodes, percent, True)
     apart = _apart(compared.filter("pivot"), components, nodes, percent)
     rest = rest.union(_with_bits(apart, nodes, percent)).distinct().withColumn("pivot", F.lit(False))
-    return links.union(_compare(rest, sets, percent).filter("linked").select("a", "b"))
-
-
-def _full_sets(texts: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
-    """(node, shingles) of ``nodes``, from one document of each."""
-    ids = nodes.select("doc_id").distinct()
-    if ids.count() <= _BROADCAST_IDS:
-        ids = F.broadcast(ids)
+    rest = stored(rest, "other-pairs")
+    compared = _compare(rest, _full_sets(texts, nodes, rest, width), percent)
+    return links.union(compared.filter("linked").select("a", "b"))
+
+
+def _full_sets(texts: DataFrame, nodes: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
+    """(node, shingles) of the ``nodes`` in ``pairs`` (a, b), from one document of each."""
+    met = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    nodes = stored(nodes.select("node", "doc_id", "high", "low").join(met, "node"), "met-sets")
+    ids, names = nodes.select("doc_id").distinct(), nodes.select("high", "low", "node")
+    if nodes.count() <= _BROADCAST_IDS:
+        ids, names = F.broadcast(ids), F.broadcast(names)
     again = texts.join(ids, texts["doc_id"].eqNullSafe(ids["doc_id"]), "left_semi")
     sets = again.select("text").mapInArrow(
         _set_writer(width), "high long, low long, shingles binary"
     )
-    found = sets.join(nodes.select("high", "low", "node"), ["high", "low"])
+    found = sets.join(names, ["high", "low"])
     return stored(found.groupBy("node").agg(F.first("shingles").alias("shingles")), "full-sets")
 
 
+def _different_lists(lists: DataFrame) -> DataFrame:
+    """``lists`` (key, node, size) without those that have the same members as another: all
+    shingles of a shared passage bring the same sets together."""
+    members = lists.groupBy("key").agg(
+        F.first("size").alias("size"), *(F.expr(f"bit_xor(xxhash64(node, {i}))").alias(f"members_{i}") for i in (1, 2))
+    )
+    kept = members.groupBy("size", "members_1", "members_2").agg(F.min("key").alias("key"))
+    return stored(lists.join(kept.select("key"), "key"), "different-lists")
+
+
 def similar_documents(
     docs: DataFrame, *, shingle_words: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -460,18 +505,16 @@ def similar_documents(
         _lister(most, percent), "key long, node long"
     )
     shared = entries.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1")
-    lists = stored(entries.join(shared, "key"), "shared-lists")
+    lists = _different_lists(stored(entries.join(shared, "key"), "shared-lists"))
     short = lists.filter(F.col("size") <= SHORT_LIST)
     one, other = short.alias("one"), short.alias("other")
     together = one.join(other, "key").filter("one.node > other.node")
     together = together.selectExpr("one.node a", "other.node b").distinct()
     middle = lists.filter((F.col("size") > SHORT_LIST) & (F.col("size") <= LONG_LIST))
-    pairs = _with_bits(together, sets, percent).union(_close_pairs(middle, sets, percent))
-    pairs = stored(pairs.distinct(), "close-pairs")
-    met = lists.filter(F.col("size") > LONG_LIST).select("node").union(pairs.select("a")).union(pairs.select("b")).distinct()
-    nodes = stored(sets.drop("rarest", "scanned").join(met, "node"), "met-sets")
-    links = _links(lists, pairs, _full_sets(texts, nodes, shingle_words), nodes, percent)
-    named = connected_components(links).join(nodes.select("node", "doc_id", "high", "low"), "node")
+    first = _first_lists(middle).withColumn("component", F.col("node"))
+    pairs = _with_bits(together, sets, percent).union(_close_pairs(first, sets, percent, False))
+    links = _links(lists, pairs.distinct(), texts, sets, shingle_words, percent)
+    named = connected_components(links).join(sets.select("node", "doc_id", "high", "low"), "node")
     lowest = named.groupBy("component").agg(F.min("doc_id").alias("lowest"))
     joined = named.join(lowest, "component").select("high", "low", "lowest")
     by_set = alone.join(joined, ["high", "low"], "left").select(
