@@ -142,6 +142,18 @@ def window_sales(sales: DataFrame, as_of, days: int = DEMAND_WINDOW_DAYS) -> Dat
     )
 
 
+def planning_sales(sales: DataFrame, as_of) -> DataFrame:
+    """Sales in any window that the purchase plan of the business days looks at: recent
+    demand, the monthly history and the previous calendar year."""
+    ds = business_days(as_of)
+    starts = (
+        F.date_sub(_date(ds[0]), DEMAND_WINDOW_DAYS),
+        F.add_months(_date(ds[0]), -HISTORY_MONTHS),
+        _date(dt.date(ds[0].year - 1, 1, 1)),
+    )
+    return sales.filter((F.col("date") >= F.least(*starts)) & (F.col("date") <= _date(ds[-1])))
+
+
 def business_days(as_of) -> list[dt.date]:
     """One business day or several, as a sorted list of dates."""
     if isinstance(as_of, (list, tuple, set)):

@@ -257,6 +257,11 @@ def supplier_sales_rank(planned: DataFrame) -> DataFrame:
     return ranked.withColumn("sales_rank", F.col("sales_rank").cast("int"))
 
 
+def net_cost() -> Column:
+    """The cost without VAT."""
+    return round_half_away(F.col("cost") / F.lit(C.VAT_DIVISOR), 2)
+
+
 def purchase_plan(ranked: DataFrame, peak: DataFrame) -> DataFrame:
     """The purchase plan: planning base, projection, status and rank, with
     last year's peak month and the cost net of VAT; the 23 plan columns
@@ -265,7 +270,7 @@ def purchase_plan(ranked: DataFrame, peak: DataFrame) -> DataFrame:
         ranked.join(peak, ["as_of", "sku"], "left")
         .withColumn("peak_units", F.coalesce(F.col("peak_units"), F.lit(0.0)))
         .withColumn("seasonal_factor", round_half_away("seasonal_factor", 2))
-        .withColumn("net_cost", round_half_away(F.col("cost") / F.lit(C.VAT_DIVISOR), 2))
+        .withColumn("net_cost", net_cost())
         .withColumn("computed_at", F.current_timestamp())
         .select("as_of", *PLAN_COLUMNS)
     )

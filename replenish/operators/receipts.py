@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from replenish import config as C
 from replenish.config import TOLERANCE
-from replenish.functions import key, running_sum, trim_ws, truncate_to_long
+from replenish.functions import key, running_sum, sequence_number, trim_ws, truncate_to_long
 from replenish.operators.reports import open_order_ids
 
 
@@ -154,7 +154,7 @@ def touched_orders(applied: DataFrame) -> DataFrame:
     return applied.filter(F.col("changed")).select("order_id").distinct()
 
 
-def settle_orders(order_lines: DataFrame, applied: DataFrame) -> DataFrame:
+def settle_orders(order_lines: DataFrame, applied: DataFrame, *, shared: bool = False) -> DataFrame:
     """Lines of touched orders after the update, with the order's new state.
 
     A line takes its new received count where matched, else its stored count
@@ -165,28 +165,35 @@ def settle_orders(order_lines: DataFrame, applied: DataFrame) -> DataFrame:
 
     Matched lines are found again by order, SKU key and their ordered and
     stored received counts: lines equal in all of these receive the same
-    update, so one result row per such group is joined back.
+    update, so one result row per such group is joined back. Where the offer was
+    ``shared`` among the lines, equal lines may receive different counts: they
+    are numbered, and the largest count goes to the first.
     """
     touched = touched_orders(applied)
-    updates = (
-        applied.select(
-            "order_id",
-            F.col("sku").alias("sku_key"),
-            "ordered",
-            F.col("received").alias("received_before"),
-            "new_received",
-        )
-        .groupBy("order_id", "sku_key", "ordered", "received_before")
-        .agg(F.max("new_received").alias("new_received"))
+    same = ["order_id", "sku_key", "ordered", "received_before"]
+    updates = applied.select(
+        "order_id",
+        F.col("sku").alias("sku_key"),
+        "ordered",
+        F.col("received").alias("received_before"),
+        "new_received",
     )
+    if shared:
+        updates = sequence_number(updates, same, [F.col("new_received").desc()], "copy")
+    else:
+        updates = updates.groupBy(*same).agg(F.max("new_received").alias("new_received"))
     lines = order_lines.join(touched, "order_id", "left_semi").select(
         "*",
         key("sku").alias("sku_key"),
         F.coalesce(F.col("received"), F.lit(0)).cast("bigint").alias("received_before"),
     )
-    lines = lines.join(
-        updates, ["order_id", "sku_key", "ordered", "received_before"], "left"
-    ).withColumn("received", F.coalesce(F.col("new_received"), F.col("received_before")))
+    if shared:
+        order = [F.col("product_name").asc_nulls_first(), F.col("net_cost").asc_nulls_first()]
+        lines = sequence_number(lines, same, order, "copy")
+        same = [*same, "copy"]
+    lines = lines.join(updates, same, "left").withColumn(
+        "received", F.coalesce(F.col("new_received"), F.col("received_before"))
+    )
     totals = lines.groupBy("order_id").agg(
         F.sum("ordered").alias("t_ordered"), F.sum("received").alias("t_received")
     )

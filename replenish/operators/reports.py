@@ -10,7 +10,8 @@ from replenish.functions import key, round_half_away, sequence_number, supplier_
 from replenish.operators.planning import PLAN_COLUMNS
 
 
-def _for_supplier(plan: DataFrame, supplier: str | None) -> DataFrame:
+def for_supplier(plan: DataFrame, supplier: str | None) -> DataFrame:
+    """One supplier's rows, or all for ``'TODOS'``."""
     if supplier is None or supplier == C.ALL_SUPPLIERS:
         return plan
     return plan.filter(F.col("supplier") == F.lit(supplier))
@@ -20,7 +21,7 @@ def purchase_catalog(plan: DataFrame, supplier: str | None = C.NO_SUPPLIER) -> D
     """One supplier's plan rows (``'TODOS'`` for all) in buying order: most
     urgent first, then largest quantities, then SKU; ``position`` is the
     1-based place in that order."""
-    rows = _for_supplier(plan, supplier)
+    rows = for_supplier(plan, supplier)
     order = [
         F.col("priority").asc_nulls_first(),
         F.col("units_to_order").desc_nulls_last(),
@@ -44,7 +45,7 @@ def purchase_catalog_json(plan: DataFrame, supplier: str | None = C.ALL_SUPPLIER
     """The order-generation payload: selected plan rows ordered by supplier,
     priority, quantity (descending) and SKU, each as one JSON object of the
     23 plan columns with nulls written out and dates as ISO text."""
-    rows = _for_supplier(plan, supplier)
+    rows = for_supplier(plan, supplier)
     order = [
         F.col("supplier").asc_nulls_first(),
         F.col("priority").asc_nulls_first(),

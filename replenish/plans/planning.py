@@ -18,7 +18,7 @@ from replenish import config as C
 from replenish.operators import cleaning, demand, master_data, planning, reports, stock
 from replenish.plans.context import Context
 from replenish.plans.landing import LandingChain
-from replenish.runtime import new_run_dir
+from replenish.runtime import new_run_dir, stored
 from replenish.sinks import publish_mart
 
 
@@ -150,6 +150,11 @@ class PlanChain:
     def classified(self) -> DataFrame:
         return planning.classify_stock_status(self.projected)
 
+    @cached_property
+    def proposals(self) -> DataFrame:
+        """What to buy, without the rank and last year's peak that only the plan shows."""
+        return self.classified.withColumn("net_cost", planning.net_cost())
+
     @cached_property
     def ranked(self) -> DataFrame:
         return planning.supplier_sales_rank(self.classified)
@@ -174,6 +179,14 @@ def _chain(spark: SparkSession, tables_dir: str, as_of=None) -> PlanChain:
     return PlanChain(Context(spark, tables_dir, as_of))
 
 
+def _plan_chain(ctx: Context, days=None) -> PlanChain:
+    """The steps up to the purchase plan, which read the sales once: all demand measures
+    start from stored SKU-days."""
+    asked = demand.business_days(days if days is not None else ctx.as_of)
+    daily = demand.daily_sales(demand.planning_sales(ctx.tables.raw_sales, asked))
+    return PlanChain(ctx, days=asked, daily=stored(daily, "sku-days"))
+
+
 # staging ---------------------------------------------------------------------
 
 
@@ -294,7 +307,11 @@ def supplier_sales_rank(spark: SparkSession, tables_dir: str, as_of=None) -> Dat
 
 def purchase_plan(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """The purchase plan, computed but not published."""
-    return _chain(spark, tables_dir, as_of).plan
+    return _plan_chain(Context(spark, tables_dir, as_of)).plan
+
+
+def _proposals(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    return _plan_chain(Context(spark, tables_dir, as_of)).proposals
 
 
 def build_purchase_plan(
@@ -310,7 +327,7 @@ def build_purchase_plan(
     ctx = Context(spark, tables_dir, as_of)
     master_data.require_unique_keys(ctx.tables)
     cleaning.require_passed(quality_checks(ctx))
-    plan = PlanChain(ctx).plan
+    plan = _plan_chain(ctx).plan
     path = publish_to or f"{new_run_dir(spark, 'purchase_plan')}/purchase_plan"
     return publish_mart(plan, path, "purchase_plan")
 
@@ -337,12 +354,12 @@ def master_data_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def critical_shortages(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Products that run out before a new order could arrive."""
-    return reports.critical_shortages(purchase_plan(spark, tables_dir, as_of))
+    return reports.critical_shortages(_proposals(spark, tables_dir, as_of))
 
 
 def supplier_order_proposals(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Per supplier, the order the plan proposes."""
-    return reports.supplier_order_proposals(purchase_plan(spark, tables_dir, as_of))
+    return reports.supplier_order_proposals(_proposals(spark, tables_dir, as_of))
 
 
 def supplier_sku_counts(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
@@ -357,14 +374,17 @@ def purchase_catalog(
     spark: SparkSession, tables_dir: str, supplier: str = C.NO_SUPPLIER, as_of=None
 ) -> DataFrame:
     """One supplier's plan rows in buying order."""
-    return reports.purchase_catalog(purchase_plan(spark, tables_dir, as_of), supplier)
+    return reports.purchase_catalog(_proposals(spark, tables_dir, as_of), supplier)
 
 
 def purchase_catalog_export(
     spark: SparkSession, tables_dir: str, supplier: str = C.ALL_SUPPLIERS, as_of=None
 ) -> DataFrame:
     """The order-generation payload: ordered JSON objects of plan rows."""
-    return reports.purchase_catalog_json(purchase_plan(spark, tables_dir, as_of), supplier)
+    chain = _plan_chain(Context(spark, tables_dir, as_of))
+    # ranks are counted within a supplier, so the others' rows go first
+    ranked = planning.supplier_sales_rank(reports.for_supplier(chain.classified, supplier))
+    return reports.purchase_catalog_json(planning.purchase_plan(ranked, chain.peak), supplier)
 
 
 def supplier_terms_audit(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
@@ -377,7 +397,7 @@ def catalog_with_on_order(spark: SparkSession, tables_dir: str, as_of=None) -> D
     """Plan rows with the units already on order beside the suggestion."""
     ctx = Context(spark, tables_dir, as_of)
     on_order = reports.on_order_units(ctx.tables.purchase_orders, ctx.tables.order_lines)
-    return reports.catalog_with_on_order(PlanChain(ctx).plan, on_order)
+    return reports.catalog_with_on_order(_plan_chain(ctx).proposals, on_order)
 
 
 def purchase_plan_week_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -394,7 +414,7 @@ def purchase_plan_week_replay(spark: SparkSession, tables_dir: str) -> DataFrame
         r["snapshot_date"]
         for r in ctx.tables.stock_levels.select("snapshot_date").distinct().collect()
     ]
-    plan = PlanChain(ctx, days=days).dated_plan
+    plan = _plan_chain(ctx, days).dated_plan
     return plan.select(
         "as_of", "sku", "stock", "projected_rate", "units_to_order", "status", "priority"
     )

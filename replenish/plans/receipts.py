@@ -18,6 +18,9 @@ from replenish.runtime import new_run_dir
 from replenish.sinks import write_state
 from replenish.sources import landed
 
+#: How a SKU's delivered units are credited to its open lines: the whole to each of them, or
+#: shared among them, oldest order first.
+EACH, FIFO = "each", "fifo"
 STATE_TABLES = ("purchase_orders", "order_lines", "invoice_ledger")
 
 
@@ -43,7 +46,11 @@ class ReceiptChain:
         invoice_ledger: DataFrame | None = None,
         purchase_exports: DataFrame | None = None,
         returns: DataFrame | None = None,
+        policy: str = EACH,
     ):
+        if policy not in (EACH, FIFO):
+            raise ValueError(f"unknown policy {policy!r}; known are {EACH!r} and {FIFO!r}")
+        self.policy = policy
         t = ctx.tables
         self.ctx = ctx
         self.orders = purchase_orders if purchase_orders is not None else t.purchase_orders
@@ -128,6 +135,8 @@ class ReceiptChain:
 
     @cached_property
     def applied(self) -> DataFrame:
+        if self.policy == FIFO:
+            return self._kept(self.applied_fifo)
         return self._kept(R.apply_receipts_each(self.matches))
 
     @cached_property
@@ -136,7 +145,7 @@ class ReceiptChain:
 
     @cached_property
     def settled(self) -> DataFrame:
-        return self._kept(R.settle_orders(self.lines, self.applied))
+        return self._kept(R.settle_orders(self.lines, self.applied, shared=self.policy == FIFO))
 
     @cached_property
     def any_changed(self) -> bool:
@@ -257,16 +266,17 @@ def run_detection(chain: ReceiptChain, run_dir: str) -> dict[str, DataFrame]:
 
 
 def detect_receipts(
-    spark: SparkSession, tables_dir: str, as_of=None, out_dir: str | None = None
+    spark: SparkSession, tables_dir: str, as_of=None, out_dir: str | None = None, policy: str = EACH
 ) -> DataFrame:
     """Infer deliveries, update open orders, record processed invoices and
     return every line after the run with its order's state.
 
     No rise and no invoice changes nothing. The new state is written as a
     new version (by default under the session's checkpoint directory), so a
-    rerun from the same prior state gives the same new state.
+    rerun from the same prior state gives the same new state. With the policy
+    ``"fifo"`` no more units are credited than arrived.
     """
-    chain = _receipts(spark, tables_dir, as_of)
+    chain = ReceiptChain(Context(spark, tables_dir, as_of), policy=policy)
     state = run_detection(chain, out_dir or new_run_dir(spark, "detect_receipts"))
     return lines_with_state(state["purchase_orders"], state["order_lines"])
 

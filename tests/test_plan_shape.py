@@ -8,6 +8,7 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from replenish.plans import landing, orders, planning, receipts
 
@@ -40,12 +41,22 @@ def test_no_python_or_cartesian_operators(spark, tables_root, name):
         assert op not in text, f"{name} uses {op}"
 
 
-def test_plan_reads_only_needed_sales_columns(spark, tables_root):
-    text = _plan(planning.purchase_plan(spark, f"{tables_root}/sf0.001"))
+def test_plan_reads_sales_once_and_only_needed_columns(spark, tables_root, monkeypatch):
+    """Steps that are stored on the way count too."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def seen(writer, *args, **options):
+        plans.append(_plan(writer._df))
+        return write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", seen)
+    plans.append(_plan(planning.purchase_plan(spark, f"{tables_root}/sf0.001")))
+    text = "\n".join(plans)
     sales_scans = [
         block for block in text.split("Scan parquet")[1:] if "raw_sales.parquet" in block.split("ReadSchema")[0]
     ]
-    assert sales_scans
+    assert len(sales_scans) == 1
+    assert "GreaterThanOrEqual(date," in sales_scans[0]
     for block in sales_scans:
         schema = block.split("ReadSchema:")[1].splitlines()[0]
         assert "product_name" not in schema and "origin" not in schema and "number" not in schema
