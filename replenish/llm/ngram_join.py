@@ -125,27 +125,30 @@ def _shingle_counts(docs: DataFrame, width: int) -> np.ndarray:
     block_size = 1 << _BLOCK_BITS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << _COUNTER_BITS, np.int64)
+        counts = np.zeros(1 << _COUNTER_BITS, np.uint32)
         for _, hashes, _ in _sets(batches, width):
             np.add.at(counts, _counters(hashes), 1)
         for block, own in enumerate(counts.reshape(-1, block_size)):
             at = np.flatnonzero(own)
             if len(at):
                 # gaps and small numbers compress well
-                cells = [np.diff(at, prepend=0).astype(np.uint16).tobytes(), own[at].tobytes()]
-                columns = [pa.array([block], pa.int32()), *(pa.array([c], pa.binary()) for c in cells)]
-                yield pa.RecordBatch.from_arrays(columns, names=["block", "gaps", "n"])
+                cells = (np.diff(at, prepend=0).astype(np.uint16), own[at])
+                packed = [pa.array([pa.compress(c.tobytes(), "zstd", asbytes=True)], pa.binary()) for c in cells]
+                columns = [pa.array([block], pa.int32()), pa.array([len(at)], pa.int32()), *packed]
+                yield pa.RecordBatch.from_arrays(columns, names=["block", "touched", "gaps", "n"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
             for row in batch.to_pylist():
                 total = totals.setdefault(row["block"], np.zeros(block_size, np.int64))
-                total[np.cumsum(np.frombuffer(row["gaps"], np.uint16), dtype=np.int64)] += np.frombuffer(row["n"], np.int64)
+                gaps = np.frombuffer(pa.decompress(row["gaps"], 2 * row["touched"], "zstd"), np.uint16)
+                own = np.frombuffer(pa.decompress(row["n"], 4 * row["touched"], "zstd"), np.uint32)
+                total[np.cumsum(gaps, dtype=np.int64)] += own
         columns = [pa.array(list(totals), pa.int32()), pa.array([t.tobytes() for t in totals.values()], pa.binary())]
         yield pa.RecordBatch.from_arrays(columns, names=["block", "n"])
 
-    found = docs.select("text").mapInArrow(count, "block int, gaps binary, n binary")
+    found = docs.select("text").mapInArrow(count, "block int, touched int, gaps binary, n binary")
     found = found.repartition("block").mapInArrow(add, "block int, n binary")
     counts = np.zeros((1 << _COUNTER_BITS - _BLOCK_BITS, block_size), np.int64)
     # one row for each block of counters

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from replenish.llm.tables import read_table, stored
@@ -21,6 +21,7 @@ BLOCK_ROWS = 4096
 QUERY_ROWS = 1024
 #: Sums of products stay exact in float64 up to here.
 _EXACT = 2.0**53
+_LARGEST = 2**63 - 1
 
 
 def _blocks(size: int):
@@ -51,11 +52,24 @@ def _blocks(size: int):
     return run
 
 
+def _whole(values: np.ndarray) -> np.ndarray:
+    """The same numbers as Python's, whose products and sums are exact at any size."""
+    return np.array([int(x) for x in values.ravel()], object).reshape(values.shape)
+
+
+def _products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Inner products; those of Python's numbers within the range of 64 bits."""
+    found = vectors @ query
+    if vectors.dtype != object:
+        return found
+    return np.array([max(-_LARGEST, min(_LARGEST, x)) for x in np.atleast_1d(found)], np.int64)
+
+
 class Lists:
     """A block of vectors with its sorted lists."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self.ids, self.vectors = ids, vectors
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, large: bool = False):
+        self.ids, self.vectors = ids, _whole(vectors) if large else vectors
         self.rising = np.argsort(vectors, axis=0, kind="stable")
         self.dimensions = np.arange(vectors.shape[1])
 
@@ -64,7 +78,7 @@ class Lists:
         smaller ids."""
         n = len(self.ids)
         met = self.ids == own_id
-        found, scores = np.zeros(0, np.int64), np.zeros(0)
+        found, scores = np.zeros(0, np.int64), _products(self.vectors[:0], query)
         depth, until = 0, 2 * k
         while depth < n:
             until = min(until, n)
@@ -77,10 +91,10 @@ class Lists:
             new = np.flatnonzero(new & ~met)
             met[new] = True
             found = np.r_[found, new]
-            scores = np.r_[scores, self.vectors[new] @ query]
+            scores = np.r_[scores, _products(self.vectors[new], query)]
             best = np.lexsort((self.ids[found], -scores))[:k]
             found, scores = found[best], scores[best]
-            bound = self.vectors[rows[-1], self.dimensions] @ query
+            bound = _products(self.vectors[rows[-1], self.dimensions], query)
             if len(found) == k and scores[-1] > bound:
                 break
             depth, until = until, until * 4
@@ -98,9 +112,9 @@ def _searcher(k: int):
                 if vectors.shape[1] != queries.shape[1]:
                     continue
                 most = np.abs(vectors).max(initial=0) * np.abs(queries).max(initial=0)
-                if most * vectors.shape[1] >= _EXACT:
-                    raise OverflowError("components are too large for exact scores")
-                lists = Lists(ids, vectors)
+                large = most * vectors.shape[1] >= _EXACT
+                lists = Lists(ids, vectors, large)
+                queries = _whole(queries) if large else queries
                 found = [lists.top(i, q, k) for i, q in zip(query_ids, queries, strict=True)]
                 sizes = [len(own) for own, _ in found]
                 yield pa.RecordBatch.from_arrays(
@@ -124,9 +138,10 @@ def top_matches(vectors: DataFrame, queries: DataFrame, *, k: int = 10) -> DataF
     Rows with the query's own vec_id aren't its candidates; ties go to smaller ids and
     a query with fewer candidates gets them all. Repeated candidates each count;
     repeated queries count once. Rows without a vec_id take no part, nor do pairs of
-    vectors of different length. An empty table gives an empty result. The blocks of
-    one side meet every block of the other, in as many tasks as there are shuffle
-    partitions or more.
+    vectors of different length. An empty table gives an empty result. Scores are exact
+    for components of any size; one beyond 64 bits counts as the largest such number.
+    Each candidate moves once, to one of as many parts as there are shuffle partitions,
+    and every part gets all queries.
     """
     spark = vectors.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -142,17 +157,11 @@ def top_matches(vectors: DataFrame, queries: DataFrame, *, k: int = 10) -> DataF
         ),
         "query-blocks",
     )
-    numbers = [row["query_block"] for row in asked.select("query_block").collect()]
-    if not numbers:
-        numbers = [0]
     blocks = vectors.filter(F.col("vec_id").isNotNull()).select("vec_id", "vector")
-    blocks = (
-        blocks.mapInArrow(_blocks(BLOCK_ROWS), packed)
-        .withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(parts)))
-        .withColumn("query_block", F.explode(F.array(*map(F.lit, numbers)).cast("array<long>")))
-    )
+    blocks = blocks.mapInArrow(_blocks(BLOCK_ROWS), packed)
+    blocks = blocks.withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(parts)))
     asked = asked.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)).cast("array<long>")))
-    met = blocks.join(asked, ["query_block", "part"]).mapInArrow(
+    met = blocks.join(asked, "part").mapInArrow(
         _searcher(k), "query_block long, query_row long, query_id long, vec_id long, score long"
     )
     order = Window.partitionBy("query_block", "query_row").orderBy(F.desc("score"), "vec_id")
@@ -163,12 +172,17 @@ def top_matches(vectors: DataFrame, queries: DataFrame, *, k: int = 10) -> DataF
     )
 
 
+def _scaled(x: Column) -> Column:
+    """x in whole steps of 1/1024; doubles from 2**52 on are whole numbers already."""
+    return F.when(F.abs(x) < 2.0**42, F.floor(x * 1024).cast("double")).otherwise(x * 1024)
+
+
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten best matches of every hundredth embedding among all others."""
     table = read_table(spark, tables_dir, "embeddings")
     wide = F.col("embedding").cast("array<double>")
     finite = F.forall(wide, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     whole = table.filter(F.col("embedding").isNotNull() & finite).select(
-        "vec_id", F.transform(wide, lambda x: F.floor(x * 1024).cast("double")).alias("vector")
+        "vec_id", F.transform(wide, _scaled).alias("vector")
     )
     return top_matches(whole, whole.filter(F.col("vec_id") % 100 == 0))
