@@ -88,7 +88,7 @@ def build_index(docs: DataFrame) -> DataFrame:
         "n_docs long, n_terms long, terms array<long>, holding array<long>,"
         " ids binary, lengths binary, docs binary, counts binary",
     )
-    return stored(indexed, "lexical-index")
+    return stored(indexed, "lexical-index", large_rows=True)
 
 
 class _Slice:

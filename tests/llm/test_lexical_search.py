@@ -6,7 +6,9 @@ import math
 import random
 import re
 from collections import Counter
+from urllib.parse import unquote, urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from replenish.llm import lexical_search
@@ -86,3 +88,14 @@ def test_late_terms_open_no_accumulators():
 def _batch(rows):
     pa = lexical_search.pa
     return pa.RecordBatch.from_arrays([pa.array(range(len(rows)), pa.int64()), pa.array(rows)], names=["doc_id", "text"])
+
+
+def test_index_is_stored_in_small_row_groups(spark):
+    # made-up terms; every text is a slice of the index of its own
+    texts = spark.range(0, 24, 1, 1).selectExpr(
+        "id doc_id", "array_join(transform(sequence(1, 60000), i -> hex(xxhash64(i, id))), ' ') text"
+    )
+    groups = [
+        pq.read_metadata(unquote(urlparse(path).path)).num_row_groups for path in build_index(texts).inputFiles()
+    ]
+    assert sum(groups) > len(groups)
