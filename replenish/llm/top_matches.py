@@ -156,12 +156,14 @@ def top_matches(vectors: DataFrame, queries: DataFrame, *, k: int = 10) -> DataF
             F.col("vectors").alias("query_vectors"),
         ),
         "query-blocks",
+        large_rows=True,
     )
     blocks = vectors.filter(F.col("vec_id").isNotNull()).select("vec_id", "vector")
     blocks = blocks.mapInArrow(_blocks(BLOCK_ROWS), packed)
     blocks = blocks.withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(parts)))
     asked = asked.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)).cast("array<long>")))
-    met = blocks.join(asked, "part").mapInArrow(
+    # a broadcast would take the queries through the driver, once for every part
+    met = blocks.join(asked.hint("merge"), "part").mapInArrow(
         _searcher(k), "query_block long, query_row long, query_id long, vec_id long, score long"
     )
     order = Window.partitionBy("query_block", "query_row").orderBy(F.desc("score"), "vec_id")

@@ -250,6 +250,12 @@ def test_top_matches_equal_brute_force(spark):
     assert top_matches(table, table.limit(0)).count() == 0
 
 
+def test_queries_of_top_matches_do_not_pass_the_driver(spark):
+    table = spark.range(200).selectExpr("id vec_id", "array(double(id % 7), double(id % 5)) vector")
+    plan = top_matches(table, table.filter("vec_id % 20 = 0"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_misspelled_terms_and_stems():
     lexicon = toxicity.Lexicon(("dreadful", "oaf"), ("blarg",), ("dreadfull",))
     words = ["dreadful", "dreadfvl", "dreaful", "dreadfull", "dread", "oaf", "oat", "blargish", "calm"]
