@@ -30,8 +30,8 @@ from replenish.llm.boosting import BoostedTrees, fit_trees
 from replenish.llm.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
-#: The trees learn from about so many texts at most.
-TRAINING_TEXTS = 20_000
+#: Numbers in a description end here, so that few different ones describe any corpus.
+_MOST = 40
 #: Share of the counterexamples that may pass.
 PASSING = 0.002
 
@@ -181,7 +181,7 @@ def describe(text: str, start: int, kind: int, end: int) -> list[int]:
         bool(re.search(r"[=#$\"]\s*$", before)),
         plausible(text, start, kind, end),
     )
-    return [int(x) for x in found]
+    return [min(int(x), _MOST) for x in found]
 
 
 def examples(text: str) -> Iterator[tuple[list[int], bool]]:
@@ -206,22 +206,19 @@ def examples(text: str) -> Iterator[tuple[list[int], bool]]:
 
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [example for text in batch["text"].to_pylist() for example in examples(text)]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([row for row, _ in found], pa.list_(pa.int32())), pa.array([x for _, x in found], pa.bool_())],
-            names=["row", "label"],
-        )
+        texts = zip(batch["text_hash"].to_pylist(), batch["text"].to_pylist(), strict=True)
+        found = [(text_hash, *example) for text_hash, text in texts for example in examples(text)]
+        types = (pa.int64(), pa.list_(pa.int32()), pa.bool_())
+        columns = [pa.array([x[i] for x in found], kind) for i, kind in enumerate(types)]
+        yield pa.RecordBatch.from_arrays(columns, names=["text_hash", "row", "label"])
 
 
 def learn_candidates(docs: DataFrame) -> tuple[BoostedTrees, float]:
-    """The trees and their threshold, from about TRAINING_TEXTS texts drawn by hash."""
-    share = min(1.0, TRAINING_TEXTS / max(1, docs.count()))
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)
-    given = docs.select("text").filter(F.col("text").isNotNull() & drawn)
-    described = given.distinct().mapInArrow(_examples, "row array<int>, label boolean")
-    # a text gives a few candidates; equal ones are counted together
-    counted = described.groupBy("row", "label").count().orderBy(F.desc("count"), "row", "label")
-    found = counted.limit(TRAINING_TEXTS).collect()
+    """The trees and their threshold, from all texts; equal texts count once."""
+    given = docs.select("text", F.xxhash64("text").alias("text_hash")).filter(F.col("text").isNotNull())
+    described = given.mapInArrow(_examples, "text_hash long, row array<int>, label boolean").distinct()
+    # the numbers in a description are small, so there are few different ones
+    found = described.groupBy("row", "label").count().orderBy("row", "label").collect()
     known = [example for text in _SENTENCES for example in examples(text)]
     rows = np.array([r["row"] for r in found] + [row for row, _ in known], np.int64)
     labels = np.array([r["label"] for r in found] + [label for _, label in known], float)

@@ -226,6 +226,17 @@ def test_personal_data_in_other_forms_is_masked(spark):
         assert {text: found[text] for text in texts} == texts
 
 
+def test_candidates_are_learned_from_all_texts(spark, monkeypatch):
+    # made-up addresses of different length, each in one of many texts
+    rare = [f"{'a' * n}@b.example" for n in range(1, 16)]
+    texts = spark.range(60_000).selectExpr("concat('nothing ', id) text")
+    seen = []
+    fit = personal_data.fit_trees
+    monkeypatch.setattr(personal_data, "fit_trees", lambda rows, *others: seen.extend(rows.tolist()) or fit(rows, *others))
+    personal_data.learn_candidates(texts.union(spark.createDataFrame([(t,) for t in rare], "text string")))
+    assert all(row in seen for text in rare for row, _ in personal_data.examples(text))
+
+
 def test_strict_patterns_equal_plain_searches():
     draw = random.Random(1)
     email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
