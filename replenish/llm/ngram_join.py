@@ -119,9 +119,18 @@ def _counters(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - _COUNTER_BITS)).astype(np.int64)
 
 
+def _levels(counts: np.ndarray) -> np.ndarray:
+    """Counts in one byte each, true to a twentieth: eight levels for each doubling."""
+    return np.rint(8 * np.log2(1.0 + np.minimum(counts, 2**31))).astype(np.uint8)
+
+
+#: The count that each level stands for.
+_LEVEL_COUNTS = np.rint(2.0 ** (np.arange(256) / 8) - 1).astype(np.int64)
+
+
 def _shingle_counts(docs: DataFrame, width: int) -> np.ndarray:
-    """How many shingles of all documents fall on each counter. Frequent shingles stand
-    out from the others on their counters whatever the size of the corpus."""
+    """How many shingles of all documents fall on each counter, as levels. Frequent shingles
+    stand out from the others on their counters whatever the size of the corpus."""
     block_size = 1 << _BLOCK_BITS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,28 +154,28 @@ def _shingle_counts(docs: DataFrame, width: int) -> np.ndarray:
                 gaps = np.frombuffer(pa.decompress(row["gaps"], 2 * row["touched"], "zstd"), np.uint16)
                 own = np.frombuffer(pa.decompress(row["n"], 4 * row["touched"], "zstd"), np.uint32)
                 total[np.cumsum(gaps, dtype=np.int64)] += own
-        columns = [pa.array(list(totals), pa.int32()), pa.array([t.tobytes() for t in totals.values()], pa.binary())]
+        columns = [pa.array(list(totals), pa.int32()), pa.array([_levels(t).tobytes() for t in totals.values()], pa.binary())]
         yield pa.RecordBatch.from_arrays(columns, names=["block", "n"])
 
     found = docs.select("text").mapInArrow(count, "block int, touched int, gaps binary, n binary")
     found = found.repartition("block").mapInArrow(add, "block int, n binary")
-    counts = np.zeros((1 << _COUNTER_BITS - _BLOCK_BITS, block_size), np.int64)
+    levels = np.zeros((1 << _COUNTER_BITS - _BLOCK_BITS, block_size), np.uint8)
     # one row for each block of counters
     for row in found.collect():
-        counts[row["block"]] = np.frombuffer(row["n"], np.int64)
-    return np.minimum(counts.reshape(-1), 2**31 - 1).astype(np.int32)
+        levels[row["block"]] = np.frombuffer(row["n"], np.uint8)
+    return levels.reshape(-1)
 
 
-def _signer(width: int, percent: int, counts: np.ndarray):
+def _signer(width: int, percent: int, levels: np.ndarray):
     """The size, name and bit map of each document's set, its rarest shingles (all of a set
     that may be light), and about how many list entries they would scan."""
-    usual = int(counts.mean())
+    usual = int(np.bincount(levels, minlength=256) @ _LEVEL_COUNTS / len(levels))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, hashes, bounds in _sets(batches, width):
             sizes = np.diff(bounds)
             rows = np.repeat(np.arange(len(part)), sizes)
-            often = counts[_counters(hashes)]
+            often = _LEVEL_COUNTS[levels[_counters(hashes)]]
             order = np.lexsort((hashes, often, rows))
             place = np.arange(len(hashes)) - bounds[rows]
             scans = place < list_entries(sizes, percent)[rows]

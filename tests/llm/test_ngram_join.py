@@ -101,3 +101,10 @@ def test_odd_rows(spark):
     expected = [(1, 0, 1), (2, 0, 2), (3, 0, 3), (4, 1, 4), (4, 1, 4), (9, 1, 4), (4, 1, 4), (None, 1, 4), (5, 2, 5), (6, 1, 6), (7, 2, 7)]
     assert found == sorted(expected, key=str)
     assert similar_documents(docs.limit(0)).count() == 0
+
+
+def test_counters_take_a_byte_each(spark):
+    docs = spark.createDataFrame([("a b c d e",)] * 40 + [("f g h i j",)], "text string")
+    levels = ngram_join._shingle_counts(docs, 5)
+    assert levels.nbytes == 1 << 22
+    assert sorted(ngram_join._LEVEL_COUNTS[levels[levels > 0]]) == pytest.approx([1, 40], rel=0.05)
