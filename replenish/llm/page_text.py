@@ -1,9 +1,10 @@
 """Main text of web pages.
 
-A page that marks its article gives the article's blocks. On other pages the parts
-that belong to the site and not to the page are found by comparison: pages are paired
-with their neighbour by URL path within the host, their lines are aligned by longest
-common subsequence, and shared lines go.
+Every page is compared with a neighbour, to tell what belongs to the page from what belongs
+to the site: pages are paired by URL path within the host, and their lines are aligned by
+longest common subsequence. An element marked as an article is text of the page unless all
+its lines are shared and the page has more text of its own. On pages without such elements,
+shared lines go.
 """
 
 from __future__ import annotations
@@ -58,20 +59,21 @@ def _names_aside(kinds: str) -> bool:
     return False
 
 
-def page_blocks(page: str) -> tuple[list[str], list[str]]:
-    """(blocks inside the page's articles, blocks elsewhere), without the elements that
-    are never text of an article."""
-    article: list[str] = []
-    elsewhere: list[str] = []
+def page_blocks(page: str) -> tuple[list[str], list[int]]:
+    """The page's blocks of text, without the elements that are never text of an article, and
+    for each block the number of the article element that holds it, 0 for none."""
+    blocks: list[str] = []
+    articles: list[int] = []
     words: list[str] = []
-    open_: list[tuple[str, bool, bool]] = []  # name, left out, inside an article
-    left_out = inside = False
+    open_: list[tuple[str, bool, int]] = []  # name, left out, number of the article
+    left_out, inside, count = False, 0, 0
 
     def close_block() -> None:
         block = " ".join(html.unescape("".join(words)).split())
         words.clear()
         if block:
-            (article if inside else elsewhere).append(block)
+            blocks.append(block)
+            articles.append(inside)
 
     at = 0
     for found in _MARKUP.finditer(page):
@@ -96,19 +98,24 @@ def page_blocks(page: str) -> tuple[list[str], list[str]]:
                 or (name == "header" and not inside)
                 or (name not in ("body", "html", "main", "article") and _names_aside(kinds))
             )
-            open_.append((name, left_out or out, inside or name in ("article", "main")))
+            if name in ("article", "main") and not inside:
+                count += 1
+                inside = count
+            open_.append((name, left_out or out, inside))
         left_out = open_[-1][1] if open_ else False
-        inside = open_[-1][2] if open_ else False
+        inside = open_[-1][2] if open_ else 0
     if not left_out:
         words.append(page[at:])
         close_block()
-    return article, elsewhere
+    return blocks, articles
 
 
-def shared_lines(lines: list[str], other: list[str]) -> set[int]:
+def shared_lines(lines: list, other: list) -> set[int]:
     """Places in ``lines`` of a longest common subsequence with ``other``.
 
-    Equal starts and ends are matched first; only the rest is compared line by line.
+    Equal starts and ends are matched first; only the rest is compared. There a row of the
+    table of lengths is one number, whose bit is 0 where the length grows, so that pages of
+    many thousand lines need a few megabytes.
     """
     first, last, last_other = 0, len(lines), len(other)
     while first < min(last, last_other) and lines[first] == other[first]:
@@ -116,69 +123,95 @@ def shared_lines(lines: list[str], other: list[str]) -> set[int]:
     while last > first and last_other > first and lines[last - 1] == other[last_other - 1]:
         last, last_other = last - 1, last_other - 1
     found = {*range(first), *range(last, len(lines))}
-    known = set(other[first:last_other])
-    a = [i for i in range(first, last) if lines[i] in known]
-    known = {lines[i] for i in a}
-    b = [line for line in other[first:last_other] if line in known]
-    best = [[0] * (len(b) + 1)]
-    for i in a:
-        row = [0]
-        for j, line in enumerate(b):
-            row.append(best[-1][j] + 1 if lines[i] == line else max(row[j], best[-1][j + 1]))
-        best.append(row)
-    i, j = len(a), len(b)
+    known = set(lines[first:last])
+    places: dict = {}
+    width = 0
+    for line in other[first:last_other]:
+        if line in known:
+            places[line] = places.get(line, 0) | 1 << width
+            width += 1
+    own = [i for i in range(first, last) if lines[i] in places]
+    everywhere = (1 << width) - 1
+    rows = [everywhere]
+    for i in own:
+        met = rows[-1] & places[lines[i]]
+        rows.append((rows[-1] + met | rows[-1] - met) & everywhere)
+    i, j = len(own), width
     while i and j:
-        if best[i][j] == best[i - 1][j]:
-            i -= 1
-        elif best[i][j] == best[i][j - 1]:
+        if rows[i] >> j - 1 & 1:
             j -= 1
+        elif not rows[i - 1] >> j - 1 & 1:
+            i -= 1
         else:
             i, j = i - 1, j - 1
-            found.add(a[i])
+            found.add(own[i])
     return found
 
 
+def marked_places(articles: list[int]) -> list[int]:
+    """The blocks inside article elements, or all blocks of a page without such elements."""
+    return [i for i, article in enumerate(articles) if article] or list(range(len(articles)))
+
+
+def own_places(sizes: list[int], articles: list[int], shared: set[int]) -> list[int]:
+    """The blocks that are the page's main text, given those ``shared`` with a neighbour."""
+    own = [i for i in range(len(sizes)) if i not in shared]
+    if not any(articles):
+        # a page that is all shared is a copy of its neighbour, not a frame
+        return own or marked_places(articles)
+    telling = {articles[i] for i in own} - {0}
+    repeated = [i for i, article in enumerate(articles) if article and article not in telling]
+    if telling:
+        own = [i for i, article in enumerate(articles) if article in telling]
+    more = sum(sizes[i] for i in own) > sum(sizes[i] for i in repeated)
+    return own if more else marked_places(articles)
+
+
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    texts = pa.list_(pa.string())
     for batch in batches:
-        blocks = [page_blocks(page.as_py() or "") for page in batch["html"]]
+        pages = [page_blocks(page.as_py() or "") for page in batch["html"]]
         yield pa.RecordBatch.from_arrays(
             [
                 batch["page_id"],
                 batch["url"],
-                pa.array([article for article, _ in blocks], texts),
-                pa.array([[] if article else other for article, other in blocks], texts),
+                pa.array([blocks for blocks, _ in pages], pa.list_(pa.string())),
+                pa.array([articles for _, articles in pages], pa.list_(pa.int32())),
             ],
-            names=["page_id", "url", "article", "undecided"],
+            names=["page_id", "url", "blocks", "articles"],
         )
 
 
-def _delete_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(row, places) of the pages that keep other blocks than the marked ones."""
     for batch in batches:
-        kept = []
-        for lines, other in zip(batch["undecided"].to_pylist(), batch["neighbour"].to_pylist(), strict=True):
-            shared = shared_lines(lines, other or [])
-            # a page that is all shared is a copy of its neighbour, not a frame
-            own = [line for i, line in enumerate(lines) if i not in shared]
-            kept.append(own or lines)
+        rows, places = [], []
+        columns = (batch[name].to_pylist() for name in ("row", "sizes", "articles", "lines", "neighbour"))
+        for row, sizes, articles, lines, other in zip(*columns, strict=True):
+            own = own_places(sizes, articles, shared_lines(lines, other or []))
+            if own != marked_places(articles):
+                rows.append(row)
+                places.append(own)
         yield pa.RecordBatch.from_arrays(
-            [batch["page_id"], batch["url"], pa.array(kept, pa.list_(pa.string()))],
-            names=["page_id", "url", "article"],
+            [pa.array(rows, pa.int64()), pa.array(places, pa.list_(pa.int32()))], names=["row", "places"]
         )
 
 
-def _with_neighbour(pages: DataFrame) -> DataFrame:
-    """(page_id, url, undecided, neighbour): the lines of the page before it on its host
-    in order of path, or of the one after it for a host's first page.
+def _neighbours(pages: DataFrame) -> DataFrame:
+    """``pages`` (row, page_id, url, sizes, articles, lines) with ``neighbour``: the lines of
+    the page before it on its host in order of path, or of the one after it for a host's
+    first page.
 
     A host may hold most pages, so they are sorted by ranges; the last page before each
     range and the first one after it close the gaps.
     """
+    url = F.coalesce("url", F.lit(""))
+    host = F.regexp_extract(url, r"^[a-z]+://([^/?#]*)", 1)
+    path = F.regexp_extract(url, r"^[a-z]+://[^/?#]*([^?#]*)", 1)
     parts = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key = F.struct("host", "path", "url", "page_id", F.xxhash64("undecided").alias("hash"))
-    page = F.struct("host", "undecided")
+    key = F.struct(host.alias("host"), path.alias("path"), "url", "page_id", F.xxhash64("lines").alias("hash"))
+    page = F.struct(host.alias("host"), "lines")
     ranges = stored(
-        pages.select("page_id", "url", key.alias("key"), page.alias("page"))
+        pages.select("row", "sizes", "articles", key.alias("key"), page.alias("page"))
         .repartitionByRange(parts, "key")
         .withColumn("slice", F.spark_partition_id()),
         "page-order",
@@ -198,10 +231,10 @@ def _with_neighbour(pages: DataFrame) -> DataFrame:
         .withColumn("previous", F.coalesce("previous", "before"))
         .withColumn("next", F.coalesce("next", "after"))
     )
-    neighbour = F.when(F.col("previous.host") == F.col("page.host"), F.col("previous.undecided")).when(
-        F.col("next.host") == F.col("page.host"), F.col("next.undecided")
+    neighbour = F.when(F.col("previous.host") == F.col("page.host"), F.col("previous.lines")).when(
+        F.col("next.host") == F.col("page.host"), F.col("next.lines")
     )
-    return placed.select("page_id", "url", F.col("page.undecided").alias("undecided"), neighbour.alias("neighbour"))
+    return placed.select("row", "sizes", "articles", "page.lines", neighbour.alias("neighbour"))
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -214,21 +247,25 @@ def main_text(pages: DataFrame) -> DataFrame:
     """
     id_type = pages.schema["page_id"].dataType.simpleString()
     keys = f"page_id {id_type}, url string"
-    parsed = stored(
-        pages.select("page_id", "url", "html").mapInArrow(
-            _parse, f"{keys}, article array<string>, undecided array<string>"
-        ),
-        "page-blocks",
-    )
-    host = F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-z]+://([^/?#]*)", 1)
-    path = F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-z]+://[^/?#]*([^?#]*)", 1)
-    undecided = parsed.filter(F.size("undecided") > 0).select(
-        "page_id", "url", "undecided", host.alias("host"), path.alias("path")
+    parsed = pages.select("page_id", "url", "html").mapInArrow(_parse, f"{keys}, blocks array<string>, articles array<int>")
+    parsed = stored(parsed.withColumn("row", F.monotonically_increasing_id()), "page-blocks")
+    # lines are compared by their hashes, so the texts stay where they are
+    lines = parsed.filter(F.size("blocks") > 0).select(
+        "row",
+        "page_id",
+        "url",
+        "articles",
+        F.transform("blocks", F.length).alias("sizes"),
+        F.transform("blocks", lambda block: F.xxhash64(block)).alias("lines"),
     )
-    compared = _with_neighbour(undecided).mapInArrow(_delete_shared, f"{keys}, article array<string>")
-    whole = parsed.filter(F.size("undecided") == 0).select("page_id", "url", "article").union(compared)
-    text = F.array_join("article", "\n")
-    return whole.select("page_id", "url", text.alias("text"), F.length(text).cast("long").alias("n_chars"))
+    # stored, so that Spark knows its size when it plans the join with the texts
+    decided = stored(_neighbours(lines).mapInArrow(_compare, "row long, places array<int>"), "page-places")
+    in_article = F.filter("blocks", lambda _, i: F.get("articles", i) > 0)
+    marked = F.when(F.exists("articles", lambda article: article > 0), in_article).otherwise(F.col("blocks"))
+    own = F.transform("places", lambda i: F.get("blocks", i))
+    text = F.array_join(F.coalesce(own, marked), "\n")
+    texts = parsed.join(decided, "row", "left").select("page_id", "url", text.alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

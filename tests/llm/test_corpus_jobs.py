@@ -161,6 +161,40 @@ def test_pages_of_small_hosts_lose_their_frames(spark, parts):
     assert found == {i: f"own {i}" for i in range(len(urls))}
 
 
+def test_comparison_decides_which_marked_elements_are_text(spark):
+    notice = "<article><p>Shop closed on Monday</article>"
+    pages = [f"{notice}<div><p>A long report on subject {i}, {'and more ' * i}to read</div>" for i in (1, 2)]
+    pages += [f"<article><p>Story {i}, told at some length here<p>On</article>{notice}" for i in (3, 4)]
+    copies = [f"<article><p>The same story<p>On</article><p>Seen {i}" for i in (5, 6)]
+    rows = [(i, f"http://a.example/{i}", page) for i, page in enumerate(pages, 1)]
+    rows += [(i, f"http://b.example/{i}", page) for i, page in enumerate(copies, 5)]
+    found = page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == {
+        1: "A long report on subject 1, and more to read",
+        2: "A long report on subject 2, and more and more to read",
+        3: "Story 3, told at some length here\nOn",
+        4: "Story 4, told at some length here\nOn",
+        5: "The same story\nOn",
+        6: "The same story\nOn",
+    }
+
+
+def test_shared_lines_of_long_and_of_random_pages():
+    draw = random.Random(5)
+    for _ in range(300):
+        a, b = ([draw.choice("abcd") for _ in range(draw.randrange(12))] for _ in range(2))
+        longest = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+        for i, x in enumerate(a):
+            for j, y in enumerate(b):
+                longest[i + 1][j + 1] = longest[i][j] + 1 if x == y else max(longest[i][j + 1], longest[i + 1][j])
+        found = [a[i] for i in sorted(page_text.shared_lines(a, b))]
+        rest = iter(b)
+        assert len(found) == longest[-1][-1] and all(line in rest for line in found)
+    lines = list(range(10_000))
+    other = draw.sample(lines, len(lines))
+    assert 150 < len(page_text.shared_lines(lines, other)) < 250
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     assert page_text.shared_lines(list("axbyc"), list("abzc")) == {0, 2, 4}
     assert page_text.shared_lines(list("abc"), []) == set()
