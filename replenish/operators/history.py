@@ -22,7 +22,8 @@ def orphan_skus_all_history(sales: DataFrame, products: DataFrame) -> DataFrame:
 
     The history is summed per SKU first (map-side partial aggregation, so a
     best seller leaves each task as one row), and only those per-SKU rows
-    meet the product master in the anti join.
+    meet the product master. Spark would move an anti join below the sum, where every
+    line is shuffled and sorted if the products turn out too many to broadcast.
     """
     per_sku = (
         sales.filter(F.col("sku").isNotNull())
@@ -34,8 +35,8 @@ def orphan_skus_all_history(sales: DataFrame, products: DataFrame) -> DataFrame:
             F.max("date").alias("last_date"),
         )
     )
-    known = products.select("sku").distinct()
-    return per_sku.join(known, "sku", "left_anti").select(
+    known = products.select("sku", F.lit(True).alias("known")).distinct()
+    return per_sku.join(known, "sku", "left").filter(F.col("known").isNull()).select(
         "sku",
         truncate_to_long("units").alias("units_sold"),
         "lines",
