@@ -9,11 +9,21 @@ from replenish.functions import truncate_to_long
 from replenish.operators.cleaning import SALES_COLUMNS
 
 
+#: About how many sales rows a task groups at once.
+_ROWS_PER_TASK = 500_000
+
+
 def deduplicate_sales_history(sales: DataFrame) -> DataFrame:
     """One copy of each repeated sales row (all columns equal, nulls equal to
-    nulls) with the number of copies. Grouping is a partial aggregate, so a
-    row repeated many times is counted on the map side."""
-    return sales.groupBy(*SALES_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    nulls) with the number of copies.
+
+    Most rows have no copy, so counting them before they are shuffled would only
+    hold them in memory. They are dealt first, to more tasks the more rows there are.
+    """
+    tasks = sales.count() // _ROWS_PER_TASK + 1
+    # copies meet without the quantity too, whose zeros may differ in sign
+    dealt = sales.repartition(tasks, *(c for c in SALES_COLUMNS if c != "quantity"))
+    return dealt.groupBy(*SALES_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def orphan_skus_all_history(sales: DataFrame, products: DataFrame) -> DataFrame:

@@ -28,3 +28,14 @@ def test_orphans_are_summed_before_they_meet_the_products(spark, sales):
     # the plan reads from the last step to the first
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Join") < plan.index("sum(quantity")
+
+
+def test_repeated_rows_are_counted_after_they_are_dealt(sales, monkeypatch):
+    monkeypatch.setattr(history, "_ROWS_PER_TASK", 3)
+    found = history.deduplicate_sales_history(sales)
+    copies = sorted((r["sku"] or "", r["quantity"], r["copies"]) for r in found.collect())
+    assert copies == [("", 1.0, 2), ("A", 2.0, 2), ("B", 1.5, 1), ("B", 3.0, 1), ("C", 0.0, 2)]
+    # the plan reads from the last step to the first
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert plan.rindex("Exchange") > plan.rindex("HashAggregate")
+    assert found.rdd.getNumPartitions() == 3
