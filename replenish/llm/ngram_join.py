@@ -9,8 +9,9 @@ between the two is the size at which both together write and read the fewest ent
 
 The members of a list are compared by bit maps, which tell at once that most are too
 different. Lists with the same members count once. In all but short lists each member first
-meets, in two of its lists, only the one partner that most others may be similar to, and then
-those that are still in other components. Lists that are too long for one task have a pivot
+meets, in two of its lists, only the one partner that most others may be similar to. Members
+that are still in other components are then compared where their list is, which gives at most
+one link for each of them. Lists that are too long for one task have a pivot
 that all members are compared with; those that stay apart meet the others over the shingles
 that the pivot lacks. Every link counts only if the full sets confirm it.
 """
@@ -35,6 +36,8 @@ MOST_LIGHT = 12
 #: Members of a list that all meet at once, and of one that a task compares by bit maps.
 SHORT_LIST = 16
 LONG_LIST = 4096
+#: The full sets of a list's members are compared in one task up to so many shingles in all.
+LIST_SHINGLES = 1 << 22
 #: Shingles are counted in 2**22 counters, which tasks send in blocks of 2**16, and up to so
 #: many ids are sent to every task.
 _COUNTER_BITS = 22
@@ -262,38 +265,36 @@ def _possible_partners(sizes: np.ndarray, maps: list[np.ndarray], percent: int):
             yield rows, others, passed & (rows[:, None] != others[None])
 
 
-def _pair_finder(percent: int, rest: bool):
-    """Pairs (a, b) of members of a list whose bit maps leave them a chance: first one pair
-    for each member, and as the ``rest`` those of different components."""
-
-    def pairs(members: list[dict]) -> np.ndarray:
-        nodes = np.array([m["node"] for m in members], np.int64)
-        sizes = np.array([m["n"] for m in members], np.int64)
-        own = np.array([m["component"] for m in members], np.int64)
-        maps = [np.frombuffer(m["bits"], np.uint64) for m in members]
-        if rest:
-            blocks = [(r, o, p & (own[r][:, None] != own[o][None])) for r, o, p in _possible_partners(sizes, maps, percent)]
-            met = [(r[i], o[j]) for r, o, p in blocks for i, j in [np.nonzero(p)]]
-            one, other = (np.concatenate(side) for side in zip(*met, strict=True))
-        else:
-            partners = np.zeros(len(nodes), np.int64)
-            for rows, others, passed in _possible_partners(sizes, maps, percent):
-                np.add.at(partners, rows, passed.sum(axis=1))
-                np.add.at(partners, others, passed.sum(axis=0))
-            rank = partners * len(nodes) + np.argsort(np.argsort(-nodes))
-            best = np.full(len(nodes), -1, np.int64)
-            for rows, others, passed in _possible_partners(sizes, maps, percent):
-                best[rows] = np.maximum(best[rows], np.where(passed, rank[others], -1).max(axis=1))
-                best[others] = np.maximum(best[others], np.where(passed, rank[rows][:, None], -1).max(axis=0))
-            one = np.flatnonzero(best >= 0)
-            order = np.argsort(rank)
-            other = order[np.searchsorted(rank[order], best[one])]
+def _member_columns(members: pa.Scalar) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Nodes, sizes, components and bit maps of the members of a list."""
+    rows = members.as_py()
+    numbers = [np.array([m[name] for m in rows], np.int64) for name in ("node", "n", "component")]
+    return *numbers, [np.frombuffer(m["bits"], np.uint64) for m in rows]
+
+
+def _pair_finder(percent: int):
+    """Pairs (a, b): for each member of a list one whose bit map leaves them a chance."""
+
+    def pairs(members: pa.Scalar) -> np.ndarray:
+        nodes, sizes, _, maps = _member_columns(members)
+        partners = np.zeros(len(nodes), np.int64)
+        for rows, others, passed in _possible_partners(sizes, maps, percent):
+            np.add.at(partners, rows, passed.sum(axis=1))
+            np.add.at(partners, others, passed.sum(axis=0))
+        rank = partners * len(nodes) + np.argsort(np.argsort(-nodes))
+        best = np.full(len(nodes), -1, np.int64)
+        for rows, others, passed in _possible_partners(sizes, maps, percent):
+            best[rows] = np.maximum(best[rows], np.where(passed, rank[others], -1).max(axis=1))
+            best[others] = np.maximum(best[others], np.where(passed, rank[rows][:, None], -1).max(axis=0))
+        one = np.flatnonzero(best >= 0)
+        order = np.argsort(rank)
+        other = order[np.searchsorted(rank[order], best[one])]
         a, b = nodes[one], nodes[other]
         return np.stack([np.maximum(a, b), np.minimum(a, b)], axis=1)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.zeros((0, 2), np.int64), *(pairs(m.as_py()) for m in batch["members"])]
+            found = [np.zeros((0, 2), np.int64), *(pairs(m) for m in batch["members"])]
             found = np.unique(np.concatenate(found), axis=0)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(found[:, 0]), pa.array(found[:, 1])], names=["a", "b"]
@@ -302,6 +303,76 @@ def _pair_finder(percent: int, rest: bool):
     return find
 
 
+def _apart_finder(percent: int, most_shingles: int):
+    """(key, a) of the members of a list whose bit maps leave them a chance with one of another
+    component. If their full sets have more than ``most_shingles``, their pairs (a, b) instead."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, members in zip(batch["key"], batch["members"], strict=True):
+                nodes, sizes, own, maps = _member_columns(members)
+                chance = np.zeros(len(nodes), bool)
+                for rows, others, passed in _possible_partners(sizes, maps, percent):
+                    passed &= own[rows][:, None] != own[others]
+                    chance[rows] |= passed.any(axis=1)
+                    chance[others] |= passed.any(axis=0)
+                if sizes[chance].sum() <= most_shingles:
+                    a = pa.array(nodes[chance])
+                    columns = [pa.array([key.as_py()] * len(a), pa.int64()), a, pa.nulls(len(a), pa.int64())]
+                    yield pa.RecordBatch.from_arrays(columns, names=["key", "a", "b"])
+                    continue
+                for rows, others, passed in _possible_partners(sizes, maps, percent):
+                    i, j = np.nonzero(passed & (own[rows][:, None] != own[others]))
+                    one, other = nodes[rows[i]], nodes[others[j]]
+                    columns = [pa.nulls(len(i), pa.int64()), np.maximum(one, other), np.minimum(one, other)]
+                    yield pa.RecordBatch.from_arrays(columns, names=["key", "a", "b"])
+
+    return find
+
+
+def joining_links(own: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links between ``sets`` that join the components ``own`` as all their links would: fewer
+    than there are sets."""
+    own, sizes = own.copy(), np.array([len(s) for s in sets])
+    bounds = np.concatenate([[0], np.cumsum(sizes)])
+    hashes = np.concatenate(sets)
+    maps = [np.frombuffer(m.as_buffer(), np.uint64) for m in bit_maps(hashes, bounds)]
+    distinct, shingles = np.unique(hashes, return_inverse=True)
+    mine, links = np.zeros(len(distinct), bool), []
+    for rows, others, passed in _possible_partners(sizes, maps, percent):
+        for row, chance in zip(rows, passed, strict=True):
+            met = others[chance]
+            met = met[own[met] != own[row]]
+            if not len(met):
+                continue
+            ends = np.cumsum(sizes[met])
+            starts = ends - sizes[met]
+            at = np.arange(ends[-1]) + np.repeat(bounds[met] - starts, sizes[met])
+            mine[shingles[bounds[row] : bounds[row + 1]]] = True
+            common = np.add.reduceat(mine[shingles[at]], starts, dtype=np.int64)
+            mine[shingles[bounds[row] : bounds[row + 1]]] = False
+            met = met[common >= least_common(sizes[row], sizes[met], percent)]
+            joined, first = np.unique(own[met], return_index=True)
+            links += [(int(row), int(other)) for other in met[first]]
+            own[np.isin(own, joined)] = own[row]
+    return links
+
+
+def _list_joiner(percent: int):
+    """Links (a, b) that join the components of each list's members."""
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for members in batch["members"]:
+                rows = members.as_py()
+                sets = [np.frombuffer(m["shingles"], np.uint64) for m in rows]
+                links = joining_links(np.array([m["component"] for m in rows]), sets, percent)
+                sides = [pa.array([rows[link[side]]["node"] for link in links], pa.int64()) for side in (0, 1)]
+                yield pa.RecordBatch.from_arrays(sides, names=["a", "b"])
+
+    return join
+
+
 def _first_lists(lists: DataFrame) -> DataFrame:
     """Two of each set's ``lists`` (key, node), drawn so that near copies draw the same."""
     drawn = F.expr("array(min_by(key, xxhash64(key)), min_by(key, xxhash64(key, 1)))")
@@ -316,12 +387,25 @@ def _mixed_lists(lists: DataFrame, components: DataFrame) -> DataFrame:
     return own.join(range_.filter("low < high").select("key"), "key")
 
 
-def _close_pairs(lists: DataFrame, nodes: DataFrame, percent: int, rest: bool) -> DataFrame:
-    """(a, b) of sets that ``lists`` (key, node, component) bring together and bit maps don't
-    part: one partner for each, or as the ``rest`` all that are in other components."""
+def _members(lists: DataFrame, nodes: DataFrame) -> DataFrame:
+    """key and members (node, n, bits, component) of ``lists`` (key, node, component)."""
     sets = lists.join(nodes.select("node", "n", "bits"), "node")
-    members = sets.groupBy("key").agg(F.collect_list(F.struct("node", "n", "bits", "component")).alias("members"))
-    return members.select("members").mapInArrow(_pair_finder(percent, rest), "a long, b long").distinct()
+    return sets.groupBy("key").agg(F.collect_list(F.struct("node", "n", "bits", "component")).alias("members"))
+
+
+def _close_pairs(lists: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """(a, b) of sets that ``lists`` (key, node, component) bring together and bit maps don't
+    part, one partner for each."""
+    members = _members(lists, nodes).select("members")
+    return members.mapInArrow(_pair_finder(percent), "a long, b long").distinct()
+
+
+def _joined_lists(apart: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join the components of the members ``apart`` (key, node) of each list."""
+    own = apart.join(components, "node", "left").join(sets, "node")
+    member = F.struct("node", F.coalesce("component", "node").alias("component"), "shingles")
+    members = own.groupBy("key").agg(F.collect_list(member).alias("members"))
+    return members.select("members").mapInArrow(_list_joiner(percent), "a long, b long")
 
 
 def _comparer(percent: int):
@@ -435,22 +519,26 @@ def _links(
     long = lists.filter(F.col("size") > LONG_LIST)
     star = _with_pivots(long).withColumn("pivot", F.lit(True))
     pairs = stored(star.union(pairs.withColumn("pivot", F.lit(False))), "close-pairs")
-    compared = _compare(pairs, _full_sets(texts, nodes, pairs, width), percent)
+    met = pairs.select(F.explode(F.array("a", "b")).alias("node"))
+    compared = _compare(pairs, _full_sets(texts, nodes, met, width), percent)
     links = compared.filter("linked").select("a", "b")
     components = stored(connected_components(links), "joined-sets")
     middle = lists.filter((F.col("size") > SHORT_LIST) & (F.col("size") <= LONG_LIST))
-    rest = _close_pairs(_mixed_lists(middle, components), nodes, percent, True)
+    rest = _members(_mixed_lists(middle, components), nodes)
+    rest = stored(rest.mapInArrow(_apart_finder(percent, LIST_SHINGLES), "key long, a long, b long"), "apart-members")
     apart = _apart(compared.filter("pivot"), components, nodes, percent)
-    rest = rest.union(_with_bits(apart, nodes, percent)).distinct().withColumn("pivot", F.lit(False))
-    rest = stored(rest, "other-pairs")
-    compared = _compare(rest, _full_sets(texts, nodes, rest, width), percent)
-    return links.union(compared.filter("linked").select("a", "b"))
-
-
-def _full_sets(texts: DataFrame, nodes: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
-    """(node, shingles) of the ``nodes`` in ``pairs`` (a, b), from one document of each."""
-    met = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    nodes = stored(nodes.select("node", "doc_id", "high", "low").join(met, "node"), "met-sets")
+    pairs = rest.filter("b is not null").select("a", "b").union(_with_bits(apart, nodes, percent))
+    pairs = stored(pairs.distinct().withColumn("pivot", F.lit(False)), "other-pairs")
+    members = rest.filter("b is null").selectExpr("key", "a node")
+    met = pairs.select(F.explode(F.array("a", "b")).alias("node")).union(members.select("node"))
+    sets = _full_sets(texts, nodes, met, width)
+    links = links.union(_joined_lists(members, components, sets, percent))
+    return links.union(_compare(pairs, sets, percent).filter("linked").select("a", "b"))
+
+
+def _full_sets(texts: DataFrame, nodes: DataFrame, met: DataFrame, width: int) -> DataFrame:
+    """(node, shingles) of the ``nodes`` in ``met`` (node), from one document of each."""
+    nodes = stored(nodes.select("node", "doc_id", "high", "low").join(met.distinct(), "node"), "met-sets")
     ids, names = nodes.select("doc_id").distinct(), nodes.select("high", "low", "node")
     if nodes.count() <= _BROADCAST_IDS:
         ids, names = F.broadcast(ids), F.broadcast(names)
@@ -524,7 +612,7 @@ def similar_documents(
     together = together.selectExpr("one.node a", "other.node b").distinct()
     middle = lists.filter((F.col("size") > SHORT_LIST) & (F.col("size") <= LONG_LIST))
     first = _first_lists(middle).withColumn("component", F.col("node"))
-    pairs = _with_bits(together, sets, percent).union(_close_pairs(first, sets, percent, False))
+    pairs = _with_bits(together, sets, percent).union(_close_pairs(first, sets, percent))
     links = _links(lists, pairs.distinct(), texts, sets, shingle_words, percent)
     named = connected_components(links).join(sets.select("node", "doc_id", "high", "low"), "node")
     lowest = named.groupBy("component").agg(F.min("doc_id").alias("lowest"))

@@ -54,6 +54,38 @@ def test_components_equal_all_pairs(spark, monkeypatch, percent, long):
     assert [found[i] for i in range(len(texts))] == components(texts, percent)
 
 
+def test_components_equal_all_pairs_where_sets_are_too_large_for_a_task(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "LIST_SHINGLES", 0)
+    texts = made_texts(7)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in similar_documents(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == components(texts, 80)
+
+
+def test_a_group_gives_fewer_links_than_members():
+    """Sets that are all nearly similar enough, which bit maps can't part."""
+    draw = np.random.default_rng(3)
+    base = draw.integers(0, 2**63, 140).astype(np.uint64)
+    sets = []
+    for _ in range(300):
+        new = draw.integers(0, 2**63, 140).astype(np.uint64)
+        sets.append(np.unique(np.where(draw.random(140) < draw.uniform(0.02, 0.2), new, base)))
+    own = np.arange(300)
+    links = ngram_join.joining_links(own, sets, 80)
+    expected = own.copy()
+    for a, one in enumerate(sets):
+        for b, other in enumerate(sets[:a]):
+            common = len(np.intersect1d(one, other))
+            if 100 * common >= 80 * (len(one) + len(other) - common):
+                expected[expected == expected[a]] = expected[b]
+    for a, b in links:
+        assert own[a] != own[b]
+        own[own == own[a]] = own[b]
+    assert len(links) == 300 - len(np.unique(expected))
+    assert 1 < len(np.unique(expected)) < 300
+    assert ((own[:, None] == own) == (expected[:, None] == expected)).all()
+
+
 def test_similar_light_sets_share_a_subset():
     draw = np.random.default_rng(1)
     for _ in range(300):
