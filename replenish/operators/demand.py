@@ -167,14 +167,15 @@ def _tag_days(df: DataFrame, days, touches) -> DataFrame:
     ``touches(date, day)`` says whether a row dated ``date`` counts for
     ``day``. The days are a short literal list (the business days asked
     for), so this is an ``explode`` of an expression, not a join; with one
-    day it is a plain filter.
+    day it is a plain filter. The rows are dealt by SKU before they are copied, so
+    that sums per SKU need no shuffle of the copies.
     """
     if len(days) == 1:
         day = _date(days[0])
         return df.filter(touches(F.col("date"), day)).withColumn("as_of", day)
     arr = F.array(*[_date(d) for d in days])
     hits = F.filter(arr, lambda day: touches(F.col("date"), day))
-    return df.select("*", F.explode(hits).alias("as_of"))
+    return df.repartition("sku").select("*", F.explode(hits).alias("as_of"))
 
 
 def window_totals(sales: DataFrame, as_of, days: int = DEMAND_WINDOW_DAYS) -> DataFrame:
@@ -291,26 +292,26 @@ def horizon_factor(base: DataFrame, index: DataFrame) -> DataFrame:
     """Mean seasonal index over the calendar months that the replenishment
     horizon (lead time plus safety days from the business day) touches, at
     most 12; a month without an index counts as 1."""
-    month_start = F.trunc(F.col("as_of"), "month")
     horizon_end = F.date_add(
         F.col("as_of"), (F.col("lead_time_days") + F.col("safety_days")).cast("int")
     )
-    rows = base.filter(
-        F.col("lead_time_days").isNotNull() & F.col("safety_days").isNotNull()
-    ).select(
-        "as_of",
-        "sku",
-        "lead_time_days",
-        "safety_days",
-        F.explode(F.sequence(F.lit(0), F.lit(HORIZON_MONTHS - 1))).alias("k"),
-    )
-    months = rows.withColumn("start", F.add_months(month_start, F.col("k"))).filter(
-        F.col("start") <= horizon_end
-    )
-    months = months.withColumn("month", F.month("start"))
-    joined = months.join(index, ["as_of", "sku", "month"], "left")
-    return joined.groupBy("as_of", "sku", "lead_time_days", "safety_days").agg(
-        F.avg(F.coalesce(F.col("index"), F.lit(1.0))).alias("seasonal_factor")
+    later = 12 * (F.year(horizon_end) - F.year("as_of")) + F.month(horizon_end) - F.month("as_of")
+    terms = ["as_of", "sku", "lead_time_days", "safety_days"]
+    rows = (
+        base.select(*terms, F.least(later + 1, F.lit(HORIZON_MONTHS)).alias("months"))
+        .filter(F.col("lead_time_days").isNotNull() & F.col("safety_days").isNotNull() & (F.col("months") > 0))
+        .repartition("as_of", "sku")
+        .distinct()
+    )
+    touched = (F.col("month") - F.month("as_of") + 12) % 12 < F.col("months")
+    touched = F.when(touched, F.col("index"))
+    # months without an index add 1 each, so only those with one are joined
+    total = F.coalesce(F.sum(touched), F.lit(0.0)) + F.col("months") - F.count(touched)
+    joined = rows.join(index, ["as_of", "sku"], "left")
+    return (
+        joined.groupBy(*terms, "months")
+        .agg((total / F.col("months")).alias("seasonal_factor"))
+        .drop("months")
     )
 
 

@@ -6,11 +6,14 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from replenish.operators import demand
 from replenish.plans import landing, orders, planning, receipts
+from tests.builders import d
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -83,3 +86,24 @@ def test_traffic_light_history_scans_each_table_once_and_joins_nothing_back(spar
     assert "GreaterThan(available,0.0)" in text and "GreaterThan(quantity,0.0)" in text
     assert text.count("Window (") == 1
     assert text.count("Join LeftOuter") == 2
+
+
+@pytest.mark.parametrize("monthly", [demand.monthly_from_daily])
+def test_sales_are_shuffled_before_they_are_copied_for_each_day(spark, monthly):
+    daily = spark.createDataFrame([("A", d("2026-01-05"), 2.0)], "sku string, date date, units double")
+    plan = _plan(demand.monthly_baseline(monthly(daily, [d("2026-02-01"), d("2026-03-01")])))
+    partitionings = re.findall(r"hashpartitioning\((.*?), \d+\)", plan)
+    assert len(partitionings) == 1
+    assert re.fullmatch(r"sku#\d+", partitionings[0])
+
+
+def test_horizon_factor_shuffles_each_product_once(spark):
+    terms = "as_of date, sku string, lead_time_days long, safety_days long"
+    products = [("A", 40, 5), ("A", 40, 5), ("B", 400, 5), ("C", None, 5), ("D", 40, None), ("E", -40, 5)]
+    base = spark.createDataFrame([(d("2026-11-20"), *p) for p in products], terms)
+    index = [(d("2026-11-20"), "A", month, float(month)) for month in (1, 2, 11)]
+    index = spark.createDataFrame(index, "as_of date, sku string, month int, index double")
+    factor = demand.horizon_factor(base, index)
+    # November, December without an index, January
+    assert {r["sku"]: r["seasonal_factor"] for r in factor.collect()} == {"A": pytest.approx(13 / 3), "B": 1.0}
+    assert "month" not in " ".join(re.findall(r"hashpartitioning\((.*?), \d+\)", _plan(factor)))
