@@ -68,7 +68,8 @@ def monthly_at_month_starts(daily: DataFrame, days: list[dt.date]) -> DataFrame:
         raise ValueError("the days must be the first of a month")
     month = F.trunc("date", "month")
     totals = daily.filter(F.col("sku").isNotNull() & F.col("date").isNotNull())
-    totals = totals.groupBy("sku", month.alias("start")).agg(
+    # dealt by SKU, so that later sums per SKU need no shuffle of the copies for each day
+    totals = totals.repartition("sku").groupBy("sku", month.alias("start")).agg(
         F.sum("units").alias("units"),
         F.sum(F.when(F.col("date") == month, F.col("units"))).alias("first_day"),
     )

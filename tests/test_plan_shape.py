@@ -11,7 +11,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from replenish.operators import demand
+from replenish.operators import backtest, demand
 from replenish.plans import landing, orders, planning, receipts
 from tests.builders import d
 
@@ -88,7 +88,7 @@ def test_traffic_light_history_scans_each_table_once_and_joins_nothing_back(spar
     assert text.count("Join LeftOuter") == 2
 
 
-@pytest.mark.parametrize("monthly", [demand.monthly_from_daily])
+@pytest.mark.parametrize("monthly", [demand.monthly_from_daily, backtest.monthly_at_month_starts])
 def test_sales_are_shuffled_before_they_are_copied_for_each_day(spark, monthly):
     daily = spark.createDataFrame([("A", d("2026-01-05"), 2.0)], "sku string, date date, units double")
     plan = _plan(demand.monthly_baseline(monthly(daily, [d("2026-02-01"), d("2026-03-01")])))
