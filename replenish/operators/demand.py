@@ -334,6 +334,15 @@ def peak_from_daily(daily: DataFrame, as_of) -> DataFrame:
     per_month = tagged.groupBy("as_of", "sku", F.month("date").alias("month")).agg(
         F.sum("units").alias("units")
     )
+    return _best_month(per_month)
+
+
+def peak_from_monthly(monthly: DataFrame) -> DataFrame:
+    """The same from the monthly history, which reaches back past the start of last year."""
+    return _best_month(monthly.filter(F.col("year") == F.year("as_of") - 1))
+
+
+def _best_month(per_month: DataFrame) -> DataFrame:
     best = per_month.groupBy("as_of", "sku").agg(
         F.max(F.struct(F.col("units"), (-F.col("month")).alias("neg_month"))).alias("b")
     )

@@ -15,12 +15,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from replenish.operators import cleaning
+from replenish.operators import cleaning, demand
 from replenish.plans.context import Context, business_day
 from replenish.plans.landing import LandingChain
 from replenish.plans.planning import PlanChain, quality_checks
 from replenish.plans.receipts import ReceiptChain, run_detection
-from replenish.runtime import new_run_dir
+from replenish.runtime import new_run_dir, stored
 from replenish.sinks import append_facts, publish_mart, read_if_exists, write_stock_snapshot
 from replenish.sources.tables import empty_table
 
@@ -39,6 +39,13 @@ def _stock_with_new_days(stored: DataFrame, new: DataFrame | None) -> DataFrame:
     return kept.unionByName(new.select(*stored.columns))
 
 
+def _checked(report: DataFrame) -> int:
+    """The number of checks, once all of them have passed."""
+    report = stored(report, "checks")
+    cleaning.require_passed(report)
+    return report.count()
+
+
 def daily_batch_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the daily sequence and return one row per step with the rows it
     wrote. The business day of the marts and of receipt detection is the
@@ -47,13 +54,12 @@ def daily_batch_run(spark: SparkSession, tables_dir: str, out_dir: str | None =
     ctx = Context(spark, tables_dir)
     steps: list[tuple[str, int]] = []
 
-    report = quality_checks(ctx)
-    cleaning.require_passed(report)
-    steps.append(("checks_before", report.count()))
+    steps.append(("checks_before", _checked(quality_checks(ctx))))
 
     landing = LandingChain(ctx)
     sales_path, returns_path = f"{run}/raw_sales_added", f"{run}/returns"
-    batch = landing.sales_batch
+    # finding the new documents probes the whole sales history, so it is done once
+    batch = stored(landing.sales_batch, "sales-batch")
     orphans = cleaning.orphan_skus(batch, ctx.tables.products, ctx.as_of)
     steps.append(("sales", append_facts(batch.select(*cleaning.SALES_COLUMNS), sales_path, ["account", "document_id"])))
     steps.append(("orphan_skus", append_facts(orphans, f"{run}/orphan_skus", ["detected_on", "sku"])))
@@ -70,15 +76,15 @@ def daily_batch_run(spark: SparkSession, tables_dir: str, out_dir: str | None =
     day = business_day(stock_levels)
     after = ctx.replaced(as_of=day, raw_sales=sales, stock_levels=stock_levels)
 
-    chain = PlanChain(after)
+    # both marts start from the same SKU-days, so the sales are read and summed once
+    chain = PlanChain(after, daily=stored(demand.daily_sales(sales), "sku-days"))
+    chain.store_months()
     plan = publish_mart(chain.plan, f"{run}/purchase_plan", "purchase_plan")
     steps.append(("purchase_plan", plan.count()))
     light = publish_mart(chain.traffic_light, f"{run}/stock_traffic_light", "stock_traffic_light")
     steps.append(("stock_traffic_light", light.count()))
 
-    report = quality_checks(after, returns)
-    cleaning.require_passed(report)
-    steps.append(("checks_after", report.count()))
+    steps.append(("checks_after", _checked(quality_checks(after, returns))))
 
     state = run_detection(ReceiptChain(after, returns=returns), f"{run}/order_state")
     steps.append(("order_lines", state["order_lines"].count()))

@@ -123,6 +123,13 @@ class PlanChain:
     def peak(self) -> DataFrame:
         return demand.peak_from_daily(self.daily, self.days)
 
+    def store_months(self) -> None:
+        """Store the monthly history, so that the seasonal index and last year's peak both
+        start from it. A SKU's months lie in one file, which keeps later sums per SKU small."""
+        by_sku = self.daily.repartition("sku")
+        self.monthly = stored(demand.monthly_from_daily(by_sku, self.days), "sku-months")
+        self.peak = demand.peak_from_monthly(self.monthly)
+
     # planning ------------------------------------------------------------
     @cached_property
     def base(self) -> DataFrame:

@@ -8,7 +8,9 @@ import os
 import pytest
 
 from replenish.operators.cleaning import QualityGateFailed, require_passed
+from replenish.plans import daily
 from replenish.plans.daily import daily_batch_run
+from tests.builders import STORED, d, table
 
 STEPS = [
     "checks_before",
@@ -45,3 +47,38 @@ def test_failed_check_stops(spark):
     )
     with pytest.raises(QualityGateFailed, match="stg_stock.available=3"):
         require_passed(report)
+
+
+def test_marts_do_not_read_the_sales_again(spark, scratch, monkeypatch):
+    """Both marts count stored and new sales, from SKU-days and months that were stored once."""
+    sale = {"account": "MAIN", "document_id": 1, "number": "1", "sku": " a", "is_quote": False}
+    rows = {
+        "raw_sales": [
+            sale | {"date": d(day), "quantity": units}
+            for day, units in (("2024-01-05", 1.0), ("2025-03-01", 4.0), ("2025-03-31", 3.0), ("2025-08-01", 6.0), ("2026-09-01", 9.0))
+        ],
+        "erp_documents": [
+            {
+                "account": "MAIN", "page": 1, "position": 0, "id": "2", "doc_type": "FCA", "number": "2",
+                "issued_at": "2026-10-15", "detail": {"items": [{"code": "A", "quantity": "2"}]},
+            }
+        ],
+        "stock_levels": [{"snapshot_date": d("2026-10-16"), "sku": "A", "available": 5.0}],
+        "products": [{"sku": "A", "state": "Activo", "kind": "Producto"}],
+    }
+    for name in STORED:
+        table(spark, name, rows.get(name, [])).write.parquet(f"{scratch}/tables/{name}.parquet")
+    files = []
+
+    def publish(mart, *args):
+        files.extend(mart.inputFiles())
+        return publish_mart(mart, *args)
+
+    publish_mart = daily.publish_mart
+    monkeypatch.setattr(daily, "publish_mart", publish)
+    daily_batch_run(spark, f"{scratch}/tables", out_dir=f"{scratch}/run")
+    assert files and not [f for f in files if "raw_sales" in f]
+    plan = spark.read.parquet(f"{scratch}/run/purchase_plan").collect()
+    assert [(r["sku"], r["units_90d"], r["peak_month"], r["peak_units"]) for r in plan] == [("A", 11.0, 3, 7.0)]
+    light = spark.read.parquet(f"{scratch}/run/stock_traffic_light").collect()
+    assert [(r["sku"], r["total_units"]) for r in light] == [("A", 25.0)]
