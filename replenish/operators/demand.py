@@ -305,8 +305,12 @@ def horizon_factor(base: DataFrame, index: DataFrame) -> DataFrame:
     )
     touched = (F.col("month") - F.month("as_of") + 12) % 12 < F.col("months")
     touched = F.when(touched, F.col("index"))
+    # each month has one index at most; adding them in calendar order gives the same last
+    # digit in every run
+    by_month = [F.max(F.when(F.col("month") == m, touched)) for m in range(1, 13)]
+    total = sum((F.coalesce(index_of, F.lit(0.0)) for index_of in by_month), F.lit(0.0))
     # months without an index add 1 each, so only those with one are joined
-    total = F.coalesce(F.sum(touched), F.lit(0.0)) + F.col("months") - F.count(touched)
+    total = total + F.col("months") - F.count(touched)
     joined = rows.join(index, ["as_of", "sku"], "left")
     return (
         joined.groupBy(*terms, "months")
